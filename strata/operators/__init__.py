@@ -19,6 +19,7 @@ from strata.operators.quality import (
 from strata.operators.ranking import (
     numbered_top,
     percent_rank_by_value,
+    quantile_by_counts,
     share_and_rank,
     top_and_bottom,
     with_anchor,
@@ -34,6 +35,7 @@ __all__ = [
     "month_number",
     "numbered_top",
     "percent_rank_by_value",
+    "quantile_by_counts",
     "series_window",
     "share_and_rank",
     "top_and_bottom",

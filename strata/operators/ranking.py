@@ -72,7 +72,7 @@ def percent_rank_by_value(
     df: DataFrame,
     value: str,
     out: str = "percent_rank",
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact ascending percent rank of ``value`` over all rows, without a
     single-task sort.
@@ -87,7 +87,12 @@ def percent_rank_by_value(
     3. a running count inside each bucket plus a per-bucket offset from a
        table of at most ``buckets + 1`` rows;
     4. join the result back on the value (null-safe).
+
+    ``buckets`` defaults to the session's shuffle partition count (at least
+    64), so bucket size follows the cluster's sizing.
     """
+    if buckets is None:
+        buckets = max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     v = F.col(value)
     per_value = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     fractions = [i / buckets for i in range(1, buckets)]
@@ -128,6 +133,26 @@ def percent_rank_by_value(
     return df.join(ranked_values, v.eqNullSafe(F.col("_value")), "inner").drop("_value")
 
 
+def quantile_by_counts(df: DataFrame, keys: Sequence[str], value: str, q: float, name: str) -> DataFrame:
+    """Per group, the ``value`` at ascending position ceil(q * n) among the
+    group's non-NULL values: an exact discrete quantile.
+
+    Suited to values with few distinct levels (day counts, scores): rows are
+    first counted per (group, value) with map-side combining, and the running
+    count runs over that small table, so no group is sorted row by row.
+    """
+    counted = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    group = Window.partitionBy(*keys)
+    running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        counted.withColumn("_cum", F.sum("_c").over(running))
+        .withColumn("_n", F.sum("_c").over(group))
+        .filter(F.col("_cum") >= F.ceil(F.col("_n") * q))
+        .groupBy(*keys)
+        .agg(F.min(value).alias(name))
+    )
+
+
 def numbered_top(df: DataFrame, order: Sequence[Column], n: int, position: str = "position") -> DataFrame:
     """The first ``n`` rows in ``order`` (a total order), numbered from 1.
 

@@ -12,15 +12,11 @@ from strata.plans.market import market_sql
 CLOCK_COLUMNS = {"ingestion_ts", "ingest_ts", "kpi_generated_ts", "source_path"}
 
 # Columns that are approximate by definition (sketch quantiles and the flag
-# derived from one); compared by rank tolerance, not value.
+# derived from one); compared by rank tolerance, not value. Delivery medians
+# are computed exactly and compared as values.
 APPROXIMATE_COLUMNS = {
     "volatility_monthly_summary": {"instability_flag"},
     "return_distribution_stats": {"percentile_5th", "percentile_25th", "percentile_75th", "percentile_95th"},
-    "delivery_state_month": {"median_delivery_delta_days"},
-    "delivery_seller_state_month": {"median_delivery_delta_days"},
-    "delivery_corridor_month": {"median_delivery_delta_days"},
-    "delivery_hotspots": {"median_delivery_delta_days"},
-    "delivery_exec_summary": {"median_delivery_delta_days"},
 }
 
 

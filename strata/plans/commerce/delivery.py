@@ -1,11 +1,12 @@
 """Delivery performance: order-level facts, the order-by-seller base and the
 monthly and all-time marts.
 
-Day gaps compare UTC calendar dates. The marts aggregate with partial
-aggregation; distinct counts and approximate medians are both distributed
-(Spark expands distinct counts into a two-level aggregation and merges median
-sketches), so a state holding a large share of orders does not land in one
-task. Ranks run over the small aggregated tables only.
+Day gaps compare UTC calendar dates. Each mart is three aggregates joined on
+the group key: distinct counts (Spark's two-level distinct plan), row-weighted
+means and rates (map-side combined), and the median from counts per
+(group, delta) — deltas are whole days, so this is exact and never sorts a
+group row by row. A state holding a large share of orders therefore never
+lands in one task. Ranks run over the small aggregated tables only.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import money_sum, utc_date
-from strata.operators import expect_warn
+from strata.operators import expect_warn, quantile_by_counts
 from strata.plans.commerce.geo import customers_from, sellers_from
 from strata.plans.commerce.raw import KNOWN_STATUSES, raw
 
@@ -117,18 +118,39 @@ def _rate(cond: Column) -> Column:
     return F.avg(F.when(cond, 1.0).otherwise(0.0))
 
 
-def core_measures(order_count_name: str) -> list[Column]:
-    """Distinct orders, mean and approximate median delta, late and severe rates."""
+def core_measures() -> list[Column]:
+    """Mean delta, late and severe rates (rows weighted)."""
     delta = F.col("delivery_delta_days")
     return [
-        F.count_distinct("order_id").alias(order_count_name),
         F.avg(delta).alias("avg_delivery_delta_days"),
-        F.percentile_approx(delta, 0.5, 10000).alias("median_delivery_delta_days"),
         _rate(delta > 0).alias("late_delivery_rate"),
         _rate(delta > 7).alias("severe_delay_rate"),
     ]
 
 
+MEDIAN = "median_delivery_delta_days"
+
+
+def grouped(df: DataFrame, keys: list[str], distinct_counts: list[Column], measures: list[Column],
+            order: list[str]) -> DataFrame:
+    """Distinct counts, row-weighted measures and the median delta per group.
+
+    Kept as separate aggregates: mixed with distinct counts, other aggregates
+    are evaluated per (group, distinct value) after Spark expands the rows.
+    Every part is small, so the joins on the group key are cheap.
+    """
+    counts = df.groupBy(*keys).agg(*distinct_counts)
+    stats = df.groupBy(*keys).agg(*measures)
+    median = quantile_by_counts(df, keys, "delivery_delta_days", 0.5, MEDIAN)
+    if keys:
+        out = counts.join(stats, keys).join(median, keys, "left")
+    else:
+        out = counts.crossJoin(stats).crossJoin(
+            median.agg(F.max(MEDIAN).alias(MEDIAN))  # one row even when empty
+        )
+    return out.select(*keys, *order)
+
+
 def lead_time_measures() -> list[Column]:
     delta = F.col("delivery_delta_days")
     return [
@@ -153,61 +175,68 @@ def _delay_rank(df: DataFrame, name: str, period: list[str]) -> DataFrame:
 
 
 def by_customer_state_month(facts: DataFrame) -> DataFrame:
-    return _delay_rank(
-        _measured(facts, "customer_state")
-        .groupBy("order_purchase_month", "customer_state")
-        .agg(*core_measures("total_delivered_orders"), *lead_time_measures()),
-        "state_delay_rank_in_month",
-        ["order_purchase_month"],
+    keys = ["order_purchase_month", "customer_state"]
+    out = grouped(
+        _measured(facts, "customer_state"), keys,
+        [F.count_distinct("order_id").alias("total_delivered_orders")],
+        core_measures() + lead_time_measures(),
+        ["total_delivered_orders", "avg_delivery_delta_days", MEDIAN, "late_delivery_rate", "severe_delay_rate",
+         "avg_purchase_to_delivery_days", "avg_carrier_to_customer_days", "avg_estimated_lead_time_days",
+         "on_time_or_early_rate", "early_delivery_rate"],
     )
+    return _delay_rank(out, "state_delay_rank_in_month", ["order_purchase_month"])
 
 
 def by_seller_state_month(base: DataFrame) -> DataFrame:
-    return _delay_rank(
-        _measured(base, "seller_state")
-        .groupBy("order_purchase_month", "seller_state")
-        .agg(
-            F.count_distinct("order_id").alias("total_orders"),
-            F.count_distinct("seller_id").alias("active_sellers"),
-            *core_measures("_orders")[1:],
+    keys = ["order_purchase_month", "seller_state"]
+    out = grouped(
+        _measured(base, "seller_state"), keys,
+        [F.count_distinct("order_id").alias("total_orders"), F.count_distinct("seller_id").alias("active_sellers")],
+        core_measures() + [
             F.avg("order_seller_item_value").alias("avg_order_seller_item_value"),
             F.avg("order_seller_freight_value").alias("avg_order_seller_freight_value"),
-        ),
-        "seller_state_delay_rank_in_month",
-        ["order_purchase_month"],
+        ],
+        ["total_orders", "active_sellers", "avg_delivery_delta_days", MEDIAN, "late_delivery_rate",
+         "severe_delay_rate", "avg_order_seller_item_value", "avg_order_seller_freight_value"],
     )
+    return _delay_rank(out, "seller_state_delay_rank_in_month", ["order_purchase_month"])
 
 
 def by_corridor_month(base: DataFrame) -> DataFrame:
-    return _delay_rank(
-        _measured(base, "seller_state", "customer_state")
-        .groupBy("order_purchase_month", "seller_state", "customer_state")
-        .agg(
-            F.count_distinct("order_id").alias("total_orders"),
-            F.count_distinct("seller_id").alias("active_sellers"),
-            *core_measures("_orders")[1:],
+    keys = ["order_purchase_month", "seller_state", "customer_state"]
+    out = grouped(
+        _measured(base, "seller_state", "customer_state"), keys,
+        [F.count_distinct("order_id").alias("total_orders"), F.count_distinct("seller_id").alias("active_sellers")],
+        core_measures() + [
             F.avg("purchase_to_delivery_days").alias("avg_purchase_to_delivery_days"),
             F.avg("order_seller_freight_value").alias("avg_freight_value"),
-        ),
-        "corridor_delay_rank_in_month",
-        ["order_purchase_month"],
+        ],
+        ["total_orders", "active_sellers", "avg_delivery_delta_days", MEDIAN, "late_delivery_rate",
+         "severe_delay_rate", "avg_purchase_to_delivery_days", "avg_freight_value"],
     )
+    return _delay_rank(out, "corridor_delay_rank_in_month", ["order_purchase_month"])
 
 
 def hotspots(facts: DataFrame) -> DataFrame:
     """All-time delay per customer state, ranked over all states (a small table)."""
-    return _delay_rank(
-        _measured(facts, "customer_state").groupBy("customer_state").agg(*core_measures("total_delivered_orders")),
-        "hotspot_rank",
-        [],
+    out = grouped(
+        _measured(facts, "customer_state"), ["customer_state"],
+        [F.count_distinct("order_id").alias("total_delivered_orders")], core_measures(),
+        ["total_delivered_orders", "avg_delivery_delta_days", MEDIAN, "late_delivery_rate", "severe_delay_rate"],
     )
+    return _delay_rank(out, "hotspot_rank", [])
 
 
 def delivery_snapshot(facts: DataFrame) -> DataFrame:
     """Exactly one row over all delivered orders with a delta."""
-    return _measured(facts).agg(*core_measures("total_delivered_orders"), *lead_time_measures()).withColumn(
-        "kpi_generated_ts", F.current_timestamp()
+    out = grouped(
+        _measured(facts), [], [F.count_distinct("order_id").alias("total_delivered_orders")],
+        core_measures() + lead_time_measures(),
+        ["total_delivered_orders", "avg_delivery_delta_days", MEDIAN, "late_delivery_rate", "severe_delay_rate",
+         "avg_purchase_to_delivery_days", "avg_carrier_to_customer_days", "avg_estimated_lead_time_days",
+         "on_time_or_early_rate", "early_delivery_rate"],
     )
+    return out.withColumn("kpi_generated_ts", F.current_timestamp())
 
 
 # Inputs shared by the delivery jobs.
