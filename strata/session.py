@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC calendar logic, adaptive execution for
 # runtime join selection, partition coalescing and skew splitting.
@@ -56,6 +56,18 @@ def scratch_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    For an expensive intermediate that several branches of one job read: the
+    branches share the stored rows instead of recomputing the plan, and the
+    lineage is cut, so a lost executor re-reads files rather than replaying
+    the joins.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, prefix: str) -> str:
     """A new, unused folder path under the shared scratch root."""
     return f"{scratch_root(spark).rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
