@@ -90,17 +90,22 @@ YTD_COLUMNS = ["index_name", "ytd_open", "ytd_close", "ytd_return_pct", "latest_
 
 
 def ytd_returns_of(daily: DataFrame) -> DataFrame:
-    """Price return within the calendar year of the latest trade date, per index."""
-    anchor = daily.agg(F.max("trade_date").alias("_anchor"))
-    this_year = with_anchor(daily, anchor).filter(F.year("trade_date") == F.year("_anchor"))
+    """Price return within the calendar year of the latest trade date, per index.
+
+    One pass over the daily rows: first and last close and the last valuation
+    per (index, year), then the rows of the latest year are kept from that
+    small table.
+    """
+    per_year = daily.groupBy("index_name", F.year("trade_date").alias("_year")).agg(
+        F.min_by("close", "trade_date").alias("ytd_open"),
+        F.max_by("close", "trade_date").alias("ytd_close"),
+        F.max_by("pe", "trade_date").alias("latest_pe"),
+        F.max_by("pb", "trade_date").alias("latest_pb"),
+    )
+    latest_year = per_year.agg(F.max("_year").alias("_anchor_year"))
     return (
-        this_year.groupBy("index_name")
-        .agg(
-            F.min_by("close", "trade_date").alias("ytd_open"),
-            F.max_by("close", "trade_date").alias("ytd_close"),
-            F.max_by("pe", "trade_date").alias("latest_pe"),
-            F.max_by("pb", "trade_date").alias("latest_pb"),
-        )
+        with_anchor(per_year, latest_year)
+        .filter(F.col("_year") == F.col("_anchor_year"))
         .withColumn("ytd_return_pct", pct_change("ytd_close", "ytd_open"))
         .select(*YTD_COLUMNS)
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import best_by, pct_change, threshold_label
-from strata.operators import expect_warn, trailing, with_anchor
+from strata.operators import expect_warn, trailing
 from strata.plans.market.series import BENCHMARK, trends_from, vix_from
 
 # Volatility-index regimes: below 15 low, below 25 moderate, below 40
@@ -108,35 +108,41 @@ def volatility_monthly(vol_daily: DataFrame, instability_quantile: float = 0.9)
 
 
 def volatility_summary(vol_daily: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
-    """Exactly one row describing the latest date and the benchmark's history."""
-    anchor = vol_daily.agg(F.max("trade_date").alias("_anchor"))
-    rows = with_anchor(vol_daily, anchor)
-    on_latest = F.col("trade_date") == F.col("_anchor")
+    """Exactly one row describing the latest date and the benchmark's history.
+
+    One pass: the daily rows are reduced per trade date (partial aggregation
+    before the shuffle), and the snapshot is picked from that table, which
+    holds one row per date.
+    """
     is_bench = F.col("index_name") == F.lit(benchmark)
-    vol21 = F.when(on_latest, F.col("rolling_vol_21d"))
     vix = F.col("vix_close")
-    bench_now = F.min_by(
-        F.struct("rolling_vol_21d", "vix_close", "vix_regime"),
-        F.when(on_latest & is_bench, F.struct(vix.isNull(), -vix)),
+    per_date = vol_daily.groupBy("trade_date").agg(
+        best_by("index_name", "rolling_vol_21d").alias("most"),
+        best_by("index_name", "rolling_vol_21d", highest=False).alias("least"),
+        F.min_by(
+            F.struct("rolling_vol_21d", "vix_close", "vix_regime"),
+            F.when(is_bench, F.struct(vix.isNull(), -vix)),
+        ).alias("bench"),
+        F.max("vix_close").alias("day_vix"),
+        F.min(F.when(is_bench, F.col("drawdown_pct"))).alias("bench_drawdown"),
     )
-    picked = rows.agg(
-        F.max("_anchor").alias("data_through_date"),
-        best_by("index_name", vol21).alias("most_volatile_index_21d"),
-        best_by("index_name", vol21, highest=False).alias("least_volatile_index_21d"),
-        bench_now.alias("_bench"),
-        F.max("vix_close").alias("highest_ever_vix"),
-        F.min_by("trade_date", F.when(vix.isNotNull(), F.struct(-vix, F.col("trade_date")))).alias(
+    day_vix = F.col("day_vix")
+    picked = per_date.agg(
+        F.max("trade_date").alias("data_through_date"),
+        F.max_by(F.struct("most", "least", "bench"), "trade_date").alias("_latest"),
+        F.max("day_vix").alias("highest_ever_vix"),
+        F.min_by("trade_date", F.when(day_vix.isNotNull(), F.struct(-day_vix, F.col("trade_date")))).alias(
             "highest_ever_vix_date"
         ),
-        F.min(F.when(is_bench, F.col("drawdown_pct"))).alias("max_benchmark_drawdown_ever"),
+        F.min("bench_drawdown").alias("max_benchmark_drawdown_ever"),
     )
     return picked.select(
         "data_through_date",
-        "most_volatile_index_21d",
-        "least_volatile_index_21d",
-        F.col("_bench.rolling_vol_21d").alias("benchmark_current_vol_21d"),
-        F.col("_bench.vix_close").alias("current_vix_close"),
-        F.col("_bench.vix_regime").alias("current_vix_regime"),
+        F.col("_latest.most").alias("most_volatile_index_21d"),
+        F.col("_latest.least").alias("least_volatile_index_21d"),
+        F.col("_latest.bench.rolling_vol_21d").alias("benchmark_current_vol_21d"),
+        F.col("_latest.bench.vix_close").alias("current_vix_close"),
+        F.col("_latest.bench.vix_regime").alias("current_vix_regime"),
         "highest_ever_vix",
         "highest_ever_vix_date",
         "max_benchmark_drawdown_ever",
