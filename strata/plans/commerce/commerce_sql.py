@@ -560,3 +560,43 @@ ORACLES = {
     "orders_upsert": ORDERS_UPSERT_SQL,
     "payments_stream_rollup": PAYMENTS_PER_ORDER_SQL,
 }
+
+REVIEW_DELAY_IMPACT_SQL = f"""WITH {DELIVERY_CTE},
+order_buckets AS (SELECT DISTINCT order_id, order_purchase_month, delivery_status_bucket FROM delivery),
+review_rows AS (
+    SELECT DISTINCT ON (r.order_id, r.review_id) r.*, b.order_purchase_month, b.delivery_status_bucket
+    FROM order_reviews r JOIN order_buckets b ON b.order_id = r.order_id
+    WHERE r.order_id IS NOT NULL AND r.review_id IS NOT NULL
+)
+SELECT order_purchase_month, delivery_status_bucket, count(DISTINCT order_id) AS reviewed_orders,
+       count(*) AS reviews, avg(review_score) AS avg_review_score,
+       avg(CASE WHEN review_score IS NULL THEN NULL WHEN review_score <= 2 THEN 1.0 ELSE 0.0 END) AS low_score_rate,
+       avg(CASE WHEN review_comment_message IS NOT NULL AND length(trim(review_comment_message)) > 0
+                THEN 1.0 ELSE 0.0 END) AS comment_rate
+FROM review_rows GROUP BY 1, 2"""
+
+SELLER_DELIVERY_SCORECARD_SQL = f"""WITH {DELIVERY_CTE},
+s AS (
+    SELECT order_purchase_month, seller_id, max(seller_state) AS seller_state,
+           count(DISTINCT order_id) AS total_orders,
+           count(*) FILTER (WHERE order_delivered_carrier_ts IS NOT NULL AND max_shipping_limit_ts IS NOT NULL)
+               AS handovers_checked,
+           avg(CASE WHEN order_delivered_carrier_ts IS NULL OR max_shipping_limit_ts IS NULL THEN NULL
+                    WHEN order_delivered_carrier_ts > max_shipping_limit_ts THEN 1.0 ELSE 0.0 END) AS late_handover_rate,
+           count(delivery_delta_days) AS delivered_orders,
+           avg(CASE WHEN delivery_delta_days IS NULL THEN NULL WHEN delivery_delta_days > 0 THEN 1.0 ELSE 0.0 END)
+               AS late_delivery_rate,
+           avg(delivery_delta_days) AS avg_delivery_delta_days,
+           sum(coalesce(order_seller_freight_value, 0)) AS f,
+           sum(coalesce(order_seller_item_value, 0) + coalesce(order_seller_freight_value, 0)) AS g
+    FROM delivery_order_seller WHERE order_purchase_month IS NOT NULL GROUP BY 1, 2
+)
+SELECT order_purchase_month, seller_id, seller_state, total_orders, handovers_checked, late_handover_rate,
+       delivered_orders, late_delivery_rate, avg_delivery_delta_days,
+       CASE WHEN g > 0 THEN f / g END AS freight_share,
+       CAST(dense_rank() OVER (PARTITION BY order_purchase_month, seller_state
+                               ORDER BY late_handover_rate DESC NULLS LAST) AS INTEGER) AS late_handover_rank_in_state
+FROM s"""
+
+ORACLES["review_delay_impact"] = REVIEW_DELAY_IMPACT_SQL
+ORACLES["seller_delivery_scorecard"] = SELLER_DELIVERY_SCORECARD_SQL

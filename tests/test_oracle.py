@@ -4,7 +4,7 @@ import pytest
 
 from strata.oracle import oracle_queries
 from strata.plans import audits
-from strata.plans.commerce import delivery, geo, ingest as commerce_ingest, reports, revenue, segments
+from strata.plans.commerce import delivery, geo, ingest as commerce_ingest, reports, revenue, segments, service
 from strata.plans.market import checks, features, ingest as market_ingest, rotation, series, trends, volatility
 from tests.compare import compare, duck
 
@@ -75,6 +75,8 @@ QUERIES = {
     "percentile_band": segments.percentile_band,
     "top_spenders": segments.top_spenders,
     "customer_drilldown": segments.customer_drilldown,
+    "review_delay_impact": service.review_delay_impact,
+    "seller_delivery_scorecard": service.seller_delivery_scorecard,
 }
 
 ORACLES = oracle_queries()
