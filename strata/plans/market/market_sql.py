@@ -398,3 +398,49 @@ ORACLES = {
     "table_write_readback": INDEX_DAILY_UNIFIED_SQL,
     "bars_stream_ingest": INDEX_DAILY_UNIFIED_SQL,
 }
+
+INDEX_DRAWDOWN_EPISODES_SQL = f"""WITH {TRENDS_CTE},
+numbered AS (
+    SELECT index_name, index_category, trade_date, close,
+           close >= max(close) OVER (PARTITION BY index_name ORDER BY trade_date
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS is_high
+    FROM trends
+),
+numbered2 AS (
+    SELECT *, sum(CASE WHEN is_high THEN 1 ELSE 0 END) OVER (PARTITION BY index_name ORDER BY trade_date
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode_no
+    FROM numbered
+),
+peaks AS (SELECT index_name, episode_no, trade_date AS peak_date, close AS peak_close FROM numbered2 WHERE is_high),
+lows AS (
+    SELECT index_name, episode_no, min(trade_date) AS start_date, min(close) AS trough_close, count(*) AS trading_days_below
+    FROM numbered2 WHERE NOT is_high GROUP BY 1, 2
+),
+troughs AS (
+    SELECT n.index_name, n.episode_no, min(n.trade_date) AS trough_date
+    FROM numbered2 n JOIN lows l ON l.index_name = n.index_name AND l.episode_no = n.episode_no
+    WHERE NOT n.is_high AND n.close = l.trough_close GROUP BY 1, 2
+)
+SELECT p.index_name, c.index_category, CAST(p.episode_no AS BIGINT) AS episode_no, p.peak_date, p.peak_close,
+       l.start_date, t.trough_date, l.trough_close,
+       (l.trough_close - p.peak_close) / p.peak_close * 100 AS max_drawdown_pct, l.trading_days_below,
+       (SELECT min(n.peak_date) FROM peaks n WHERE n.index_name = p.index_name AND n.episode_no = p.episode_no + 1)
+           AS recovery_date
+FROM peaks p
+JOIN lows l ON l.index_name = p.index_name AND l.episode_no = p.episode_no
+JOIN troughs t ON t.index_name = p.index_name AND t.episode_no = p.episode_no
+JOIN (SELECT DISTINCT index_name, index_category FROM trends) c ON c.index_name = p.index_name
+WHERE (l.trough_close - p.peak_close) / p.peak_close * 100 <= -5.0"""
+
+SECTOR_BREADTH_DAILY_SQL = f"""WITH {TRENDS_CTE},
+s AS (
+    SELECT trade_date, close,
+           avg(close) OVER (PARTITION BY index_name ORDER BY trade_date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS m
+    FROM trends WHERE index_category = 'sector'
+)
+SELECT trade_date, count(*) AS sector_count, count(*) FILTER (WHERE close > m) AS above_mean_count,
+       count(*) FILTER (WHERE close > m) * 100.0 / count(*) AS breadth_pct
+FROM s GROUP BY 1"""
+
+ORACLES["index_drawdown_episodes"] = INDEX_DRAWDOWN_EPISODES_SQL
+ORACLES["sector_breadth_daily"] = SECTOR_BREADTH_DAILY_SQL

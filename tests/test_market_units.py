@@ -157,3 +157,14 @@ def test_lags_and_rolling_mean(spark):
     assert out[-1].rolling_mean_5d == pytest.approx(104.4)
     assert [r.lag_return_1d for r in out][:2] == [None, None]
     assert out[2].lag_return_1d == pytest.approx(2.0)
+
+
+def test_drawdown_episodes_by_hand(spark):
+    from strata.plans.market.risk import drawdown_episodes
+    closes = [100.0, 90.0, 95.0, 101.0, 80.0, 85.0, 101.0, 100.0]
+    rows = [("QX 50", "broad", D(2024, 1, 1) + dt.timedelta(days=i), c) for i, c in enumerate(closes)]
+    got = drawdown_episodes(daily(spark, rows), min_depth_pct=5.0).orderBy("episode_no").collect()
+    assert [(r.peak_close, r.trough_close, r.trading_days_below) for r in got] == [(100.0, 90.0, 2), (101.0, 80.0, 2)]
+    assert got[0].max_drawdown_pct == pytest.approx(-10.0)
+    assert got[0].recovery_date == D(2024, 1, 4) and got[1].recovery_date == D(2024, 1, 7)
+    assert got[1].trough_date == D(2024, 1, 5) and got[1].start_date == D(2024, 1, 5)

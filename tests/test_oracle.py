@@ -5,7 +5,7 @@ import pytest
 from strata.oracle import oracle_queries
 from strata.plans import audits
 from strata.plans.commerce import delivery, geo, ingest as commerce_ingest, reports, revenue, segments, service
-from strata.plans.market import checks, features, ingest as market_ingest, rotation, series, trends, volatility
+from strata.plans.market import checks, features, ingest as market_ingest, risk, rotation, series, trends, volatility
 from tests.compare import compare, duck
 
 QUERIES = {
@@ -77,6 +77,8 @@ QUERIES = {
     "customer_drilldown": segments.customer_drilldown,
     "review_delay_impact": service.review_delay_impact,
     "seller_delivery_scorecard": service.seller_delivery_scorecard,
+    "index_drawdown_episodes": risk.index_drawdown_episodes,
+    "sector_breadth_daily": risk.sector_breadth_daily,
 }
 
 ORACLES = oracle_queries()
