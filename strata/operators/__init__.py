@@ -17,6 +17,7 @@ from strata.operators.quality import (
     warnings,
 )
 from strata.operators.ranking import (
+    join_groups,
     numbered_top,
     percent_rank_by_value,
     quantile_by_counts,
@@ -30,6 +31,7 @@ __all__ = [
     "expect_drop",
     "expect_fail",
     "expect_warn",
+    "join_groups",
     "keep_best",
     "lag_rows",
     "month_number",

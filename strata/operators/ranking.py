@@ -19,6 +19,20 @@ def with_anchor(df: DataFrame, anchor: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(anchor))
 
 
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join two aggregates of the same input on their group keys, treating a
+    NULL key as a group of its own (null-safe equality)."""
+    keys = list(keys)
+    if not keys:
+        return left.crossJoin(right)
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond).drop(*[f"_r_{k}" for k in keys])
+
+
 def share_and_rank(
     df: DataFrame,
     period: Sequence[str],

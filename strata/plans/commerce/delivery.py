@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import money_sum, utc_date
-from strata.operators import expect_warn, quantile_by_counts
+from strata.operators import expect_warn, join_groups, quantile_by_counts
 from strata.plans.commerce.geo import customers_from, sellers_from
 from strata.plans.commerce.raw import KNOWN_STATUSES, raw
 
@@ -142,13 +142,9 @@ def grouped(df: DataFrame, keys: list[str], distinct_counts: list[Column], measu
     counts = df.groupBy(*keys).agg(*distinct_counts)
     stats = df.groupBy(*keys).agg(*measures)
     median = quantile_by_counts(df, keys, "delivery_delta_days", 0.5, MEDIAN)
-    if keys:
-        out = counts.join(stats, keys).join(median, keys, "left")
-    else:
-        out = counts.crossJoin(stats).crossJoin(
-            median.agg(F.max(MEDIAN).alias(MEDIAN))  # one row even when empty
-        )
-    return out.select(*keys, *order)
+    if not keys:
+        median = median.agg(F.max(MEDIAN).alias(MEDIAN))  # one row even on empty input
+    return join_groups(join_groups(counts, stats, keys), median, keys).select(*keys, *order)
 
 
 def lead_time_measures() -> list[Column]:

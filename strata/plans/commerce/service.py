@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import money_sum
+from strata.operators import join_groups
 from strata.plans.commerce.delivery import base_from, facts_from
 from strata.tables import read_table
 
@@ -50,17 +51,7 @@ def review_outcomes(reviews: DataFrame, facts: DataFrame, low_score: int = 2) ->
         F.avg(F.when(score.isNotNull(), F.when(score <= low_score, 1.0).otherwise(0.0))).alias("low_score_rate"),
         _rate(has_comment).alias("comment_rate"),
     )
-    return _join_null_safe(counts, stats, keys).select(*REVIEW_COLUMNS)
-
-
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Join two aggregates on group keys that may be NULL (a NULL bucket is a group)."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(r, cond).drop(*[f"_r_{k}" for k in keys])
+    return join_groups(counts, stats, keys).select(*REVIEW_COLUMNS)
 
 
 def seller_scorecard(base: DataFrame) -> DataFrame:
@@ -89,7 +80,7 @@ def seller_scorecard(base: DataFrame) -> DataFrame:
         money_sum(freight).alias("_freight"),
         money_sum(item_value + freight).alias("_gross"),
     )
-    out = counts.join(stats, keys).withColumn(
+    out = join_groups(counts, stats, keys).withColumn(
         "freight_share", F.when(F.col("_gross") > 0, F.col("_freight") / F.col("_gross"))
     )
     w = Window.partitionBy("order_purchase_month", "seller_state").orderBy(F.col("late_handover_rate").desc_nulls_last())

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from strata.plans.market.features import cyclical_encoding, lag_features, rolling_means
 from strata.plans.market.series import trends_from, vix_from
 from strata.plans.market.volatility import high_low_spread, rolling_volatility
+from strata.session import materialize
 
 FEATURES = [
     "daily_return_pct", "lag_return_1d", "lag_return_5d", "lag_return_21d",
@@ -76,7 +77,11 @@ def fit_and_score(rows: DataFrame, train_share: float = 0.8, reg_param: float =
 
 
 def next_day_return_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Held-out accuracy of a next-day return model, per index."""
+    """Held-out accuracy of a next-day return model, per index.
+
+    Fitting reads the rows several times (cut date, scaler, solver, baseline),
+    so the feature rows are stored once instead of re-running their windows.
+    """
     rows = model_rows(trends_from(spark, base_dir), vix_from(spark, base_dir))
-    rows = rows.withColumn("trade_date_num", F.unix_date("trade_date"))
+    rows = materialize(rows.withColumn("trade_date_num", F.unix_date("trade_date")))
     return fit_and_score(rows)

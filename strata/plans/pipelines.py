@@ -32,11 +32,12 @@ class Publisher:
         self.root = root.rstrip("/")
         self.written: list[tuple[str, str]] = []
 
-    def __call__(self, layer: str, name: str, df: DataFrame, comment: str | None = None) -> DataFrame:
+    def __call__(self, layer: str, name: str, df: DataFrame, comment: str | None = None,
+                 mode: str = "overwrite") -> DataFrame:
         table = f"{self.product}_{layer}.{name}"
         out = write_table(
             df, table, comment or f"{self.product} {layer} table {name}",
-            properties={"quality": layer}, location=f"{self.root}/{layer}/{name}",
+            properties={"quality": layer}, location=f"{self.root}/{layer}/{name}", mode=mode,
         )
         self.written.append((layer, table))
         return out
@@ -54,7 +55,7 @@ class Publisher:
 def run_market_refresh(spark: SparkSession, base_dir: str, root: str) -> Publisher:
     pub = Publisher(spark, "market", root)
     raw = market_raw_tables(spark, base_dir)
-    bronze = {name: pub("bronze", name, src.table) for name, src in raw.items()}
+    bronze = {name: pub("bronze", name, src.table, mode=src.entry.load_mode) for name, src in raw.items()}
     bars = reduce(
         lambda a, b: a.unionByName(b, allowMissingColumns=True),
         [bronze[name].withColumn("source_file", F.lit(src.entry.source_name))
@@ -93,7 +94,7 @@ def run_market_refresh(spark: SparkSession, base_dir: str, root: str) -> Publish
 def run_commerce_refresh(spark: SparkSession, base_dir: str, root: str) -> Publisher:
     pub = Publisher(spark, "commerce", root)
     raw = commerce_raw_tables(spark, base_dir)
-    bronze = {name: pub("bronze", name, src.table) for name, src in raw.items()}
+    bronze = {name: pub("bronze", name, src.table, mode=src.entry.load_mode) for name, src in raw.items()}
 
     centroids = pub("silver", "geo_zip_centroids", geo.zip_centroids(bronze["zip_geo"]))
     customers = pub("silver", "customer_geo", geo.customer_dimension(bronze["buyers"], centroids))

@@ -18,8 +18,10 @@ def write_table(
     location: str | None = None,
     file_format: str = "parquet",
     partition_by: list[str] | None = None,
+    mode: str = "overwrite",
 ) -> DataFrame:
-    """Replace table ``name`` (``db.table``) with ``df`` and return it read back.
+    """Replace (or, with ``mode="append"``, extend) table ``name`` (``db.table``)
+    with ``df`` and return it read back.
 
     The database is created when missing. With ``location`` the table's files
     live there; otherwise in the catalog's warehouse.
@@ -27,7 +29,7 @@ def write_table(
     spark = df.sparkSession
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
-    writer = df.write.mode("overwrite").format(file_format)
+    writer = df.write.mode(mode).format(file_format)
     if location:
         writer = writer.option("path", location)
     if partition_by:
