@@ -1,19 +1,27 @@
 """Idempotent upsert of order batches into a table keyed by ``order_id``.
 
-The target is Parquet, hash-partitioned into ``buckets`` folders by order id.
-A merge touches only the buckets that hold incoming ids: their current rows
-minus the incoming ids, plus the incoming rows (an incoming row replaces the
-stored one), are checkpointed to cut the lineage to the files about to be
-replaced, then written back with dynamic partition overwrite. Replaying a
-batch, or merging batches in another order, yields the same target.
+The target is Parquet partitioned by purchase month (UTC). Orders arrive
+roughly in purchase order, so a batch touches few months. A merge rewrites
+only the touched months: those of the incoming rows, plus any month still
+holding an incoming id (found from a scan of the id and month columns only).
+Their current rows minus the incoming ids, plus the incoming rows (an incoming
+row replaces the stored one), are checkpointed to cut the lineage to the files
+about to be replaced, then written back with dynamic partition overwrite.
+Each merge stamps its rows with a version; readers keep the newest row per
+id, so a copy left in a month that a merge emptied (an order whose purchase
+time changed) never shows. Replaying a batch, or merging batches in another
+order, yields the same table.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from strata.functions import utc_date
 from strata.operators import expect_drop, keep_best
 from strata.session import scratch_root
 
@@ -22,6 +30,8 @@ ORDER_COLUMNS = [
     "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date",
 ]
 ORDER_KEY_RULES = {"order_id_present": "order_id IS NOT NULL"}
+PART = "purchase_month"
+VERSION = "merge_version"
 
 
 def _read_target(spark: SparkSession, target_dir: str) -> DataFrame | None:
@@ -31,9 +41,11 @@ def _read_target(spark: SparkSession, target_dir: str) -> DataFrame | None:
         return None
 
 
-def merge_orders(spark: SparkSession, batch: DataFrame, target_dir: str, buckets: int = 64) -> int:
+def merge_orders(spark: SparkSession, batch: DataFrame, target_dir: str, writers_per_month: int = 8) -> int:
     """Merge ``batch`` into the target; rows with a NULL order id are rejected.
 
+    Each touched month is written by up to ``writers_per_month`` tasks (split
+    by a hash of the order id), so a busy month is not written by one task.
     Returns the number of rejected rows.
     """
     scratch_root(spark)
@@ -41,27 +53,33 @@ def merge_orders(spark: SparkSession, batch: DataFrame, target_dir: str, buckets
     rows = expect_drop(batch.select(*ORDER_COLUMNS), ORDER_KEY_RULES)
     # Rows of one order id within a batch are copies; a total order keeps one.
     incoming = keep_best(rows, ["order_id"], [F.col(c).asc_nulls_first() for c in ORDER_COLUMNS[1:]])
-    incoming = incoming.withColumn("_bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int"))
+    incoming = incoming.withColumn(PART, F.date_format(utc_date("order_purchase_timestamp"), "yyyy-MM")).withColumn(
+        VERSION, F.lit(time.time_ns())
+    )
     current = _read_target(spark, target_dir)
     if current is not None:
-        touched = incoming.select("_bucket").distinct()  # at most `buckets` rows
+        ids = incoming.select("order_id")
+        stale = current.select("order_id", PART).join(ids, "order_id", "left_semi").select(PART)
+        touched = incoming.select(PART).union(stale).distinct()  # at most one row per month
         kept = (
-            current.join(F.broadcast(touched), "_bucket", "left_semi")
-            .join(incoming.select("order_id"), "order_id", "left_anti")
+            current.join(F.broadcast(touched), PART, "left_semi")
+            .join(ids, "order_id", "left_anti")
         )
-        merged = kept.select(*ORDER_COLUMNS, "_bucket").unionByName(incoming)
+        merged = kept.select(*ORDER_COLUMNS, VERSION, PART).unionByName(incoming)
     else:
         merged = incoming
     merged = merged.checkpoint(eager=True)
     (
-        merged.repartition("_bucket")
+        merged.repartition(PART, F.pmod(F.xxhash64("order_id"), F.lit(writers_per_month)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
+        .partitionBy(PART)
         .parquet(target_dir)
     )
     return rejected
 
 
 def read_orders(spark: SparkSession, target_dir: str) -> DataFrame:
-    return spark.read.parquet(target_dir).select(*ORDER_COLUMNS)
+    """The current row of every order id."""
+    stored = spark.read.parquet(target_dir)
+    return keep_best(stored, ["order_id"], [F.col(VERSION).desc()]).select(*ORDER_COLUMNS)

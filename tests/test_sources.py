@@ -80,3 +80,25 @@ def test_seeded_sample_is_repeatable_and_within_bounds(spark, sf001):
         for f in (0.5, 0.1):
             k = counts[(table, f)]
             assert abs(k - f * n) <= 4 * math.sqrt(n * f * (1 - f)) + 1
+
+
+def test_order_merge_replaces_and_survives_a_moved_order(spark, tmp_path):
+    from strata.streaming.orders import merge_orders, read_orders
+    import datetime as dt
+    cols = ("order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp, "
+            "order_approved_at timestamp, order_delivered_carrier_date timestamp, "
+            "order_delivered_customer_date timestamp, order_estimated_delivery_date timestamp")
+    utc = dt.timezone.utc
+    jan, feb = dt.datetime(2024, 1, 5, tzinfo=utc), dt.datetime(2024, 2, 5, tzinfo=utc)
+    # Made-up orders: o1 is updated, o2 moves to another month, one row has no id.
+    first = spark.createDataFrame([("o1", "c", "created", jan, None, None, None, None),
+                                   ("o2", "c", "created", jan, None, None, None, None)], cols)
+    second = spark.createDataFrame([("o1", "c", "delivered", jan, None, None, None, None),
+                                    ("o2", "c", "created", feb, None, None, None, None),
+                                    (None, "c", "created", feb, None, None, None, None)], cols)
+    target = str(tmp_path / "orders")
+    assert merge_orders(spark, first, target) == 0
+    assert merge_orders(spark, second, target) == 1
+    assert merge_orders(spark, second, target) == 1  # replay
+    got = {r.order_id: (r.order_status, r.order_purchase_timestamp.month) for r in read_orders(spark, target).collect()}
+    assert got == {"o1": ("delivered", 1), "o2": ("created", 2)}
