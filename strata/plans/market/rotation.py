@@ -54,23 +54,32 @@ def period_bars(daily: DataFrame) -> DataFrame:
     )
 
 
-def sector_monthly(daily: DataFrame, benchmark: str = BENCHMARK,
-                   categories=ROTATION_CATEGORIES) -> DataFrame:
-    """Monthly bars of sector and broad indices with relative strength and rank."""
-    bars = period_bars(daily.filter(F.col("index_category").isin(*categories)))
+def relative_strength(monthly: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
+    """The benchmark's return in the same month and each row's excess over it
+    (NULL when the benchmark has no row that month)."""
     month = Window.partitionBy("trade_month_date")
     bench = F.max(F.when(F.col("index_name") == F.lit(benchmark), F.col("monthly_return_pct"))).over(month)
-    return (
-        bars.withColumn("benchmark_monthly_return", bench)
-        .withColumn("relative_strength", F.col("monthly_return_pct") - F.col("benchmark_monthly_return"))
-        .withColumn(
-            "sector_rank_in_month",
-            F.dense_rank().over(month.orderBy(F.col("monthly_return_pct").desc())),
-        )
-        .select(*SECTOR_MONTHLY_COLUMNS)
+    return monthly.withColumn("benchmark_monthly_return", bench).withColumn(
+        "relative_strength", F.col("monthly_return_pct") - F.col("benchmark_monthly_return")
     )
 
 
+def rank_in_period(monthly: DataFrame) -> DataFrame:
+    """Dense rank of the monthly return within its month, highest first."""
+    month = Window.partitionBy("trade_month_date").orderBy(F.col("monthly_return_pct").desc())
+    return monthly.withColumn("sector_rank_in_month", F.dense_rank().over(month))
+
+
+def sector_monthly(daily: DataFrame, benchmark: str = BENCHMARK,
+                   categories=ROTATION_CATEGORIES) -> DataFrame:
+    """Monthly bars of sector and broad indices with relative strength and rank.
+
+    Both month windows share one partitioning, so they cost one shuffle.
+    """
+    bars = period_bars(daily.filter(F.col("index_category").isin(*categories)))
+    return rank_in_period(relative_strength(bars, benchmark)).select(*SECTOR_MONTHLY_COLUMNS)
+
+
 def momentum_signal(strength, ret) -> F.Column:
     s, r = F.col(strength), F.col(ret)
     return (

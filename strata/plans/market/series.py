@@ -43,45 +43,62 @@ RETURN_RULES = {"return_range": "daily_return_pct IS NULL OR daily_return_pct BE
 _TIE_COLUMNS = ["open", "high", "low", "volume", "turnover", "pe", "pb", "div_yield"]
 
 
+def normalize_bars(df: DataFrame, index_name=None, index_category=None, zeros_are_missing: bool = False) -> DataFrame:
+    """Raw bar columns to the unified layout, one output row per input row.
+
+    Parses ``Date`` strictly as ``yyyy-MM-dd``, snake-cases the columns, tags
+    the series (from literals, or from ``index_name``/``index_category``
+    columns already present), pads missing ``Volume``/``Turnover`` with NULL
+    (and blanks them for the ``ohlc`` layout when ``bar_layout`` is present),
+    and flags rows without intraday prices in ``is_zero_ohlc`` (NULL open,
+    high or low; zeros too when ``zeros_are_missing``).
+    """
+    name = F.lit(index_name) if index_name is not None else F.col("index_name")
+    category = F.lit(index_category) if index_category is not None else F.col("index_category")
+    keep_volume = (F.col("bar_layout") != F.lit("ohlc")) if "bar_layout" in df.columns else F.lit(True)
+
+    def optional(column: str) -> F.Column:
+        return F.when(keep_volume, F.col(column)) if column in df.columns else F.lit(None).cast("double")
+
+    out = df.select(
+        yyyy_mm_dd("Date").alias("trade_date"),
+        name.alias("index_name"),
+        category.alias("index_category"),
+        F.col("Open").alias("open"),
+        F.col("High").alias("high"),
+        F.col("Low").alias("low"),
+        F.col("Close").alias("close"),
+        optional("Volume").alias("volume"),
+        optional("Turnover").alias("turnover"),
+        F.col("PE").alias("pe"),
+        F.col("PB").alias("pb"),
+        F.col("DivYield").alias("div_yield"),
+    )
+    missing = F.col("open").isNull() | F.col("high").isNull() | F.col("low").isNull()
+    if zeros_are_missing:
+        missing = missing | (F.col("open") == 0) | (F.col("high") == 0) | (F.col("low") == 0)
+    return out.withColumn("is_zero_ohlc", missing).withColumn("ingestion_ts", F.current_timestamp())
+
+
+def dedupe_bars(df: DataFrame) -> DataFrame:
+    """One row per (index, trade date): the highest close, ties broken by the
+    smallest remaining bar values with NULL lowest."""
+    order = [F.col("close").desc()] + [F.col(c).asc_nulls_first() for c in _TIE_COLUMNS]
+    return keep_best(df, ["index_name", "trade_date"], order)
+
+
 def unify_bars(bars: DataFrame, registry: DataFrame, zeros_are_missing: bool = False) -> DataFrame:
     """All bar files as one daily table, one row per index and trade date.
 
     ``bars`` has the raw file columns plus ``source_file``; ``registry`` maps
-    each source file to its index name, category and layout. Volume and
-    turnover are NULL for files of the ``ohlc`` layout. ``is_zero_ohlc`` marks
-    rows without intraday prices (NULL open, high or low; zeros too when
-    ``zeros_are_missing``).
+    each source file to its index name, category and layout (a small table,
+    one row per file, joined by Spark's size-checked broadcast). Rows with an
+    unparsable date or a close that is not above 0 are dropped.
     """
     reg = registry.select("source_file", "index_name", "index_category", "bar_layout")
-    no_volume = F.col("bar_layout") == F.lit("ohlc")
-    rows = (
-        bars.filter(F.col("Close") > 0)
-        .withColumn("trade_date", yyyy_mm_dd("Date"))
-        .filter(F.col("trade_date").isNotNull())
-        .join(reg, "source_file")
-        .select(
-            "trade_date",
-            "index_name",
-            "index_category",
-            F.col("Open").alias("open"),
-            F.col("High").alias("high"),
-            F.col("Low").alias("low"),
-            F.col("Close").alias("close"),
-            F.when(~no_volume, F.col("Volume")).alias("volume"),
-            F.when(~no_volume, F.col("Turnover")).alias("turnover"),
-            F.col("PE").alias("pe"),
-            F.col("PB").alias("pb"),
-            F.col("DivYield").alias("div_yield"),
-        )
-    )
-    order = [F.col("close").desc()] + [F.col(c).asc_nulls_first() for c in _TIE_COLUMNS]
-    best = keep_best(rows, ["index_name", "trade_date"], order)
-    missing = F.col("open").isNull() | F.col("high").isNull() | F.col("low").isNull()
-    if zeros_are_missing:
-        missing = missing | (F.col("open") == 0) | (F.col("high") == 0) | (F.col("low") == 0)
-    return best.withColumn("is_zero_ohlc", missing).withColumn(
-        "ingestion_ts", F.current_timestamp()
-    ).select(*UNIFIED_COLUMNS)
+    rows = normalize_bars(bars.filter(F.col("Close") > 0).join(reg, "source_file"),
+                          zeros_are_missing=zeros_are_missing)
+    return dedupe_bars(rows.filter(F.col("trade_date").isNotNull())).select(*UNIFIED_COLUMNS)
 
 
 def clean_vix(vix: DataFrame) -> DataFrame:

@@ -96,15 +96,25 @@ def volatility_monthly(vol_daily: DataFrame, instability_quantile: float = 0.9)
             F.sum(F.coalesce(F.col("daily_return_pct"), F.lit(0.0))).alias("monthly_return_pct"),
             F.min("drawdown_pct").alias("max_drawdown_in_month"),
             F.avg("vix_close").alias("avg_vix_in_month"),
-            F.mode("vix_regime", deterministic=True).alias("dominant_vix_regime"),
+            dominant_regime("vix_regime").alias("dominant_vix_regime"),
         )
     )
+    return instability_flag(monthly, instability_quantile).select(*MONTHLY_VOL_COLUMNS)
+
+
+def dominant_regime(regime: str) -> F.Column:
+    """Aggregate: the most frequent non-NULL regime, ties to the smallest name."""
+    return F.mode(regime, deterministic=True)
+
+
+def instability_flag(monthly: DataFrame, quantile: float = 0.9) -> DataFrame:
+    """Flag months whose deviation is above the index's all-history quantile
+    of monthly deviations (NULL when the deviation is NULL). The quantile is a
+    window over the index's month rows, a table bounded by the calendar."""
     series = Window.partitionBy("index_name", "index_category")
-    threshold = F.percentile_approx("monthly_vol_stdev", instability_quantile, 10000).over(series)
+    threshold = F.percentile_approx("monthly_vol_stdev", quantile, 10000).over(series)
     stdev = F.col("monthly_vol_stdev")
-    return monthly.withColumn(
-        "instability_flag", F.when(stdev.isNotNull(), stdev > threshold)
-    ).select(*MONTHLY_VOL_COLUMNS)
+    return monthly.withColumn("instability_flag", F.when(stdev.isNotNull(), stdev > threshold))
 
 
 def volatility_summary(vol_daily: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:

@@ -7,21 +7,23 @@ aggregation state: highest close, then the smallest open, high, low, volume,
 turnover, pe, pb, div_yield with NULL lowest. The order is total, so the kept
 row does not depend on how the input is split or in which order it arrives.
 
-Each micro-batch writes the rows whose key was updated to its own
-``batch_id=N`` folder of the target, replacing that folder on a replay, so a
-restart from the checkpoint neither loses nor repeats input. The current
-table is the best row per key over the target folders.
+Each micro-batch attempt writes the rows whose key was updated to a new
+``batch_id=N/attempt=...`` folder of the target; a replay after a restart
+adds an identical copy and nothing is overwritten, so a restart from the
+checkpoint neither loses nor repeats input. The current table is the best row
+per key over the target folders.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.functions import yyyy_mm_dd
 from strata.operators import keep_best
-from strata.plans.market.series import UNIFIED_COLUMNS
+from strata.plans.market.series import UNIFIED_COLUMNS, normalize_bars
 
 BAR_FILE_SCHEMA = (
     "source_file STRING, Date STRING, Open DOUBLE, High DOUBLE, Low DOUBLE, Close DOUBLE, "
@@ -42,25 +44,14 @@ def _preference() -> Column:
 
 
 def parse_bars(bars: DataFrame, registry: DataFrame) -> DataFrame:
-    """Raw bar rows to unified columns (before deduplication)."""
+    """Raw bar rows to unified columns (before deduplication).
+
+    The registry holds one row per source file, a bounded table, and is
+    broadcast to the stream.
+    """
     reg = registry.select("source_file", "index_name", "index_category", "bar_layout")
-    keep_volume = F.col("bar_layout") != F.lit("ohlc")
-    rows = (
-        bars.filter(F.col("Close") > 0)
-        .withColumn("trade_date", yyyy_mm_dd("Date"))
-        .filter(F.col("trade_date").isNotNull())
-        .join(F.broadcast(reg), "source_file")
-        .select(
-            "trade_date", "index_name", "index_category",
-            F.col("Open").alias("open"), F.col("High").alias("high"), F.col("Low").alias("low"),
-            F.col("Close").alias("close"),
-            F.when(keep_volume, F.col("Volume")).alias("volume"),
-            F.when(keep_volume, F.col("Turnover")).alias("turnover"),
-            F.col("PE").alias("pe"), F.col("PB").alias("pb"), F.col("DivYield").alias("div_yield"),
-        )
-    )
-    missing = F.col("open").isNull() | F.col("high").isNull() | F.col("low").isNull()
-    return rows.withColumn("is_zero_ohlc", missing).withColumn("ingestion_ts", F.current_timestamp())
+    rows = normalize_bars(bars.filter(F.col("Close") > 0).join(F.broadcast(reg), "source_file"))
+    return rows.filter(F.col("trade_date").isNotNull())
 
 
 def start_bar_stream(
@@ -91,7 +82,10 @@ def start_bar_stream(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target_dir.rstrip('/')}/batch_id={batch_id}")
+        # A new folder per attempt: a replayed batch adds an identical copy and
+        # never overwrites what an earlier attempt committed.
+        attempt = "a" + uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{target_dir.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
 
     writer = (
         best.writeStream.outputMode("update")

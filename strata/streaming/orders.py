@@ -1,16 +1,14 @@
-"""Idempotent upsert of order batches into a table keyed by ``order_id``.
-
-The target is Parquet partitioned by purchase month (UTC). Orders arrive
-roughly in purchase order, so a batch touches few months. A merge rewrites
-only the touched months: those of the incoming rows, plus any month still
-holding an incoming id (found from a scan of the id and month columns only).
-Their current rows minus the incoming ids, plus the incoming rows (an incoming
-row replaces the stored one), are checkpointed to cut the lineage to the files
-about to be replaced, then written back with dynamic partition overwrite.
-Each merge stamps its rows with a version; readers keep the newest row per
-id, so a copy left in a month that a merge emptied (an order whose purchase
-time changed) never shows. Replaying a batch, or merging batches in another
-order, yields the same table.
+"""Upsert of order batches into a table keyed by ``order_id``.
+
+The table is an append-only log of versioned rows, partitioned by purchase
+month (UTC): a merge appends the batch's rows (one per order id) stamped with
+a new version, and the current table is the newest row of every order id.
+So a merge costs the size of the batch, never rewrites stored files, and a
+crash mid-merge leaves no partial rows behind (uncommitted files are never
+published). Replaying a batch appends identical rows under a newer version,
+which leaves the current table unchanged; batches that carry the same row for
+an id can be merged in any order. ``compact_orders`` writes the current table
+into a new folder when the log has grown.
 """
 
 from __future__ import annotations
@@ -19,11 +17,9 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from strata.functions import utc_date
 from strata.operators import expect_drop, keep_best
-from strata.session import scratch_root
 
 ORDER_COLUMNS = [
     "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
@@ -34,52 +30,33 @@ PART = "purchase_month"
 VERSION = "merge_version"
 
 
-def _read_target(spark: SparkSession, target_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(target_dir)
-    except AnalysisException:
-        return None
+def _versioned(rows: DataFrame, version: int) -> DataFrame:
+    # Rows of one order id within a batch are copies; a total order keeps one.
+    one_per_id = keep_best(rows, ["order_id"], [F.col(c).asc_nulls_first() for c in ORDER_COLUMNS[1:]])
+    return one_per_id.withColumn(PART, F.date_format(utc_date("order_purchase_timestamp"), "yyyy-MM")).withColumn(
+        VERSION, F.lit(version)
+    )
 
 
-def merge_orders(spark: SparkSession, batch: DataFrame, target_dir: str, writers_per_month: int = 8) -> int:
-    """Merge ``batch`` into the target; rows with a NULL order id are rejected.
+def merge_orders(spark: SparkSession, batch: DataFrame, target_dir: str) -> int:
+    """Insert or update the batch's orders; rows with a NULL order id are rejected.
 
-    Each touched month is written by up to ``writers_per_month`` tasks (split
-    by a hash of the order id), so a busy month is not written by one task.
     Returns the number of rejected rows.
     """
-    scratch_root(spark)
     rejected = batch.filter(F.col("order_id").isNull()).count()
     rows = expect_drop(batch.select(*ORDER_COLUMNS), ORDER_KEY_RULES)
-    # Rows of one order id within a batch are copies; a total order keeps one.
-    incoming = keep_best(rows, ["order_id"], [F.col(c).asc_nulls_first() for c in ORDER_COLUMNS[1:]])
-    incoming = incoming.withColumn(PART, F.date_format(utc_date("order_purchase_timestamp"), "yyyy-MM")).withColumn(
-        VERSION, F.lit(time.time_ns())
-    )
-    current = _read_target(spark, target_dir)
-    if current is not None:
-        ids = incoming.select("order_id")
-        stale = current.select("order_id", PART).join(ids, "order_id", "left_semi").select(PART)
-        touched = incoming.select(PART).union(stale).distinct()  # at most one row per month
-        kept = (
-            current.join(F.broadcast(touched), PART, "left_semi")
-            .join(ids, "order_id", "left_anti")
-        )
-        merged = kept.select(*ORDER_COLUMNS, VERSION, PART).unionByName(incoming)
-    else:
-        merged = incoming
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.repartition(PART, F.pmod(F.xxhash64("order_id"), F.lit(writers_per_month)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART)
-        .parquet(target_dir)
-    )
+    _versioned(rows, time.time_ns()).write.mode("append").partitionBy(PART).parquet(target_dir)
     return rejected
 
 
 def read_orders(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The current row of every order id."""
+    """The current row of every order id (the newest version)."""
     stored = spark.read.parquet(target_dir)
     return keep_best(stored, ["order_id"], [F.col(VERSION).desc()]).select(*ORDER_COLUMNS)
+
+
+def compact_orders(spark: SparkSession, target_dir: str, output_dir: str) -> None:
+    """Write the current table as a fresh log with a single version into ``output_dir``."""
+    _versioned(read_orders(spark, target_dir), time.time_ns()).write.mode("errorifexists").partitionBy(
+        PART
+    ).parquet(output_dir)

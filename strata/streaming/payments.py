@@ -3,14 +3,17 @@
 Payment rows arrive as files. The query cleans them as the batch cleaning
 does, then keeps per order, as streaming aggregation state, the exact decimal
 total, the row count, the most instalments, the set of types and the
-(largest value, smallest type) pick. Updated orders of each micro-batch are
-written to a ``batch_id=N`` folder, replaced on replay; the current rollup of
-an order is its row from the latest batch. Sums are exact decimals, so the
+(largest value, smallest type) pick. Updated orders of each micro-batch attempt
+are written to a new ``batch_id=N/attempt=...`` folder (a replay adds an
+identical copy, nothing is overwritten); the current rollup of an order is its
+row from the latest batch. Sums are exact decimals, so the
 result does not depend on batch split, order or restart point.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,7 +57,10 @@ def start_payment_stream(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target_dir.rstrip('/')}/batch_id={batch_id}")
+        # A new folder per attempt: a replayed batch adds an identical copy and
+        # never overwrites what an earlier attempt committed.
+        attempt = "a" + uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{target_dir.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
 
     writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(
         write_batch
@@ -66,8 +72,8 @@ def start_payment_stream(
 def current_rollups(spark: SparkSession, target_dir: str) -> DataFrame:
     """Per-order rollups as of the last committed batch."""
     log = spark.read.parquet(target_dir)
-    latest = log.groupBy("order_id").agg(F.max_by(F.struct(*[c for c in log.columns if c != "order_id"]),
-                                                  "batch_id").alias("r"))
+    payload = [c for c in log.columns if c not in ("order_id", "attempt")]
+    latest = log.groupBy("order_id").agg(F.max_by(F.struct(*payload), "batch_id").alias("r"))
     return latest.select(
         "order_id",
         F.col("r.total").cast("double").alias("total_payment_value"),
