@@ -74,10 +74,12 @@ def key_profile(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
 # Jobs.
 
 def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count of every raw input table, to confirm each source loaded."""
     return row_counts({name: read_table(spark, base_dir, name) for name in RAW_TABLES})
 
 
 def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Negatives, NULLs, minimum and maximum of the raw money columns and the purchase time range."""
     payments = read_table(spark, base_dir, "order_payments")
     lines = read_table(spark, base_dir, "order_lines")
     orders = read_table(spark, base_dir, "shop_orders")
@@ -90,11 +92,13 @@ def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orphan_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Child rows (payments, lines, reviews) whose order id matches no order."""
     children = {name: read_table(spark, base_dir, name) for name in ("order_payments", "order_lines", "order_reviews")}
     return orphans(children, read_table(spark, base_dir, "shop_orders"))
 
 
 def key_uniqueness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows against distinct keys for the tables whose grain the marts rely on."""
     checks = [
         (read_table(spark, base_dir, "shop_orders"), "shop_orders", ["order_id"]),
         (read_table(spark, base_dir, "buyers"), "buyers", ["customer_id"]),

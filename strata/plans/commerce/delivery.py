@@ -252,32 +252,40 @@ def base_from(spark: SparkSession, base_dir: str) -> DataFrame:
 # Jobs.
 
 def delivery_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order-level delivery facts; counts orders without customer and unknown statuses."""
     return expect_warn(facts_from(spark, base_dir), DELIVERY_WARN, "delivery_orders")
 
 
 def order_seller_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order and seller: counts, value, freight, latest shipping limit and seller region."""
     return rollup_from(spark, base_dir)
 
 
 def delivery_order_seller(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seller rollups joined to their order's delivery facts."""
     return base_from(spark, base_dir)
 
 
 def delivery_state_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly delivery performance per customer state, ranked by delay."""
     return by_customer_state_month(facts_from(spark, base_dir))
 
 
 def delivery_seller_state_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly delivery performance per seller state, ranked by delay."""
     return by_seller_state_month(base_from(spark, base_dir))
 
 
 def delivery_corridor_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly delivery performance per seller-state to customer-state corridor."""
     return by_corridor_month(base_from(spark, base_dir))
 
 
 def delivery_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All-time delay per customer state, ranked worst first."""
     return hotspots(facts_from(spark, base_dir))
 
 
 def delivery_exec_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-row delivery snapshot over all delivered orders."""
     return delivery_snapshot(facts_from(spark, base_dir))

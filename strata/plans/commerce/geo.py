@@ -92,12 +92,15 @@ def sellers_from(spark: SparkSession, base_dir: str) -> DataFrame:
 # Jobs.
 
 def geo_zip_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One centroid per zip prefix and state; states not two letters long are counted."""
     return expect_warn(centroids_from(spark, base_dir), STATE_RULES, "geo_zip_centroids")
 
 
 def customer_geo(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer dimension with standardised city and state and the matching zip centroid."""
     return customers_from(spark, base_dir)
 
 
 def seller_geo(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seller dimension with integer zip, standardised city and state and the matching centroid."""
     return sellers_from(spark, base_dir)

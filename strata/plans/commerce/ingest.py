@@ -17,6 +17,7 @@ COMMERCE_MANIFEST = Manifest(
 
 
 def commerce_raw_tables(spark: SparkSession, base_dir: str) -> dict:
+    """Raw commerce tables, one per source, after the raw-load rules."""
     return ingest(spark, COMMERCE_MANIFEST.with_base_path(base_dir))
 
 

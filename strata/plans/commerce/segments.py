@@ -211,40 +211,49 @@ def volume_from(spark: SparkSession, base_dir: str) -> DataFrame:
 # Jobs.
 
 def order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price plus freight per order from all lines; stops on a NULL order id."""
     return expect_fail(totals_from(spark, base_dir), ORDER_PRESENT, "order_totals")
 
 
 def trailing_12m_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered orders of the trailing twelve calendar months with totals and buyer."""
     return expect_fail(trailing_from(spark, base_dir), PURCHASE_PRESENT, "trailing_12m_orders")
 
 
 def customer_value_percentile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trailing-year spend per person, its percent rank and value tier."""
     return value_from(spark, base_dir)
 
 
 def customer_order_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trailing-year order count per person and volume tier; persons missing are counted aside."""
     return volume_from(spark, base_dir)
 
 
 def customer_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personas from value and volume tiers; stops on an unknown persona."""
     trailing = trailing_from(spark, base_dir)
     out = personas(value_segments(trailing), volume_segments(trailing))
     return expect_fail(out, PERSONA_RULES, "customer_segmentation")
 
 
 def repeat_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer ids and trailing-year orders per person."""
     return repeat_buyers(read_table(spark, base_dir, "buyers"), trailing_from(spark, base_dir))
 
 
 def segment_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Persons per volume tier and their share of active persons."""
     return tier_sizes(volume_from(spark, base_dir))
 
 
 def percentile_band(spark: SparkSession, base_dir: str, lo: float = 0.40, hi: float = 0.85) -> DataFrame:
+    """Persons whose spend percentile lies in [lo, hi]."""
     return band(value_from(spark, base_dir), lo, hi)
 
 
 def top_spenders(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The persons with the highest trailing-year spend percentile."""
     return top_by_percentile(value_from(spark, base_dir), n)
 
 

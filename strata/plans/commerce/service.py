@@ -90,8 +90,10 @@ def seller_scorecard(base: DataFrame) -> DataFrame:
 # Jobs.
 
 def review_delay_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review scores and comment rates per purchase month and delivery status bucket."""
     return review_outcomes(read_table(spark, base_dir, "order_reviews"), facts_from(spark, base_dir))
 
 
 def seller_delivery_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per seller and month: hand-over against the shipping limit, lateness and freight share."""
     return seller_scorecard(base_from(spark, base_dir))

@@ -93,8 +93,10 @@ def return_distribution(daily: DataFrame, periods_per_year: int = 252) -> DataFr
 # Jobs.
 
 def forecast_features_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily feature matrix for forecasting models."""
     return feature_matrix(trends_from(spark, base_dir), vix_from(spark, base_dir))
 
 
 def return_distribution_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly distribution statistics of each index's daily returns."""
     return return_distribution(trends_from(spark, base_dir))

@@ -62,6 +62,7 @@ def registry_rows(spark: SparkSession, base_dir: str) -> list:
 
 
 def market_raw_tables(spark: SparkSession, base_dir: str) -> dict:
+    """Raw market tables, one per registered bar file plus the volatility index."""
     return ingest(spark, market_manifest(registry_rows(spark, base_dir)).with_base_path(base_dir))
 
 

@@ -77,8 +77,10 @@ def sector_breadth(daily: DataFrame, window_rows: int = 50) -> DataFrame:
 # Jobs.
 
 def index_drawdown_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Declines of at least 5% from each index's running high."""
     return drawdown_episodes(trends_from(spark, base_dir))
 
 
 def sector_breadth_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per trade date, how many sector indices close above their 50-row mean."""
     return sector_breadth(trends_from(spark, base_dir))

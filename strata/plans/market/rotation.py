@@ -150,17 +150,21 @@ def sector_monthly_from(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sector_monthly_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly sector and broad bars with strength and rank; counts returns outside ±60."""
     return expect_warn(sector_monthly_from(spark, base_dir), MONTHLY_RULES, "sector_monthly_returns")
 
 
 def sector_monthly_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly sector performance with rolling strength and momentum signal."""
     return sector_performance(sector_monthly_from(spark, base_dir))
 
 
 def sector_leaders_laggards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top and bottom sector indices per month, labelled by position."""
     out = leaders_laggards(sector_performance(sector_monthly_from(spark, base_dir)))
     return expect_warn(out, LABEL_RULES, "sector_leaders_laggards")
 
 
 def sector_exec_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-row sector snapshot for the latest month and year to date."""
     return sector_summary(sector_performance(sector_monthly_from(spark, base_dir)))

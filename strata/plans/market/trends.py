@@ -132,17 +132,21 @@ def trends_summary(daily: DataFrame, ytd: DataFrame, benchmark: str = BENCHMARK)
 # Jobs.
 
 def index_monthly_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly trend per index; counts monthly returns outside ±60."""
     return expect_warn(monthly_trends(trends_from(spark, base_dir)), MONTHLY_RULES, "index_monthly_trends")
 
 
 def index_yearly_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly trend per index from its month rows."""
     return yearly_trends(monthly_trends(trends_from(spark, base_dir)))
 
 
 def ytd_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year-to-date price return per index in the latest trade year."""
     return ytd_returns_of(trends_from(spark, base_dir))
 
 
 def trends_exec_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-row trend snapshot: data date, index count, best and worst YTD, benchmark valuation."""
     daily = trends_from(spark, base_dir)
     return trends_summary(daily, ytd_returns_of(daily))

@@ -167,12 +167,15 @@ def volatility_from(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def index_volatility_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily volatility measures with the volatility index; counts negative true ranges."""
     return expect_warn(volatility_from(spark, base_dir), TRUE_RANGE_RULES, "index_volatility_daily")
 
 
 def volatility_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly volatility per index with dominant regime and instability flag."""
     return volatility_monthly(volatility_from(spark, base_dir))
 
 
 def volatility_exec_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-row volatility snapshot on the latest date."""
     return volatility_summary(volatility_from(spark, base_dir))

@@ -53,6 +53,7 @@ class Publisher:
 
 
 def run_market_refresh(spark: SparkSession, base_dir: str, root: str) -> Publisher:
+    """Write every market table under ``root``; returns the publisher with what it wrote."""
     pub = Publisher(spark, "market", root)
     raw = market_raw_tables(spark, base_dir)
     bronze = {name: pub("bronze", name, src.table, mode=src.entry.load_mode) for name, src in raw.items()}
@@ -92,6 +93,7 @@ def run_market_refresh(spark: SparkSession, base_dir: str, root: str) -> Publish
 
 
 def run_commerce_refresh(spark: SparkSession, base_dir: str, root: str) -> Publisher:
+    """Write every commerce table under ``root``; returns the publisher with what it wrote."""
     pub = Publisher(spark, "commerce", root)
     raw = commerce_raw_tables(spark, base_dir)
     bronze = {name: pub("bronze", name, src.table, mode=src.entry.load_mode) for name, src in raw.items()}

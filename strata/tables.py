@@ -28,6 +28,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The raw table ``name`` under ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, name))
 
 
