@@ -3,12 +3,14 @@
 Each table is written once as a named table (database per product and
 layer) and later tables read the written table back, so every plan starts
 from stored files rather than re-deriving its inputs, and lineage stays short.
+Tables that do not depend on each other are written concurrently, in waves.
 A refresh writes under a new root folder and repoints the table names, which
 replaces the earlier content seen through the catalog.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,22 +26,38 @@ from strata.sources import write_table
 
 
 class Publisher:
-    """Writes tables under ``root`` and records what it wrote."""
+    """Writes tables under ``root`` and records what it wrote.
 
-    def __init__(self, spark: SparkSession, product: str, root: str):
+    ``wave`` writes a set of tables that do not depend on each other as
+    concurrent Spark jobs (``parallelism`` at a time), so small tables do not
+    wait for each other; waves run in dependency order.
+    """
+
+    def __init__(self, spark: SparkSession, product: str, root: str, parallelism: int = 4):
         self.spark = spark
         self.product = product
         self.root = root.rstrip("/")
+        self.parallelism = parallelism
         self.written: list[tuple[str, str]] = []
+        for layer in ("bronze", "silver", "gold"):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {product}_{layer}")
 
-    def __call__(self, layer: str, name: str, df: DataFrame, comment: str | None = None,
-                 mode: str = "overwrite") -> DataFrame:
-        table = f"{self.product}_{layer}.{name}"
-        out = write_table(
-            df, table, comment or f"{self.product} {layer} table {name}",
+    def _write(self, layer: str, name: str, df: DataFrame, mode: str) -> DataFrame:
+        return write_table(
+            df, f"{self.product}_{layer}.{name}", f"{self.product} {layer} table {name}",
             properties={"quality": layer}, location=f"{self.root}/{layer}/{name}", mode=mode,
         )
-        self.written.append((layer, table))
+
+    def wave(self, tables: dict[tuple[str, str], DataFrame], modes: dict[str, str] | None = None) -> dict[str, DataFrame]:
+        """Write ``{(layer, name): df}`` concurrently; returns the tables read back by name."""
+        modes = modes or {}
+        with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
+            futures = {
+                (layer, name): pool.submit(self._write, layer, name, df, modes.get(name, "overwrite"))
+                for (layer, name), df in tables.items()
+            }
+            out = {name: future.result() for (layer, name), future in futures.items()}
+        self.written += [(layer, f"{self.product}_{layer}.{name}") for layer, name in tables]
         return out
 
     def summary(self) -> DataFrame:
@@ -52,11 +70,12 @@ class Publisher:
         return reduce(DataFrame.unionByName, parts)
 
 
-def run_market_refresh(spark: SparkSession, base_dir: str, root: str) -> Publisher:
+def run_market_refresh(spark: SparkSession, base_dir: str, root: str, parallelism: int = 4) -> Publisher:
     """Write every market table under ``root``; returns the publisher with what it wrote."""
-    pub = Publisher(spark, "market", root)
+    pub = Publisher(spark, "market", root, parallelism)
     raw = market_raw_tables(spark, base_dir)
-    bronze = {name: pub("bronze", name, src.table, mode=src.entry.load_mode) for name, src in raw.items()}
+    bronze = pub.wave({("bronze", name): src.table for name, src in raw.items()},
+                      {name: src.entry.load_mode for name, src in raw.items()})
     bars = reduce(
         lambda a, b: a.unionByName(b, allowMissingColumns=True),
         [bronze[name].withColumn("source_file", F.lit(src.entry.source_name))
@@ -65,69 +84,92 @@ def run_market_refresh(spark: SparkSession, base_dir: str, root: str) -> Publish
     vix_raw = next(bronze[name] for name, src in raw.items() if src.entry.source_name == VIX_SOURCE)
     registry = spark.read.parquet(f"{base_dir.rstrip('/')}/index_registry.parquet")
 
-    vix = pub("silver", "vix_daily_clean", series.clean_vix(vix_raw))
-    unified = pub("silver", "index_daily_unified", series.unify_bars(bars, registry))
-    daily = pub("silver", "index_trends_daily", series.trend_daily(unified))
-    vol = pub("silver", "index_volatility_daily", volatility.volatility_daily(daily, vix))
-    sector = pub("silver", "sector_monthly_returns", rotation.sector_monthly(daily))
-
-    monthly = pub("gold", "index_monthly_trends", trends.monthly_trends(daily))
-    pub("gold", "index_yearly_trends", trends.yearly_trends(monthly))
-    ytd = pub("gold", "ytd_returns", trends.ytd_returns_of(daily))
-    pub("gold", "trends_exec_summary", trends.trends_summary(daily, ytd))
-    pub("gold", "volatility_monthly_summary", volatility.volatility_monthly(vol))
-    pub("gold", "volatility_exec_summary", volatility.volatility_summary(vol))
-    perf = pub("gold", "sector_monthly_performance", rotation.sector_performance(sector))
-    pub("gold", "sector_leaders_laggards", rotation.leaders_laggards(perf))
-    pub("gold", "sector_exec_summary", rotation.sector_summary(perf))
-    pub("gold", "forecast_features_daily", features.feature_matrix(daily, vix))
-    pub("gold", "return_distribution_stats", features.return_distribution(daily))
-    pub("gold", "dq_warn_report", reduce(DataFrame.unionByName, [
-        violation_counts(vix, series.VIX_RULES, "vix_daily_clean"),
-        violation_counts(unified, series.OHLC_RULES, "index_daily_unified"),
-        violation_counts(daily, series.RETURN_RULES, "index_trends_daily"),
-        violation_counts(vol, volatility.TRUE_RANGE_RULES, "index_volatility_daily"),
-        violation_counts(sector, rotation.MONTHLY_RULES, "sector_monthly_returns"),
-    ]))
+    t = pub.wave({
+        ("silver", "vix_daily_clean"): series.clean_vix(vix_raw),
+        ("silver", "index_daily_unified"): series.unify_bars(bars, registry),
+    })
+    vix, unified = t["vix_daily_clean"], t["index_daily_unified"]
+    daily = pub.wave({("silver", "index_trends_daily"): series.trend_daily(unified)})["index_trends_daily"]
+    t = pub.wave({
+        ("silver", "index_volatility_daily"): volatility.volatility_daily(daily, vix),
+        ("silver", "sector_monthly_returns"): rotation.sector_monthly(daily),
+        ("gold", "index_monthly_trends"): trends.monthly_trends(daily),
+        ("gold", "ytd_returns"): trends.ytd_returns_of(daily),
+        ("gold", "forecast_features_daily"): features.feature_matrix(daily, vix),
+        ("gold", "return_distribution_stats"): features.return_distribution(daily),
+    })
+    vol, sector = t["index_volatility_daily"], t["sector_monthly_returns"]
+    t2 = pub.wave({
+        ("gold", "index_yearly_trends"): trends.yearly_trends(t["index_monthly_trends"]),
+        ("gold", "trends_exec_summary"): trends.trends_summary(daily, t["ytd_returns"]),
+        ("gold", "volatility_monthly_summary"): volatility.volatility_monthly(vol),
+        ("gold", "volatility_exec_summary"): volatility.volatility_summary(vol),
+        ("gold", "sector_monthly_performance"): rotation.sector_performance(sector),
+        ("gold", "dq_warn_report"): reduce(DataFrame.unionByName, [
+            violation_counts(vix, series.VIX_RULES, "vix_daily_clean"),
+            violation_counts(unified, series.OHLC_RULES, "index_daily_unified"),
+            violation_counts(daily, series.RETURN_RULES, "index_trends_daily"),
+            violation_counts(vol, volatility.TRUE_RANGE_RULES, "index_volatility_daily"),
+            violation_counts(sector, rotation.MONTHLY_RULES, "sector_monthly_returns"),
+        ]),
+    })
+    perf = t2["sector_monthly_performance"]
+    pub.wave({
+        ("gold", "sector_leaders_laggards"): rotation.leaders_laggards(perf),
+        ("gold", "sector_exec_summary"): rotation.sector_summary(perf),
+    })
     return pub
 
 
-def run_commerce_refresh(spark: SparkSession, base_dir: str, root: str) -> Publisher:
+def run_commerce_refresh(spark: SparkSession, base_dir: str, root: str, parallelism: int = 4) -> Publisher:
     """Write every commerce table under ``root``; returns the publisher with what it wrote."""
-    pub = Publisher(spark, "commerce", root)
+    pub = Publisher(spark, "commerce", root, parallelism)
     raw = commerce_raw_tables(spark, base_dir)
-    bronze = {name: pub("bronze", name, src.table, mode=src.entry.load_mode) for name, src in raw.items()}
-
-    centroids = pub("silver", "geo_zip_centroids", geo.zip_centroids(bronze["zip_geo"]))
-    customers = pub("silver", "customer_geo", geo.customer_dimension(bronze["buyers"], centroids))
-    sellers = pub("silver", "seller_geo", geo.seller_dimension(bronze["merchants"], centroids))
-    clean = pub("silver", "payments_clean", revenue.clean_payments(bronze["order_payments"]))
-    pay_agg = pub("silver", "payments_per_order", revenue.payments_rollup(clean))
-    catalog = pub("silver", "product_catalog", revenue.catalog(bronze["products"], bronze["category_names"]))
-    items = pub("silver", "order_items_revenue", revenue.item_revenue(bronze["order_lines"], catalog))
-    items_agg = pub("silver", "items_per_order", revenue.items_rollup(items))
-    orders_rev = pub("silver", "orders_revenue",
-                     revenue.order_revenue(bronze["shop_orders"], items_agg, pay_agg, customers))
-    facts = pub("silver", "delivery_orders", delivery.delivery_facts(bronze["shop_orders"], customers))
-    rollup = pub("silver", "order_seller_rollup", delivery.seller_rollup(bronze["order_lines"], sellers))
-    base = pub("silver", "delivery_order_seller", delivery.order_seller_base(rollup, facts))
-    totals = pub("silver", "order_totals", segments.order_totals_of(bronze["order_lines"]))
-    trailing = pub("silver", "trailing_12m_orders",
-                   segments.trailing_orders(bronze["shop_orders"], totals, bronze["buyers"]))
-    value = pub("silver", "customer_value_percentile", segments.value_segments(trailing))
-    volume = pub("silver", "customer_order_volume", segments.volume_segments(trailing))
-
-    pub("gold", "revenue_monthly", revenue.monthly_revenue(orders_rev))
-    by_cat = pub("gold", "revenue_by_category_month", revenue.revenue_by_category(items, orders_rev))
-    by_state = pub("gold", "revenue_by_state_month", revenue.revenue_by_state(orders_rev))
-    by_type = pub("gold", "revenue_by_payment_type_month", revenue.revenue_by_payment_type(orders_rev))
-    pub("gold", "revenue_exec_summary", revenue.revenue_summary(orders_rev, by_cat, by_state, by_type))
-    pub("gold", "delivery_state_month", delivery.by_customer_state_month(facts))
-    pub("gold", "delivery_seller_state_month", delivery.by_seller_state_month(base))
-    pub("gold", "delivery_corridor_month", delivery.by_corridor_month(base))
-    pub("gold", "delivery_hotspots", delivery.hotspots(facts))
-    pub("gold", "delivery_exec_summary", delivery.delivery_snapshot(facts))
-    pub("gold", "customer_segmentation", segments.personas(value, volume))
+    b = pub.wave({("bronze", name): src.table for name, src in raw.items()},
+                 {name: src.entry.load_mode for name, src in raw.items()})
+
+    t = pub.wave({
+        ("silver", "geo_zip_centroids"): geo.zip_centroids(b["zip_geo"]),
+        ("silver", "payments_clean"): revenue.clean_payments(b["order_payments"]),
+        ("silver", "product_catalog"): revenue.catalog(b["products"], b["category_names"]),
+        ("silver", "order_totals"): segments.order_totals_of(b["order_lines"]),
+    })
+    t.update(pub.wave({
+        ("silver", "customer_geo"): geo.customer_dimension(b["buyers"], t["geo_zip_centroids"]),
+        ("silver", "seller_geo"): geo.seller_dimension(b["merchants"], t["geo_zip_centroids"]),
+        ("silver", "payments_per_order"): revenue.payments_rollup(t["payments_clean"]),
+        ("silver", "order_items_revenue"): revenue.item_revenue(b["order_lines"], t["product_catalog"]),
+    }))
+    t.update(pub.wave({
+        ("silver", "items_per_order"): revenue.items_rollup(t["order_items_revenue"]),
+        ("silver", "delivery_orders"): delivery.delivery_facts(b["shop_orders"], t["customer_geo"]),
+        ("silver", "order_seller_rollup"): delivery.seller_rollup(b["order_lines"], t["seller_geo"]),
+        ("silver", "trailing_12m_orders"): segments.trailing_orders(b["shop_orders"], t["order_totals"], b["buyers"]),
+    }))
+    facts = t["delivery_orders"]
+    t.update(pub.wave({
+        ("silver", "orders_revenue"): revenue.order_revenue(
+            b["shop_orders"], t["items_per_order"], t["payments_per_order"], t["customer_geo"]),
+        ("silver", "delivery_order_seller"): delivery.order_seller_base(t["order_seller_rollup"], facts),
+        ("silver", "customer_value_percentile"): segments.value_segments(t["trailing_12m_orders"]),
+        ("silver", "customer_order_volume"): segments.volume_segments(t["trailing_12m_orders"]),
+        ("gold", "delivery_state_month"): delivery.by_customer_state_month(facts),
+        ("gold", "delivery_hotspots"): delivery.hotspots(facts),
+        ("gold", "delivery_exec_summary"): delivery.delivery_snapshot(facts),
+    }))
+    orders_rev = t["orders_revenue"]
+    t.update(pub.wave({
+        ("gold", "revenue_monthly"): revenue.monthly_revenue(orders_rev),
+        ("gold", "revenue_by_category_month"): revenue.revenue_by_category(t["order_items_revenue"], orders_rev),
+        ("gold", "revenue_by_state_month"): revenue.revenue_by_state(orders_rev),
+        ("gold", "revenue_by_payment_type_month"): revenue.revenue_by_payment_type(orders_rev),
+        ("gold", "delivery_seller_state_month"): delivery.by_seller_state_month(t["delivery_order_seller"]),
+        ("gold", "delivery_corridor_month"): delivery.by_corridor_month(t["delivery_order_seller"]),
+        ("gold", "customer_segmentation"): segments.personas(
+            t["customer_value_percentile"], t["customer_order_volume"]),
+    }))
+    pub.wave({("gold", "revenue_exec_summary"): revenue.revenue_summary(
+        orders_rev, t["revenue_by_category_month"], t["revenue_by_state_month"], t["revenue_by_payment_type_month"])})
     return pub
 
 
