@@ -31,8 +31,9 @@ VALUE_COLUMNS = [
     "customer_unique_id", "total_price_unique_cust", "spend_percentile", "spend_percentile_100",
     "value_segment",
 ]
+# Personas, from most to least valuable.
 PERSONAS = ("VIP", "Core Customer", "Casual Buyer")
-PERSONA_RULES = {"known_persona": "customer_persona IN ('VIP', 'Core Customer', 'Casual Buyer')"}
+PERSONA_RULES = {"known_persona": "customer_persona IN ({})".format(", ".join(f"'{p}'" for p in PERSONAS))}
 ORDER_PRESENT = {"order_id_present": "order_id IS NOT NULL"}
 PURCHASE_PRESENT = {"purchase_time_present": "order_purchase_timestamp IS NOT NULL"}
 

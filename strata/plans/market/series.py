@@ -118,6 +118,7 @@ def clean_vix(vix: DataFrame) -> DataFrame:
             F.col("PctChange").alias("change_pct"),
             F.current_timestamp().alias("ingestion_ts"),
         )
+        .select(*VIX_COLUMNS)
     )
 
 

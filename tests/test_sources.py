@@ -4,7 +4,6 @@ import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.plans.commerce.ingest import seeded_row_sample
 from strata.sources import Manifest, SourceEntry, ingest, read_typed_csv, read_with_lineage, write_table
