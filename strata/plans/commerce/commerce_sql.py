@@ -600,3 +600,34 @@ FROM s"""
 
 ORACLES["review_delay_impact"] = REVIEW_DELAY_IMPACT_SQL
 ORACLES["seller_delivery_scorecard"] = SELLER_DELIVERY_SCORECARD_SQL
+
+REVIEW_COMPLAINT_WORDS_SQL = f"""WITH {DELIVERY_CTE},
+order_buckets AS (SELECT DISTINCT order_id, delivery_status_bucket FROM delivery),
+low AS (
+    SELECT DISTINCT ON (r.order_id, r.review_id) r.order_id, r.review_id, r.review_score,
+           r.review_comment_message, b.delivery_status_bucket
+    FROM order_reviews r JOIN order_buckets b ON b.order_id = r.order_id
+    WHERE r.order_id IS NOT NULL AND r.review_id IS NOT NULL
+),
+words AS (
+    SELECT order_id, review_id, delivery_status_bucket,
+           unnest(regexp_split_to_array(lower(review_comment_message), '[^\\p{{L}}\\p{{N}}]+')) AS word
+    FROM low WHERE review_score <= 2 AND review_comment_message IS NOT NULL
+),
+per_review AS (
+    SELECT order_id, review_id, delivery_status_bucket, word, count(*) AS n
+    FROM words WHERE length(word) >= 3 GROUP BY ALL
+),
+totals AS (
+    SELECT delivery_status_bucket, word, sum(n) AS mentions, count(*) AS reviews_mentioning
+    FROM per_review GROUP BY ALL
+),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY delivery_status_bucket ORDER BY mentions DESC, word) AS INTEGER)
+        AS word_rank
+    FROM totals
+)
+SELECT delivery_status_bucket, word_rank, word, CAST(mentions AS BIGINT) AS mentions, reviews_mentioning
+FROM ranked WHERE word_rank <= 20"""
+
+ORACLES["review_complaint_words"] = REVIEW_COMPLAINT_WORDS_SQL

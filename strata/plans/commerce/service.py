@@ -87,6 +87,44 @@ def seller_scorecard(base: DataFrame) -> DataFrame:
     return out.withColumn("late_handover_rank_in_state", F.dense_rank().over(w)).select(*SCORECARD_COLUMNS)
 
 
+WORD_COLUMNS = ["delivery_status_bucket", "word_rank", "word", "mentions", "reviews_mentioning"]
+# Words are maximal runs of Unicode letters and digits.
+WORD_SPLIT = r"[^\p{L}\p{N}]+"
+
+
+def complaint_words(reviews: DataFrame, facts: DataFrame, max_score: int = 2, min_length: int = 3,
+                    top_n: int = 20) -> DataFrame:
+    """The ``top_n`` most frequent words of low-score review comments per
+    delivery status bucket, counting every word of every whole comment.
+
+    Words are lower-cased runs of letters and digits of at least
+    ``min_length`` characters. Occurrences are first counted per review, then
+    summed per (bucket, word) with map-side combining, so a very common word
+    is not gathered in one task; the ranking runs over those sums.
+    """
+    orders = facts.select("order_id", "delivery_status_bucket").dropDuplicates(["order_id"])
+    low = (
+        reviews.filter(F.col("order_id").isNotNull() & F.col("review_id").isNotNull())
+        .dropDuplicates(["order_id", "review_id"])
+        .filter((F.col("review_score") <= max_score) & F.col("review_comment_message").isNotNull())
+        .join(orders, "order_id")
+    )
+    words = low.select(
+        "order_id", "review_id", "delivery_status_bucket",
+        F.explode(F.split(F.lower("review_comment_message"), WORD_SPLIT)).alias("word"),
+    ).filter(F.length("word") >= min_length)
+    per_review = words.groupBy("order_id", "review_id", "delivery_status_bucket", "word").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    totals = per_review.groupBy("delivery_status_bucket", "word").agg(
+        F.sum("_n").alias("mentions"), F.count(F.lit(1)).alias("reviews_mentioning")
+    )
+    w = Window.partitionBy("delivery_status_bucket").orderBy(F.col("mentions").desc(), F.col("word").asc())
+    return totals.withColumn("word_rank", F.row_number().over(w)).filter(F.col("word_rank") <= top_n).select(
+        *WORD_COLUMNS
+    )
+
+
 # Jobs.
 
 def review_delay_impact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,6 +132,11 @@ def review_delay_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     return review_outcomes(read_table(spark, base_dir, "order_reviews"), facts_from(spark, base_dir))
 
 
+def review_complaint_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Most frequent words of low-score review comments per delivery outcome."""
+    return complaint_words(read_table(spark, base_dir, "order_reviews"), facts_from(spark, base_dir))
+
+
 def seller_delivery_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per seller and month: hand-over against the shipping limit, lateness and freight share."""
     return seller_scorecard(base_from(spark, base_dir))

@@ -1,7 +1,7 @@
 """Upsert of order batches into a table keyed by ``order_id``.
 
 The table is an append-only log of versioned rows, partitioned by purchase
-month (UTC): a merge appends the batch's rows (one per order id) stamped with
+year (UTC): a merge appends the batch's rows (one per order id) stamped with
 a new version, and the current table is the newest row of every order id.
 So a merge costs the size of the batch, never rewrites stored files, and a
 crash mid-merge leaves no partial rows behind (uncommitted files are never
@@ -26,18 +26,25 @@ ORDER_COLUMNS = [
     "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date",
 ]
 ORDER_KEY_RULES = {"order_id_present": "order_id IS NOT NULL"}
-PART = "purchase_month"
+PART = "purchase_year"
 VERSION = "merge_version"
 
 
 def _versioned(rows: DataFrame, version: int) -> DataFrame:
     # Rows of one order id within a batch are copies; a total order keeps one.
     one_per_id = keep_best(rows, ["order_id"], [F.col(c).asc_nulls_first() for c in ORDER_COLUMNS[1:]])
-    return one_per_id.withColumn(PART, F.date_format(utc_date("order_purchase_timestamp"), "yyyy-MM")).withColumn(
+    return one_per_id.withColumn(PART, F.year(utc_date("order_purchase_timestamp"))).withColumn(
         VERSION, F.lit(version)
     )
 
 
+def _write(rows: DataFrame, path: str, mode: str) -> None:
+    # Rows arrive hash-partitioned by order id from the one-row-per-id step, so
+    # every task writes about one file per purchase year and a busy year is
+    # spread over all tasks; no further shuffle is needed.
+    rows.write.mode(mode).partitionBy(PART).parquet(path)
+
+
 def merge_orders(spark: SparkSession, batch: DataFrame, target_dir: str) -> int:
     """Insert or update the batch's orders; rows with a NULL order id are rejected.
 
@@ -45,7 +52,7 @@ def merge_orders(spark: SparkSession, batch: DataFrame, target_dir: str) -> int:
     """
     rejected = batch.filter(F.col("order_id").isNull()).count()
     rows = expect_drop(batch.select(*ORDER_COLUMNS), ORDER_KEY_RULES)
-    _versioned(rows, time.time_ns()).write.mode("append").partitionBy(PART).parquet(target_dir)
+    _write(_versioned(rows, time.time_ns()), target_dir, "append")
     return rejected
 
 
@@ -57,6 +64,4 @@ def read_orders(spark: SparkSession, target_dir: str) -> DataFrame:
 
 def compact_orders(spark: SparkSession, target_dir: str, output_dir: str) -> None:
     """Write the current table as a fresh log with a single version into ``output_dir``."""
-    _versioned(read_orders(spark, target_dir), time.time_ns()).write.mode("errorifexists").partitionBy(
-        PART
-    ).parquet(output_dir)
+    _write(_versioned(read_orders(spark, target_dir), time.time_ns()), output_dir, "errorifexists")

@@ -77,6 +77,7 @@ QUERIES = {
     "customer_drilldown": segments.customer_drilldown,
     "review_delay_impact": service.review_delay_impact,
     "seller_delivery_scorecard": service.seller_delivery_scorecard,
+    "review_complaint_words": service.review_complaint_words,
     "index_drawdown_episodes": risk.index_drawdown_episodes,
     "sector_breadth_daily": risk.sector_breadth_daily,
 }
