@@ -101,3 +101,20 @@ def test_order_merge_replaces_and_survives_a_moved_order(spark, tmp_path):
     assert merge_orders(spark, second, target) == 1  # replay
     got = {r.order_id: (r.order_status, r.order_purchase_timestamp.month) for r in read_orders(spark, target).collect()}
     assert got == {"o1": ("delivered", 1), "o2": ("created", 2)}
+
+
+def test_order_log_compaction_keeps_the_current_table(spark, tmp_path):
+    from strata.streaming.orders import compact_orders, merge_orders, read_orders
+    import datetime as dt
+    cols = ("order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp, "
+            "order_approved_at timestamp, order_delivered_carrier_date timestamp, "
+            "order_delivered_customer_date timestamp, order_estimated_delivery_date timestamp")
+    when = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    # Made-up orders: o1 is updated by the second batch.
+    target, compacted = str(tmp_path / "log"), str(tmp_path / "compacted")
+    merge_orders(spark, spark.createDataFrame([("o1", "c", "created", when, None, None, None, None),
+                                               ("o2", "c", "created", when, None, None, None, None)], cols), target)
+    merge_orders(spark, spark.createDataFrame([("o1", "c", "shipped", when, None, None, None, None)], cols), target)
+    compact_orders(spark, target, compacted)
+    assert sorted(map(tuple, read_orders(spark, compacted).collect())) == sorted(map(tuple, read_orders(spark, target).collect()))
+    assert spark.read.parquet(compacted).count() == 2
