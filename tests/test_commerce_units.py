@@ -169,3 +169,13 @@ def test_trailing_window_is_calendar_months_from_midnight(spark):
     buyers = spark.createDataFrame([("c1", "u1")], "customer_id string, customer_unique_id string")
     got = {r.order_id for r in segments.trailing_orders(orders, totals, buyers).collect()}
     assert got == {"a", "b"}
+
+
+def test_revenue_snapshot_has_one_row_on_empty_input(spark):
+    D = dt.date
+    empty = _fact(spark, [("a", D(2022, 1, 1), 1.0, "QA", "x")]).limit(0)
+    items = spark.createDataFrame([], "order_id string, product_category_en string, item_total_revenue double")
+    out = revenue.revenue_summary(empty, revenue.revenue_by_category(items, empty), revenue.revenue_by_state(empty),
+                                  revenue.revenue_by_payment_type(empty)).collect()
+    assert len(out) == 1 and out[0].total_orders == 0 and out[0].last_12m_revenue == 0.0
+    assert out[0].top_category is None and out[0].aov is None

@@ -168,3 +168,9 @@ def test_drawdown_episodes_by_hand(spark):
     assert got[0].max_drawdown_pct == pytest.approx(-10.0)
     assert got[0].recovery_date == D(2024, 1, 4) and got[1].recovery_date == D(2024, 1, 7)
     assert got[1].trough_date == D(2024, 1, 5) and got[1].start_date == D(2024, 1, 5)
+
+
+def test_drawdown_never_positive_on_real_bars(spark, sf001):
+    vol = volatility.volatility_daily(series.trends_from(spark, sf001), series.vix_from(spark, sf001))
+    assert vol.filter(F.col("drawdown_pct") > 0).count() == 0
+    assert vol.filter(F.col("true_range") < 0).count() == 0
