@@ -174,3 +174,16 @@ def test_drawdown_never_positive_on_real_bars(spark, sf001):
     vol = volatility.volatility_daily(series.trends_from(spark, sf001), series.vix_from(spark, sf001))
     assert vol.filter(F.col("drawdown_pct") > 0).count() == 0
     assert vol.filter(F.col("true_range") < 0).count() == 0
+
+
+def test_missing_benchmark_month_gives_null_strength(spark):
+    rows = [("QX 50", "broad", D(2024, 1, 2), 100.0), ("QX 50", "broad", D(2024, 1, 30), 110.0),
+            ("QX B", "sector", D(2024, 1, 2), 100.0), ("QX B", "sector", D(2024, 1, 30), 120.0),
+            ("QX B", "sector", D(2024, 2, 1), 100.0), ("QX B", "sector", D(2024, 2, 28), 90.0)]
+    perf = rotation.sector_performance(rotation.sector_monthly(daily(spark, rows)))
+    got = {(r.index_name, r.trade_month): r for r in perf.collect()}
+    feb = got[("QX B", 2)]
+    assert feb.benchmark_monthly_return is None and feb.relative_strength is None
+    assert feb.rolling_rs_3m == pytest.approx(10.0)  # NULL strengths are skipped in the mean
+    assert feb.momentum_signal == "deteriorating"  # strength positive, return negative
+    assert got[("QX B", 1)].momentum_signal == "leading"
