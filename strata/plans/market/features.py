@@ -58,9 +58,23 @@ DISTRIBUTION_COLUMNS = [
 ]
 
 
-def return_distribution(daily: DataFrame, periods_per_year: int = 252) -> DataFrame:
+PERCENTILES = (0.05, 0.25, 0.75, 0.95)
+
+
+def _percentiles(column: str, exact: bool) -> list:
+    """The four return percentiles: one sketch array, or, with ``exact``, the
+    value at ascending position ceil(p * n) (``percentile_disc``; each index
+    and year holds at most one row per trading day, so this stays small)."""
+    if exact:
+        return [F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY {column})") for p in PERCENTILES]
+    sketch = F.percentile_approx(column, F.array(*[F.lit(p) for p in PERCENTILES]), 10000)
+    return [sketch[i] for i in range(len(PERCENTILES))]
+
+
+def return_distribution(daily: DataFrame, periods_per_year: int = 252, exact: bool = False) -> DataFrame:
     """Moments, share of up days, extremes, percentiles and a Sharpe-like ratio
-    per index and year; the four percentiles come from one sketch."""
+    per index and year; the four percentiles come from one sketch unless
+    ``exact`` is set."""
     r = F.col("daily_return_pct")
     stats = (
         daily.filter(r.isNotNull())
@@ -74,16 +88,15 @@ def return_distribution(daily: DataFrame, periods_per_year: int = 252) -> DataFr
             F.avg(F.when(r > 0, 1.0).otherwise(0.0)).alias("pct_positive_days"),
             F.max(r).alias("max_daily_return"),
             F.min(r).alias("min_daily_return"),
-            F.percentile_approx(r, F.array(*[F.lit(p) for p in (0.05, 0.25, 0.75, 0.95)]), 10000).alias("_p"),
+            *[c.alias(name) for c, name in zip(
+                _percentiles("daily_return_pct", exact),
+                ["percentile_5th", "percentile_25th", "percentile_75th", "percentile_95th"],
+            )],
         )
     )
     sd = F.col("stddev_daily_return")
     return (
-        stats.withColumn("percentile_5th", F.col("_p")[0])
-        .withColumn("percentile_25th", F.col("_p")[1])
-        .withColumn("percentile_75th", F.col("_p")[2])
-        .withColumn("percentile_95th", F.col("_p")[3])
-        .withColumn(
+        stats.withColumn(
             "sharpe_proxy", F.when(sd > 0, F.col("mean_daily_return") / sd * math.sqrt(periods_per_year))
         )
         .select(*DISTRIBUTION_COLUMNS)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import best_by, pct_change, threshold_label
-from strata.operators import expect_warn, trailing
+from strata.operators import expect_warn, join_groups, trailing
 from strata.plans.market.series import BENCHMARK, trends_from, vix_from
 
 # Volatility-index regimes: below 15 low, below 25 moderate, below 40
@@ -83,7 +83,7 @@ MONTHLY_VOL_COLUMNS = [
 ]
 
 
-def volatility_monthly(vol_daily: DataFrame, instability_quantile: float = 0.9) -> DataFrame:
+def volatility_monthly(vol_daily: DataFrame, instability_quantile: float = 0.9, exact: bool = False) -> DataFrame:
     """Monthly spreads, dispersion, summed return, deepest drawdown, regime and
     an instability flag (deviation above the index's all-history quantile)."""
     monthly = (
@@ -99,7 +99,7 @@ def volatility_monthly(vol_daily: DataFrame, instability_quantile: float = 0.9)
             dominant_regime("vix_regime").alias("dominant_vix_regime"),
         )
     )
-    return instability_flag(monthly, instability_quantile).select(*MONTHLY_VOL_COLUMNS)
+    return instability_flag(monthly, instability_quantile, exact).select(*MONTHLY_VOL_COLUMNS)
 
 
 def dominant_regime(regime: str) -> F.Column:
@@ -107,13 +107,23 @@ def dominant_regime(regime: str) -> F.Column:
     return F.mode(regime, deterministic=True)
 
 
-def instability_flag(monthly: DataFrame, quantile: float = 0.9) -> DataFrame:
+def instability_flag(monthly: DataFrame, quantile: float = 0.9, exact: bool = False) -> DataFrame:
     """Flag months whose deviation is above the index's all-history quantile
-    of monthly deviations (NULL when the deviation is NULL). The quantile is a
-    window over the index's month rows, a table bounded by the calendar."""
-    series = Window.partitionBy("index_name", "index_category")
-    threshold = F.percentile_approx("monthly_vol_stdev", quantile, 10000).over(series)
+    of monthly deviations (NULL when the deviation is NULL). The quantile runs
+    over the index's month rows, a table bounded by the calendar: a sketch
+    window by default, or with ``exact`` the deviation at ascending position
+    ceil(q * n) (``percentile_disc``) joined back per index."""
+    keys = ["index_name", "index_category"]
     stdev = F.col("monthly_vol_stdev")
+    if exact:
+        thresholds = monthly.groupBy(*keys).agg(
+            F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY monthly_vol_stdev)").alias("_threshold")
+        )
+        flagged = join_groups(monthly, thresholds, keys)
+        return flagged.withColumn("instability_flag", F.when(stdev.isNotNull(), stdev > F.col("_threshold"))).drop(
+            "_threshold"
+        )
+    threshold = F.percentile_approx("monthly_vol_stdev", quantile, 10000).over(Window.partitionBy(*keys))
     return monthly.withColumn("instability_flag", F.when(stdev.isNotNull(), stdev > threshold))
 
 

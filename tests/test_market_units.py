@@ -187,3 +187,24 @@ def test_missing_benchmark_month_gives_null_strength(spark):
     assert feb.rolling_rs_3m == pytest.approx(10.0)  # NULL strengths are skipped in the mean
     assert feb.momentum_signal == "deteriorating"  # strength positive, return negative
     assert got[("QX B", 1)].momentum_signal == "leading"
+
+
+def test_exact_percentiles_follow_the_position_rule(spark, sf001):
+    import math
+
+    daily = series.trends_from(spark, sf001)
+    exact = {(r.index_name, r.trade_year): r for r in features.return_distribution(daily, exact=True).collect()}
+    values = {}
+    for r in daily.filter(F.col("daily_return_pct").isNotNull()).select("index_name", "trade_year", "daily_return_pct").collect():
+        values.setdefault((r.index_name, r.trade_year), []).append(r.daily_return_pct)
+    for key, xs in values.items():
+        xs.sort()
+        for p, col in ((0.05, "percentile_5th"), (0.25, "percentile_25th"), (0.75, "percentile_75th"),
+                       (0.95, "percentile_95th")):
+            assert exact[key][col] == xs[max(math.ceil(p * len(xs)), 1) - 1]
+    approx = {(r.index_name, r.trade_year): r for r in features.return_distribution(daily).collect()}
+    for key, xs in values.items():
+        target = math.ceil(0.25 * len(xs))
+        assert abs(xs.index(approx[key].percentile_25th) + 1 - target) <= 1 + len(xs) / 10000
+    monthly = volatility.volatility_monthly(volatility.volatility_daily(daily, series.vix_from(spark, sf001)), exact=True)
+    assert monthly.filter(F.col("monthly_vol_stdev").isNotNull() & F.col("instability_flag").isNull()).count() == 0
