@@ -118,3 +118,21 @@ def test_order_log_compaction_keeps_the_current_table(spark, tmp_path):
     compact_orders(spark, target, compacted)
     assert sorted(map(tuple, read_orders(spark, compacted).collect())) == sorted(map(tuple, read_orders(spark, target).collect()))
     assert spark.read.parquet(compacted).count() == 2
+
+
+def test_market_ingest_names_an_empty_registered_source(spark, tmp_path):
+    from strata.plans.market.ingest import market_bronze_ingest
+    base = str(tmp_path)
+    # Made-up registry: B.csv is registered but has no bar rows.
+    spark.createDataFrame([("A.csv", "QX A", "broad", "ohlc"), ("B.csv", "QX B", "sector", "ohlc_volume")],
+                          "source_file string, index_name string, index_category string, bar_layout string"
+                          ).write.parquet(f"{base}/index_registry.parquet")
+    bar_schema = ("source_file string, Date string, Open double, High double, Low double, Close double, "
+                  "Volume double, Turnover double, PE double, PB double, DivYield double")
+    spark.createDataFrame([("A.csv", "2024-01-02", 1.0, 2.0, 0.5, 1.5, None, None, 20.0, 3.0, 1.0)],
+                          bar_schema).write.parquet(f"{base}/index_bars.parquet")
+    spark.createDataFrame([("2024-01-02", 1.0, 2.0, 0.5, 15.0, 14.0, 1.0, 7.1)],
+                          "Date string, Open double, High double, Low double, Close double, Previous double, "
+                          "Change double, PctChange double").write.parquet(f"{base}/vol_index_bars.parquet")
+    with pytest.raises(ValueError, match="raw_b"):
+        market_bronze_ingest(spark, base)
