@@ -179,3 +179,22 @@ def test_revenue_snapshot_has_one_row_on_empty_input(spark):
                                   revenue.revenue_by_payment_type(empty)).collect()
     assert len(out) == 1 and out[0].total_orders == 0 and out[0].last_12m_revenue == 0.0
     assert out[0].top_category is None and out[0].aov is None
+
+
+def test_drilldown_counts_each_order_once(spark):
+    buyers = spark.createDataFrame([("c1", "u1"), ("c2", "u1"), ("c3", "u2")],
+                                   "customer_id string, customer_unique_id string")
+    orders = _orders(spark, [("o1", "c1", "delivered", ts(2024, 1, 1), None, None, None, None),
+                             ("o1", "c1", "delivered", ts(2024, 1, 1), None, None, None, None),
+                             ("o2", "c2", "shipped", ts(2024, 1, 2), None, None, None, None),
+                             ("o3", "c3", "delivered", ts(2024, 1, 3), None, None, None, None)])
+    lines = spark.createDataFrame([("o1", 10.0, 1.0), ("o1", None, 2.0), ("o3", 5.0, 1.0)],
+                                  "order_id string, price double, freight_value double")
+    payments = spark.createDataFrame([("o1", 13.0), ("o1", 0.5)], "order_id string, payment_value double")
+    person = spark.createDataFrame([("u1",)], "_person string")
+    got = {r.order_id: r for r in segments.drilldown(person, buyers, orders, lines, payments).collect()}
+    assert set(got) == {"o1", "o2"}
+    assert (got["o1"].n_lines, got["o1"].items_value, got["o1"].n_payments, got["o1"].payments_value) == (2, 13.0, 2, 13.5)
+    assert (got["o2"].n_lines, got["o2"].items_value, got["o2"].n_payments, got["o2"].payments_value) == (0, None, 0, None)
+    busiest = segments.busiest_person(buyers).collect()[0]._person
+    assert busiest == "u1"
