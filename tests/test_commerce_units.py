@@ -198,3 +198,28 @@ def test_drilldown_counts_each_order_once(spark):
     assert (got["o2"].n_lines, got["o2"].items_value, got["o2"].n_payments, got["o2"].payments_value) == (0, None, 0, None)
     busiest = segments.busiest_person(buyers).collect()[0]._person
     assert busiest == "u1"
+
+
+def test_zip_centroids_parse_prefixes_and_coordinates(spark):
+    import math
+
+    from strata.plans.commerce import geo
+
+    # Made-up geolocation points with padded, re-cased and unreadable values.
+    points = spark.createDataFrame(
+        [("01310", "-23.5", "-46.6", " Sao Paulo", "qa "), ("1310", "-23.7", "-46.8", "são paulo", "QA"),
+         ("1310", "-23,5501", "x", "abc", "QA"), ("2000", "NaN", "-40.0", "Rio", "QB"), ("bad", "1", "1", "x", "QA")],
+        "geolocation_zip_code_prefix string, geolocation_lat string, geolocation_lng string, "
+        "geolocation_city string, geolocation_state string",
+    )
+    got = {(r.zip_code_prefix, r.geo_state): r for r in geo.zip_centroids(points).collect()}
+    assert set(got) == {(1310, "QA"), (2000, "QB")}
+    assert got[(1310, "QA")].avg_lat == pytest.approx(-23.6) and got[(1310, "QA")].avg_lng == pytest.approx(-46.7)
+    assert got[(1310, "QA")].geo_city == "abc"
+    assert math.isnan(got[(2000, "QB")].avg_lat)
+    buyers = spark.createDataFrame([("c1", "u1", 1310, " Campinas ", "qa"), ("c2", "u2", 9999, "X", "QA")],
+                                   "customer_id string, customer_unique_id string, customer_zip_code_prefix int, "
+                                   "customer_city string, customer_state string")
+    dims = {r.customer_id: r for r in geo.customer_dimension(buyers, geo.zip_centroids(points)).collect()}
+    assert dims["c1"].customer_city_std == "campinas" and dims["c1"].customer_state == "QA"
+    assert dims["c1"].customer_lat == pytest.approx(-23.6) and dims["c2"].customer_lat is None
