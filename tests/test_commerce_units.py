@@ -223,3 +223,17 @@ def test_zip_centroids_parse_prefixes_and_coordinates(spark):
     dims = {r.customer_id: r for r in geo.customer_dimension(buyers, geo.zip_centroids(points)).collect()}
     assert dims["c1"].customer_city_std == "campinas" and dims["c1"].customer_state == "QA"
     assert dims["c1"].customer_lat == pytest.approx(-23.6) and dims["c2"].customer_lat is None
+
+
+def test_item_revenue_ids_filters_and_unknown_category(spark):
+    # Made-up order lines, including a NULL product, a negative price and odd item ids.
+    lines = spark.createDataFrame(
+        [("o1", "01", "p1", "s1", 10.0, 1.0), ("o1", "x2", None, "s1", 5.0, 0.0), ("o2", "1", "p9", "s2", 3.0, 1.0),
+         ("o3", "1", "p1", "s1", -1.0, 1.0), ("o4", "1", "p1", "s1", None, 1.0)],
+        "order_id string, order_item_id string, product_id string, seller_id string, price double, freight_value double",
+    )
+    catalog = spark.createDataFrame([("p1", "beauty")], "product_id string, product_category_en string")
+    got = sorted(((r.order_id, r.order_item_id, r.product_category_en, r.item_total_revenue)
+                  for r in revenue.item_revenue(lines, catalog).collect()), key=repr)
+    assert got == sorted([("o1", 1, "beauty", 11.0), ("o1", None, "unknown", 5.0), ("o2", 1, "unknown", 4.0)],
+                         key=repr)
