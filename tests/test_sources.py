@@ -136,3 +136,15 @@ def test_market_ingest_names_an_empty_registered_source(spark, tmp_path):
                           "Change double, PctChange double").write.parquet(f"{base}/vol_index_bars.parquet")
     with pytest.raises(ValueError, match="raw_b"):
         market_bronze_ingest(spark, base)
+
+
+def test_commerce_ingest_names_an_empty_source(spark, tmp_path, sf0001):
+    from strata.plans.commerce.ingest import commerce_bronze_ingest
+    from strata.tables import COMMERCE_TABLES
+    base = str(tmp_path)
+    for name in COMMERCE_TABLES:
+        df = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+        # Made-up emptiness: the reviews source arrives without rows.
+        (df.limit(0) if name == "order_reviews" else df).write.parquet(f"{base}/{name}.parquet")
+    with pytest.raises(ValueError, match="order_reviews"):
+        commerce_bronze_ingest(spark, base)
