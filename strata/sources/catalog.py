@@ -35,11 +35,10 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
-    props = dict(properties or {})
-    spark.sql(f"COMMENT ON TABLE {name} IS {_quote(comment)}")
-    if props:
-        assignments = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in props.items())
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({assignments})")
+    # One catalog change sets the comment and the properties together.
+    props = {"comment": comment, **dict(properties or {})}
+    assignments = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in props.items())
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({assignments})")
     return spark.table(name)
 
 
