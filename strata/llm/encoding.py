@@ -13,6 +13,7 @@ from strata.llm.words import WordMemo, distinct_words, ragged_take
 # Letters that lower-casing and composition map to single letters: such a word is one unit of the split pattern.
 PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 ENDING = ".,!?;:"
+ALPHANUMERIC = np.array([chr(c).isascii() and chr(c).isalnum() for c in range(256)])
 JOINED = 200
 
 
@@ -53,13 +54,40 @@ class WordEncoder:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` (null: none) in one array, and where each text's ids start and end."""
         words, codes, bounds = distinct_words(texts)
-        # "word," is "word" and ",": fewer different words to encode
-        bare = pc.utf8_rtrim(words, characters=ENDING)
-        full, cores = words.to_pylist(), pc.ascii_lower(bare).to_pylist()
-        pieces = [(c, w[len(c) :]) if PLAIN.fullmatch(c) else (w, "") for w, c in zip(full, cores, strict=True)]
-        heads, ends = self.memo([p[0] for p in pieces]), self.memo([p[1] for p in pieces])
-        data = [h + e for h, e in zip(heads, ends, strict=True)]
+        if not len(codes):
+            return np.zeros(0, np.uint32), bounds
+        cores, tails, tail_of = split_endings(words)
+        coded = cores.dictionary_encode()
+        core_of = coded.indices.to_numpy(zero_copy_only=False)
+        data = self.memo([*coded.dictionary.to_pylist(), *tails])
         sizes = np.fromiter(map(len, data), np.int64, len(data)) // 4
-        flat, starts = np.frombuffer(b"".join(data), np.uint32), np.cumsum(sizes) - sizes
-        ids = ragged_take(flat, starts[codes], sizes[codes])
-        return ids, np.append(0, np.cumsum(sizes[codes]))[bounds]
+        starts = np.cumsum(sizes) - sizes
+        # each word is its core's ids, then its ending's
+        parts = np.column_stack([core_of, tail_of + len(coded.dictionary)])[codes].ravel()
+        ids = ragged_take(np.frombuffer(b"".join(data), np.uint32), starts[parts], sizes[parts])
+        return ids, np.append(0, np.cumsum(sizes[parts])[1::2])[bounds]
+
+
+def split_endings(words: pa.Array) -> tuple[pa.Array, list[str], np.ndarray]:
+    """Part words from closing punctuation, so that "word," and "Word" share their letters' ids.
+
+    Returns the lower-case cores, the distinct endings and the index of each
+    word's ending. Only after a letter or digit is an ending a unit of its own;
+    other words stay whole, with an empty ending.
+    """
+    offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]
+    data = np.frombuffer(words.buffers()[2], np.uint8)
+    bare = pc.utf8_rtrim(words, characters=ENDING)
+    kept = pc.binary_length(bare).to_numpy(zero_copy_only=False)
+    cut = np.diff(offsets) - kept
+    last = data[np.maximum(offsets[:-1] + kept - 1, 0)]
+    lead = data[np.maximum(offsets[:-1] + kept - 2, 0)]
+    letter = ALPHANUMERIC[last] | (lead == 0xC3) & (last >= 0x80) & (last != 0x97) & (last != 0xB7)
+    split = (kept > 0) & (cut > 0) & (cut < 8) & letter
+    key = np.zeros(len(words), np.int64)
+    for k in range(1, int(cut[split].max(initial=0)) + 1):
+        more = split & (cut >= k)
+        key[more] = key[more] * 256 + data[offsets[:-1][more] + kept[more] + k - 1]
+    endings, tail_of = np.unique(key, return_inverse=True)
+    tails = [int(e).to_bytes(8, "big").lstrip(b"\0").decode() for e in endings]
+    return pc.ascii_lower(pc.if_else(pa.array(split), bare, words)), tails, tail_of

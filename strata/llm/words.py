@@ -53,7 +53,7 @@ class WordMemo:
     starts afresh when it holds ``limit`` words, so its memory is bounded.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list], limit: int = 1_000_000):
+    def __init__(self, compute: Callable[[list[str]], list], limit: int = 600_000):
         self.compute, self.limit, self.known = compute, limit, {}
 
     def __call__(self, words: list[str]) -> list:
