@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.storage import stored
 from strata.llm.words import text_slices
-from strata.session import fresh_dir, materialize
+from strata.session import fresh_dir
 
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -135,23 +136,25 @@ class Windows:
 def repeating_anchors(rows: DataFrame) -> DataFrame:
     """For each document, those of its anchors that stand in a second place anywhere."""
     met = rows.groupBy("key").agg(F.sum("n").alias("total")).where("total > 1").select("key")
-    return materialize(rows.select("key", "id").join(met, "key").groupBy("id").agg(F.collect_set("key").alias("anchors")))
+    return stored(rows.select("key", "id").join(met, "key").groupBy("id").agg(F.collect_set("key").alias("anchors")), "anchors")
 
 
 def repeating_keys(rows: DataFrame, earlier: bool) -> DataFrame:
     """For each document, those of its keys that stand elsewhere too: ``same`` and ``open``.
 
     Elsewhere is any second place or, with ``earlier``, a document with a smaller
-    id. Keys whose rows differ in ``whole`` are open to all who hold them. Counts
-    are combined before the shuffle, and the join back can split hot keys.
+    id. Keys whose rows differ in ``whole``, if there is such a column, are open
+    to all who hold them. Counts are combined before the shuffle, and the join
+    back can split hot keys.
     """
     facts = [F.min("id").alias("first"), F.max("id").alias("last")] if earlier else [F.sum("n").alias("total")]
-    met = rows.groupBy("key").agg(*facts, F.min("whole").alias("a"), F.max("whole").alias("b")).where("first < last" if earlier else "total > 1")
-    met = met.select("key", (F.col("a") != F.col("b")).alias("differs"), *(["first"] if earlier else []))
-    hits = rows.select("key", "id").join(met, "key")
+    differs = F.min("whole") != F.max("whole") if "whole" in rows.columns else F.lit(False)
+    met = rows.groupBy("key").agg(*facts, differs.alias("differs")).where("first < last" if earlier else "total > 1")
+    hits = rows.select("key", "id").join(met.drop("last", "total"), "key")
     if earlier:
         hits = hits.where("differs or id > first")
-    return materialize(hits.groupBy("id").agg(F.collect_set(F.expr("if(differs, null, key)")).alias("same"), F.collect_set(F.expr("if(differs, key, null)")).alias("open")))
+    found = hits.groupBy("id").agg(F.collect_set(F.expr("if(differs, null, key)")).alias("same"), F.collect_set(F.expr("if(differs, key, null)")).alias("open"))
+    return stored(found, "repeats")
 
 
 def without_repeats(documents: DataFrame, symbols: Callable[[bytes], np.ndarray], length: int, tile: int, earlier: bool, finish: Callable[[bytes, np.ndarray, np.ndarray], tuple], schema: str) -> DataFrame:
@@ -228,16 +231,15 @@ def without_repeats(documents: DataFrame, symbols: Callable[[bytes], np.ndarray]
                     rows.append((None if doc_id == NO_ID else doc_id, *finish(text, *spans)))
                 yield pa.RecordBatch.from_arrays([pa.array(c, kinds[k]) for c, (_, k) in zip(zip(*rows, strict=True), fields, strict=True)], names=[n for n, _ in fields])
 
-    counted, constant = "id long, key long, n long", F.lit(0).alias("whole")
     # an anchor that is first met here still anchors windows that others must be able to match
-    anchors = repeating_anchors(run(texts, by_anchor, counted)).select("id", "anchors")
+    counted = "id long, key long, n long"
+    anchors = repeating_anchors(stored(run(texts, by_anchor, counted), "keys"))
     met = texts.join(anchors, "id")
-    tiles = run(met, by_tile, counted).select("*", constant) if tile == 1 else run(met, by_tile, f"{counted}, whole long")
-    tiles = repeating_keys(tiles, earlier)
+    tiles = repeating_keys(stored(run(met, by_tile, counted if tile == 1 else f"{counted}, whole long"), "keys"), earlier)
     if tile == 1:
         single = tiles.select("id", F.col("open").alias("single"))
     else:
         open_tiles = met.join(tiles.where(F.size("open") > 0), "id")
-        single = repeating_keys(run(open_tiles, by_window, counted).select("*", constant), earlier).select("id", F.col("same").alias("single"))
+        single = repeating_keys(stored(run(open_tiles, by_window, counted), "keys"), earlier).select("id", F.col("same").alias("single"))
     every = texts.join(anchors, "id", "left").join(tiles, "id", "left").join(single, "id", "left")
     return every.mapInArrow(finished, f"doc_id long, {schema}")

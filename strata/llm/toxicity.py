@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from math import log
 
@@ -175,21 +175,43 @@ def learn_exceptions(sample: DataFrame, lexicon: Lexicon, least_texts: int = 5)
     return [r.pair for r in counted.where((F.col("toxic") == 0) & (F.col("n") >= least_texts)).orderBy(F.desc("n"), "pair").limit(10_000).collect()]
 
 
+def scorer(lexicon: Lexicon) -> Callable[[pa.Array], np.ndarray]:
+    """A function from texts to scores, with the automaton built once."""
+    machine, (base, by_weight, by_density) = lexicon.automaton(), lexicon.curve
+
+    def score(texts: pa.Array) -> np.ndarray:
+        points = []
+        for text in texts.to_pylist():
+            folded = fold(text)
+            points.append(measures(matched_weight(machine, folded), folded))
+        weight, density = np.array(points).reshape(-1, 2).T
+        return 1 / (1 + np.exp(-np.clip(base + by_weight * weight + by_density * density, -30, 30)))
+
+    return score
+
+
 def toxicity_scores(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``doc_id`` and ``score`` from 0 to 1 of every whole text; a null text scores as an empty one."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine, (base, by_weight, by_density) = lexicon.automaton(), lexicon.curve
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = scorer(lexicon)
         for batch in batches:
             for part in text_slices(batch, "text"):
-                scores = []
-                for text in part.column("text").to_pylist():
-                    folded = fold(text)
-                    weight, density = measures(matched_weight(machine, folded), folded)
-                    scores.append(1 / (1 + np.exp(-np.clip(base + by_weight * weight + by_density * density, -30, 30))))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), pa.array(scores, pa.float64())], names=["doc_id", "score"])
-
-    return documents.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), pa.array(score(part.column("text")))], names=["doc_id", "score"])
+
+    return documents.select("doc_id", "text").mapInArrow(work, "doc_id long, score double")
+
+
+def without_toxic(documents: DataFrame, lexicon: Lexicon, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``documents``, all columns, whose text scores below ``threshold``."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = scorer(lexicon)
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                yield part.filter(pa.array(score(part.column("text")) < threshold))
+
+    return documents.mapInArrow(work, documents.schema)
 
 
 def held_out(doc_id: str = "doc_id"):
