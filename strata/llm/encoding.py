@@ -33,7 +33,7 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(end_mark)]] = True
-        self.memo = WordMemo(self._encode)
+        self.memo = WordMemo(self._encode, 300_000)
 
     def _encode(self, words: list[str]) -> list[bytes]:
         found: dict[str, bytes] = {}

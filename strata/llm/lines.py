@@ -128,7 +128,7 @@ def without_lines(documents: DataFrame, firsts: dict[str, int | None], edits: in
                     kept, own = [], set()
                     lines = (text or "").split("\n")
                     for line in lines:
-                        if len(known) > 100_000:
+                        if len(known) > 20_000:
                             known = {}
                         near = known.get(line)
                         if near is None:

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.encoding import WordEncoder
+from strata.llm.storage import stored
 from strata.llm.words import text_slices
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 GROUP_ROWS = 20_000
+SLICE_BYTES = 3 << 20  # ids and places take some twenty times the text
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -34,7 +36,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = WordEncoder(tokenizer)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 ids, bounds = encode(part.column("text"))
                 closed = np.insert(ids, bounds[1:], END_OF_DOCUMENT).astype("<u4")
                 sizes = np.diff(bounds) + 1
@@ -160,9 +162,9 @@ def pack(pieces: DataFrame, groups: int, capacity: int = CAPACITY) -> DataFrame:
 
 def packed_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Place and checksum of every piece of every document in the packed sequences."""
-    groups = max(1, ceil(documents.count() / GROUP_ROWS))
     pieces = token_pieces(documents, tokenizer, capacity)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), groups, capacity)
+    sized = stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
+    return pack(sized, max(1, ceil(sized.count() / GROUP_ROWS)), capacity)
 
 
 def document_packing(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:

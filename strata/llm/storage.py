@@ -9,21 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import fresh_dir
 
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Jobs that end drop their shuffle files, and Python workers get texts a thousand at a time.
+SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
 
 
 @contextmanager
-def freed_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop the shuffle files of each job that ends in this block."""
-    before = spark.conf.get(FREE_SHUFFLES, None)
-    spark.conf.set(FREE_SHUFFLES, "true")
+def lean_jobs(spark: SparkSession) -> Iterator[None]:
+    """Run the jobs of this block with little disk and memory, then restore the session's settings."""
+    before = {key: spark.conf.get(key, None) for key in SETTINGS}
+    for key, value in SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(FREE_SHUFFLES)
-        else:
-            spark.conf.set(FREE_SHUFFLES, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -34,6 +40,6 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = fresh_dir(spark, name)
-    with freed_shuffles(spark):
+    with lean_jobs(spark):
         rows.write.option("compression", "zstd").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
