@@ -50,10 +50,12 @@ def trailing_orders(orders: DataFrame, totals: DataFrame, buyers: DataFrame, mon
     the latest delivered purchase, with order totals and the buying person.
 
     The status test lower-cases without trimming, as the source system does.
+    A delivered order without a purchase time stops the job: no window holds it.
     """
     delivered = orders.filter(
         F.col("order_id").isNotNull() & (F.lower("order_status") == F.lit("delivered"))
     )
+    delivered = expect_fail(delivered, PURCHASE_PRESENT, "delivered orders")
     anchor = delivered.agg(F.max("order_purchase_timestamp").alias("anchor_date"))
     cutoff = utc_midnight(F.add_months(utc_date("anchor_date"), -months))
     kept = with_anchor(delivered, anchor).filter(F.col("order_purchase_timestamp") >= cutoff)
@@ -218,7 +220,7 @@ def order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trailing_12m_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered orders of the trailing twelve calendar months with totals and buyer."""
-    return expect_fail(trailing_from(spark, base_dir), PURCHASE_PRESENT, "trailing_12m_orders")
+    return trailing_from(spark, base_dir)
 
 
 def customer_value_percentile(spark: SparkSession, base_dir: str) -> DataFrame:

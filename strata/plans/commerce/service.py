@@ -92,13 +92,11 @@ WORD_COLUMNS = ["delivery_status_bucket", "word_rank", "word", "mentions", "revi
 WORD_SPLIT = r"[^\p{L}\p{N}]+"
 
 
-def complaint_words(reviews: DataFrame, facts: DataFrame, max_score: int = 2, min_length: int = 3,
-                    top_n: int = 20) -> DataFrame:
+def complaint_words(reviews: DataFrame, facts: DataFrame, max_score: int = 2, top_n: int = 20) -> DataFrame:
     """The ``top_n`` most frequent words of low-score review comments per
     delivery status bucket, counting every word of every whole comment.
 
-    Words are lower-cased runs of letters and digits of at least
-    ``min_length`` characters. Occurrences are first counted per review, then
+    Words are lower-cased runs of letters and digits. Occurrences are first counted per review, then
     summed per (bucket, word) with map-side combining, so a very common word
     is not gathered in one task; the ranking runs over those sums.
     """
@@ -112,7 +110,7 @@ def complaint_words(reviews: DataFrame, facts: DataFrame, max_score: int = 2, mi
     words = low.select(
         "order_id", "review_id", "delivery_status_bucket",
         F.explode(F.split(F.lower("review_comment_message"), WORD_SPLIT)).alias("word"),
-    ).filter(F.length("word") >= min_length)
+    ).filter(F.col("word") != "")
     per_review = words.groupBy("order_id", "review_id", "delivery_status_bucket", "word").agg(
         F.count(F.lit(1)).alias("_n")
     )

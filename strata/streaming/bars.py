@@ -60,7 +60,7 @@ def start_bar_stream(
     registry: DataFrame,
     checkpoint_dir: str,
     target_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start (or resume from ``checkpoint_dir``) the bar ingestion stream.
@@ -71,7 +71,7 @@ def start_bar_stream(
     """
     bars = (
         spark.readStream.schema(BAR_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
         .parquet(source_dir)
     )
     best = (

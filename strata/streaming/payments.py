@@ -35,12 +35,12 @@ def start_payment_stream(
     source_dir: str,
     checkpoint_dir: str,
     target_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     payments = (
         spark.readStream.schema(PAYMENT_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
         .parquet(source_dir)
     )
     value = F.col("payment_value")

@@ -237,3 +237,12 @@ def test_item_revenue_ids_filters_and_unknown_category(spark):
                   for r in revenue.item_revenue(lines, catalog).collect()), key=repr)
     assert got == sorted([("o1", 1, "beauty", 11.0), ("o1", None, "unknown", 5.0), ("o2", 1, "unknown", 4.0)],
                          key=repr)
+
+
+def test_delivered_order_without_purchase_time_stops(spark):
+    # made-up orders: one delivered without a purchase time
+    orders = spark.sql("select 'a' order_id, 'c' customer_id, 'delivered' order_status, timestamp'2024-01-02' order_purchase_timestamp union all select 'b', 'd', 'delivered', null")
+    totals = spark.sql("select 'a' order_id, cast(1 as double) total_price")
+    buyers = spark.sql("select 'c' customer_id, 'p' customer_unique_id")
+    with pytest.raises(Exception, match="delivered orders"):
+        segments.trailing_orders(orders, totals, buyers).collect()
