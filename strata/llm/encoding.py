@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from functools import lru_cache, partial
+from os import environ
 
 import numpy as np
 import pyarrow as pa
@@ -17,39 +19,52 @@ ALPHANUMERIC = np.array([chr(c).isascii() and chr(c).isalnum() for c in range(25
 JOINED = 200
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str, end_mark: str):
+    """The tokenizer of a file, and which ids end a word.
+
+    One for each Python process, on one thread: tasks already share out the cores,
+    and every tokenizer leaves memory behind in the threads that it ran on.
+    """
+    environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[i for token, i in vocabulary.items() if token.endswith(end_mark)]] = True
+    return tokenizer, ends_word
+
+
+def word_ids(path: str, end_mark: str, words: list[str]) -> list[bytes]:
+    """Ids of each word. Words of plain letters are encoded many at a time and told apart by the word-end mark."""
+    tokenizer, ends_word = word_tokenizer(path, end_mark)
+    found: dict[str, bytes] = {}
+    plain = [w for w in words if PLAIN.fullmatch(w)]
+    lines = [" ".join(plain[k : k + JOINED]) for k in range(0, len(plain), JOINED)]
+    for k, line in enumerate(tokenizer.encode_batch_fast(lines, add_special_tokens=False)):
+        ids = np.array(line.ids, np.uint32)
+        stops = (np.flatnonzero(ends_word[ids]) + 1) * 4
+        part, data, start = plain[k * JOINED : (k + 1) * JOINED], ids.tobytes(), 0
+        for word, stop in zip(part, stops.tolist(), strict=True):
+            found[word] = data[start:stop]
+            start = stop
+    rest = [w for w in words if w not in found]
+    for word, line in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+        found[word] = np.array(line.ids, np.uint32).tobytes()
+    return [found[w] for w in words]
+
+
 class WordEncoder:
     """Encodes each distinct word once.
 
     The tokenizer drops white space and marks the last token of each word, so
-    ids of a text are the ids of its words in order. Words of plain letters go
-    to the tokenizer many at a time and are told apart by the word-end mark.
+    ids of a text are the ids of its words in order.
     """
 
     def __init__(self, path: str, end_mark: str = "</w>"):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(end_mark)]] = True
-        self.memo = WordMemo(self._encode, 300_000)
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        found: dict[str, bytes] = {}
-        plain = [w for w in words if PLAIN.fullmatch(w)]
-        lines = [" ".join(plain[k : k + JOINED]) for k in range(0, len(plain), JOINED)]
-        for k, line in enumerate(self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)):
-            ids = np.array(line.ids, np.uint32)
-            stops = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
-            part, data, start = plain[k * JOINED : (k + 1) * JOINED], ids.tobytes(), 0
-            for word, stop in zip(part, stops.tolist(), strict=True):
-                found[word] = data[start:stop]
-                start = stop
-        rest = [w for w in words if w not in found]
-        for word, line in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            found[word] = np.array(line.ids, np.uint32).tobytes()
-        return [found[w] for w in words]
+        self.memo = WordMemo(partial(word_ids, path, end_mark), 300_000)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` (null: none) in one array, and where each text's ids start and end."""
