@@ -41,8 +41,8 @@ def scratch_root(spark: SparkSession) -> str:
     """Shared folder for intermediate files: the session's checkpoint folder.
 
     On a cluster this is the shared location named by ``spark.checkpoint.dir``
-    (or set with ``setCheckpointDir``). Only when nothing is configured, as in
-    a local test session, a fresh local folder is created and registered.
+    (or set with ``setCheckpointDir``). Only a local session without one, as in
+    tests, gets a fresh local folder; on a cluster executors could not share it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,6 +52,8 @@ def scratch_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="strata-checkpoints-"))
     return sc.getCheckpointDir()
 

@@ -44,13 +44,9 @@ def _preference() -> Column:
 
 
 def parse_bars(bars: DataFrame, registry: DataFrame) -> DataFrame:
-    """Raw bar rows to unified columns (before deduplication).
-
-    The registry holds one row per source file, a bounded table, and is
-    broadcast to the stream.
-    """
+    """Raw bar rows to unified columns (before deduplication)."""
     reg = registry.select("source_file", "index_name", "index_category", "bar_layout")
-    rows = normalize_bars(bars.filter(F.col("Close") > 0).join(F.broadcast(reg), "source_file"))
+    rows = normalize_bars(bars.filter(F.col("Close") > 0).join(reg, "source_file"))
     return rows.filter(F.col("trade_date").isNotNull())
 
 
