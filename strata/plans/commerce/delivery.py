@@ -18,6 +18,7 @@ from strata.functions import money_sum, utc_date
 from strata.operators import expect_warn, join_groups, quantile_by_counts
 from strata.plans.commerce.geo import customers_from, sellers_from
 from strata.plans.commerce.raw import KNOWN_STATUSES, raw
+from strata.session import materialize
 
 DELIVERY_COLUMNS = [
     "order_id", "customer_id", "order_status", "order_purchase_ts", "order_approved_ts",
@@ -37,6 +38,7 @@ DELIVERY_WARN = {
     "customer_present": "customer_id IS NOT NULL",
     "known_status": "order_status IN ({})".format(", ".join(f"'{s}'" for s in KNOWN_STATUSES)),
 }
+SELLER_WARN = {"seller_present": "seller_id IS NOT NULL"}
 
 
 def delivery_facts(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -135,6 +137,7 @@ def grouped(df: DataFrame, keys: list[str], distinct_counts: list[Column], measu
             order: list[str]) -> DataFrame:
     """Distinct counts, row-weighted measures and the median delta per group.
 
+    ``df`` is read once for each of the three, so it should be stored.
     Kept as separate aggregates: mixed with distinct counts, other aggregates
     are evaluated per (group, distinct value) after Spark expands the rows.
     Every part is small, so the joins on the group key are cheap.
@@ -249,6 +252,27 @@ def base_from(spark: SparkSession, base_dir: str) -> DataFrame:
     return order_seller_base(rollup_from(spark, base_dir), facts_from(spark, base_dir))
 
 
+# What the delivery marts read of the facts and of the order-by-seller rows.
+FACT_MEASURES = [
+    "order_id", "order_purchase_month", "customer_state", "delivery_delta_days", "purchase_to_delivery_days",
+    "carrier_to_customer_days", "estimated_lead_time_days",
+]
+SELLER_MEASURES = [
+    "order_id", "seller_id", "order_purchase_month", "seller_state", "customer_state", "delivery_delta_days",
+    "purchase_to_delivery_days", "order_seller_item_value", "order_seller_freight_value",
+]
+
+
+def measured_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders with a delivery delta, narrow and stored, so that a mart's aggregates share one join."""
+    return materialize(_measured(facts_from(spark, base_dir)).select(*FACT_MEASURES))
+
+
+def measured_base(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order-by-seller rows with a delivery delta, narrow and stored."""
+    return materialize(_measured(base_from(spark, base_dir)).select(*SELLER_MEASURES))
+
+
 # Jobs.
 
 def delivery_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -263,29 +287,29 @@ def order_seller_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def delivery_order_seller(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seller rollups joined to their order's delivery facts."""
-    return base_from(spark, base_dir)
+    return expect_warn(base_from(spark, base_dir), SELLER_WARN, "delivery_order_seller")
 
 
 def delivery_state_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly delivery performance per customer state, ranked by delay."""
-    return by_customer_state_month(facts_from(spark, base_dir))
+    return by_customer_state_month(measured_facts(spark, base_dir))
 
 
 def delivery_seller_state_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly delivery performance per seller state, ranked by delay."""
-    return by_seller_state_month(base_from(spark, base_dir))
+    return by_seller_state_month(measured_base(spark, base_dir))
 
 
 def delivery_corridor_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly delivery performance per seller-state to customer-state corridor."""
-    return by_corridor_month(base_from(spark, base_dir))
+    return by_corridor_month(measured_base(spark, base_dir))
 
 
 def delivery_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
     """All-time delay per customer state, ranked worst first."""
-    return hotspots(facts_from(spark, base_dir))
+    return hotspots(measured_facts(spark, base_dir))
 
 
 def delivery_exec_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-row delivery snapshot over all delivered orders."""
-    return delivery_snapshot(facts_from(spark, base_dir))
+    return delivery_snapshot(measured_facts(spark, base_dir))

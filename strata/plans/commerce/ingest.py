@@ -3,10 +3,13 @@ nine sources and seeded samples for scaling runs."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.plans.commerce.raw import RAW_RULES
-from strata.sources import Manifest, SourceEntry, ingest, labelled_samples, load_counts
+from strata.sources import Manifest, SourceEntry, ingest, labelled_samples, load_counts, write_table
 from strata.tables import COMMERCE_TABLES, read_table
 
 COMMERCE_MANIFEST = Manifest(
@@ -22,8 +25,16 @@ def commerce_raw_tables(spark: SparkSession, base_dir: str) -> dict:
 
 
 def commerce_bronze_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows read and kept per commerce source after the raw-load rules."""
-    return load_counts(commerce_raw_tables(spark, base_dir))
+    """Load the raw tables; rows read and kept per source after the raw-load rules.
+
+    Kept rows are counted in the stored tables.
+    """
+    loaded = commerce_raw_tables(spark, base_dir)
+    for name, source in loaded.items():
+        write_table(source.table, f"commerce_bronze.{name}", f"raw rows of {name}", {"quality": "bronze"}, mode=source.entry.load_mode)
+    read = load_counts(loaded).select("table_name", "rows_read")
+    kept = [spark.table(f"commerce_bronze.{name}").agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_kept")) for name in loaded]
+    return read.join(reduce(DataFrame.unionByName, kept), "table_name")
 
 
 def seeded_row_sample(spark: SparkSession, base_dir: str, fractions=(0.5, 0.1), seed: int = 42) -> DataFrame:

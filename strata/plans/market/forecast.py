@@ -9,7 +9,7 @@ that predicts the training mean.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from strata.session import materialize
 FEATURES = [
     "daily_return_pct", "lag_return_1d", "lag_return_5d", "lag_return_21d",
     "close_vs_mean_5d", "close_vs_mean_21d", "rolling_vol_21d", "rolling_vol_63d",
-    "high_low_spread_pct", "month_sin", "month_cos", "dow_sin", "dow_cos", "vix_level",
+    "high_low_spread_pct", "month_sin", "month_cos", "dow_sin", "dow_cos",
 ]
 
 
@@ -30,7 +30,8 @@ def model_rows(daily: DataFrame, vix: DataFrame) -> DataFrame:
     """One row per index and date with features and the next-day return label.
 
     The volatility index is averaged per date first so that repeated dates do
-    not duplicate rows; price levels enter as ratios to their rolling means.
+    not duplicate rows; price levels enter as ratios to their rolling means. A date
+    without an index level keeps it NULL and has ``vix_known`` 0.
     """
     w = Window.partitionBy("index_name").orderBy("trade_date")
     vix_by_date = vix.groupBy("trade_date").agg(F.avg("close").alias("vix_level"))
@@ -40,18 +41,23 @@ def model_rows(daily: DataFrame, vix: DataFrame) -> DataFrame:
         .withColumn("close_vs_mean_5d", F.col("close") / F.col("rolling_mean_5d") - 1)
         .withColumn("close_vs_mean_21d", F.col("close") / F.col("rolling_mean_21d") - 1)
         .join(vix_by_date, "trade_date", "left")
+        .withColumn("vix_known", F.when(F.col("vix_level").isNotNull(), 1.0).otherwise(0.0))
     )
     return rows.filter(F.col("label").isNotNull()).na.fill(0.0, subset=FEATURES)
 
 
 def fit_and_score(rows: DataFrame, train_share: float = 0.8, reg_param: float = 0.01) -> DataFrame:
-    """Fit on dates before the cut, score later dates per index."""
+    """Fit on dates before the cut, score later dates per index.
+
+    A missing volatility index stands at its mean over the training rows.
+    """
     cut = rows.agg(F.percentile_approx("trade_date_num", train_share, 10000).alias("_cut"))
     rows = rows.crossJoin(F.broadcast(cut)).withColumn("is_train", F.col("trade_date_num") < F.col("_cut"))
     train = rows.filter("is_train")
     test = rows.filter("NOT is_train")
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
+        Imputer(inputCol="vix_level", outputCol="vix_filled"),
+        VectorAssembler(inputCols=[*FEATURES, "vix_known", "vix_filled"], outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0),
     ])

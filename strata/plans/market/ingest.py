@@ -1,77 +1,62 @@
-"""Raw and clean-layer table jobs of the market product: manifest-driven raw
+"""Raw and clean-layer table jobs of the market product: checked raw
 ingestion of every bar file and the volatility index, and the named clean
 table sink."""
 
 from __future__ import annotations
 
-import re
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators import expect_drop
 from strata.plans.market.series import unified_from
-from strata.session import fresh_dir
-from strata.sources import Manifest, SourceEntry, ingest, write_table
-from strata.sources.files import BAR_SCHEMAS, VIX_SCHEMA
+from strata.sources import require_non_empty, write_table
 from strata.tables import read_table
 
 # Raw-load rules of every market source.
 MARKET_RAW_RULES = {"valid_date": "Date IS NOT NULL", "positive_close": "Close > 0"}
 VIX_SOURCE = "VOL_INDEX.csv"
+NAMED_FILES = 20  # so many wrong files an error names at most
 MARKET_RAW_COLUMNS = [
     "source_file", "Date", "Open", "High", "Low", "Close", "Volume", "Turnover", "PE", "PB",
     "DivYield", "Previous", "Change", "PctChange", "ingestion_ts",
 ]
 
 
-def raw_table_name(source_file: str) -> str:
-    stem = source_file.rsplit(".", 1)[0]
-    return "raw_" + re.sub(r"[^0-9a-z]+", "_", stem.lower()).strip("_")
-
-
-def market_manifest(registry_rows, bars_file: str = "index_bars.parquet",
-                    vix_file: str = "vol_index_bars.parquet") -> Manifest:
-    """One entry per registered bar file plus the volatility index.
+def registered_bars(bars: DataFrame, registry: DataFrame) -> DataFrame:
+    """``bars`` if each registered file has rows and each row's file is registered.
 
-    The bar files are stored together in one dataset, so each entry selects
-    its file's rows; the schema follows the file's layout.
+    Stops with an error naming the files otherwise. The check groups the rows
+    by file once, however many files there are.
     """
-    entries = [
-        SourceEntry(
-            file_name=bars_file,
-            table_name=raw_table_name(row["source_file"]),
-            schema=BAR_SCHEMAS[row["bar_layout"]],
-            file_format="parquet",
-            dq_rules=dict(MARKET_RAW_RULES),
-            where="source_file = '{}'".format(row["source_file"].replace("'", "''")),
-            source_name=row["source_file"],
-        )
-        for row in registry_rows
-    ]
-    entries.append(SourceEntry(
-        file_name=vix_file, table_name=raw_table_name(VIX_SOURCE), schema=VIX_SCHEMA,
-        file_format="parquet", dq_rules=dict(MARKET_RAW_RULES), source_name=VIX_SOURCE,
-    ))
-    return Manifest("", entries)
+    found = bars.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
+    known = registry.select("source_file", F.lit(True).alias("registered")).distinct()
+    odd = found.join(known, "source_file", "full").where("n IS NULL OR registered IS NULL")
+    wrong = odd.select("source_file", F.col("n").isNull().alias("empty")).orderBy("source_file").take(NAMED_FILES)
+    if wrong:
+        problems = [f"{r.source_file} {'has no rows' if r.empty else 'is not registered'}" for r in wrong]
+        raise ValueError(f"bar files: {', '.join(problems)}")
+    return bars
 
 
-def registry_rows(spark: SparkSession, base_dir: str) -> list:
-    """The registered source files: one small row per file, the list of raw tables."""
-    return read_table(spark, base_dir, "index_registry").select("source_file", "bar_layout").collect()
+def market_raw_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The checked raw rows of the bar files and of the volatility index, with their load time.
 
-
-def market_raw_tables(spark: SparkSession, base_dir: str) -> dict:
-    """Raw market tables, one per registered bar file plus the volatility index."""
-    return ingest(spark, market_manifest(registry_rows(spark, base_dir)).with_base_path(base_dir))
+    All bar files make one table, to be stored partitioned by ``source_file``.
+    """
+    bars = registered_bars(read_table(spark, base_dir, "index_bars"), read_table(spark, base_dir, "index_registry"))
+    vix = read_table(spark, base_dir, "vol_index_bars")
+    require_non_empty({VIX_SOURCE: vix})
+    return {
+        name: expect_drop(rows, MARKET_RAW_RULES).withColumn("ingestion_ts", F.current_timestamp())
+        for name, rows in {"raw_index_bars": bars, "raw_vol_index": vix}.items()
+    }
 
 
 def market_bronze_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All raw market tables, one per source file, stacked with their source name."""
-    tables = market_raw_tables(spark, base_dir)
-    parts = [src.table.withColumn("source_file", F.lit(src.entry.source_name)) for src in tables.values()]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return stacked.select(*MARKET_RAW_COLUMNS)
+    """The raw rows of every market source, stacked with their source file's name."""
+    raw = market_raw_tables(spark, base_dir)
+    vix = raw["raw_vol_index"].withColumn("source_file", F.lit(VIX_SOURCE))
+    return raw["raw_index_bars"].unionByName(vix, allowMissingColumns=True).select(*MARKET_RAW_COLUMNS)
 
 
 def table_write_readback(spark: SparkSession, base_dir: str, name: str = "market_silver.index_daily_unified",
@@ -82,5 +67,5 @@ def table_write_readback(spark: SparkSession, base_dir: str, name: str = "market
         name,
         comment="Unified daily bars: one row per index and trade date, flagged when intraday prices are missing",
         properties={"quality": "silver"},
-        location=location or fresh_dir(spark, name.replace(".", "-")),
+        location=location,
     )

@@ -27,6 +27,7 @@ VOL_COLUMNS = [
     "vix_close", "vix_regime",
 ]
 TRUE_RANGE_RULES = {"true_range_non_negative": "true_range IS NULL OR true_range >= 0"}
+DRAWDOWN_RULES = {"drawdown_not_positive": "drawdown_pct IS NULL OR drawdown_pct <= 0"}
 
 
 def high_low_spread(df: DataFrame) -> DataFrame:
@@ -178,7 +179,7 @@ def volatility_from(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def index_volatility_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily volatility measures with the volatility index; counts negative true ranges."""
-    return expect_warn(volatility_from(spark, base_dir), TRUE_RANGE_RULES, "index_volatility_daily")
+    return expect_warn(volatility_from(spark, base_dir), TRUE_RANGE_RULES | DRAWDOWN_RULES, "index_volatility_daily")
 
 
 def volatility_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ Each table is written once as a named table (database per product and
 layer) and later tables read the written table back, so every plan starts
 from stored files rather than re-deriving its inputs, and lineage stays short.
 Tables that do not depend on each other are written concurrently, in waves.
-A refresh writes under a new root folder and repoints the table names, which
-replaces the earlier content seen through the catalog.
+A refresh writes each table in full before its name is pointed to the new files.
+Every table is checked as it is written: a row that breaks a rule of ``MUST``
+stops the refresh, those that break one of ``SHOULD`` are counted
+(``strata.operators.quality.warnings`` returns the counts by table name).
 """
 
 from __future__ import annotations
@@ -16,15 +18,46 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import violation_counts
+from strata.operators import expect_fail, expect_warn, violation_counts
 from strata.plans.commerce import delivery, geo, revenue, segments
 from strata.plans.commerce.ingest import commerce_raw_tables
 from strata.plans.market import features, rotation, series, trends, volatility
-from strata.plans.market.ingest import VIX_SOURCE, market_raw_tables
-from strata.session import fresh_dir
+from strata.plans.market.ingest import market_raw_tables
 from strata.sources import write_table
 
 
+PARTITIONS = {"raw_index_bars": ["source_file"]}
+MUST = {
+    "payments_clean": revenue.ORDER_PRESENT,
+    "payments_per_order": revenue.ROLLUP_FAIL,
+    "order_items_revenue": revenue.ORDER_PRESENT,
+    "orders_revenue": revenue.ORDER_PRESENT,
+    "order_totals": segments.ORDER_PRESENT,
+    "trailing_12m_orders": segments.ORDER_PRESENT,
+    "customer_segmentation": segments.PERSONA_RULES,
+}
+SHOULD = {
+    "vix_daily_clean": series.VIX_RULES,
+    "index_daily_unified": series.OHLC_RULES,
+    "index_trends_daily": series.RETURN_RULES,
+    "index_volatility_daily": volatility.TRUE_RANGE_RULES | volatility.DRAWDOWN_RULES,
+    "sector_monthly_returns": rotation.MONTHLY_RULES,
+    "sector_leaders_laggards": rotation.LABEL_RULES,
+    "index_monthly_trends": trends.MONTHLY_RULES,
+    "geo_zip_centroids": geo.STATE_RULES,
+    "payments_clean": revenue.PAYMENT_WARN,
+    "product_catalog": revenue.CATEGORY_WARN,
+    "order_items_revenue": revenue.ITEM_WARN,
+    "orders_revenue": revenue.ORDER_WARN,
+    "revenue_monthly": revenue.REVENUE_WARN,
+    "revenue_by_category_month": revenue.CATEGORY_MONTH_WARN,
+    "revenue_by_state_month": revenue.REVENUE_WARN,
+    "revenue_by_payment_type_month": revenue.REVENUE_WARN,
+    "delivery_orders": delivery.DELIVERY_WARN,
+    "delivery_order_seller": delivery.SELLER_WARN,
+}
+
+
 class Publisher:
     """Writes tables under ``root`` and records what it wrote.
 
@@ -33,19 +66,20 @@ class Publisher:
     wait for each other; waves run in dependency order.
     """
 
-    def __init__(self, spark: SparkSession, product: str, root: str, parallelism: int = 4):
+    def __init__(self, spark: SparkSession, product: str, root: str | None, parallelism: int = 4):
         self.spark = spark
         self.product = product
-        self.root = root.rstrip("/")
+        self.root = root
         self.parallelism = parallelism
         self.written: list[tuple[str, str]] = []
         for layer in ("bronze", "silver", "gold"):
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {product}_{layer}")
 
     def _write(self, layer: str, name: str, df: DataFrame, mode: str) -> DataFrame:
+        checked = expect_warn(expect_fail(df, MUST.get(name, {}), name), SHOULD.get(name, {}), name)
         return write_table(
-            df, f"{self.product}_{layer}.{name}", f"{self.product} {layer} table {name}",
-            properties={"quality": layer}, location=f"{self.root}/{layer}/{name}", mode=mode,
+            checked, f"{self.product}_{layer}.{name}", f"{self.product} {layer} table {name}",
+            properties={"quality": layer}, location=self.root, mode=mode, partition_by=PARTITIONS.get(name),
         )
 
     def wave(self, tables: dict[tuple[str, str], DataFrame], modes: dict[str, str] | None = None) -> dict[str, DataFrame]:
@@ -70,23 +104,16 @@ class Publisher:
         return reduce(DataFrame.unionByName, parts)
 
 
-def run_market_refresh(spark: SparkSession, base_dir: str, root: str, parallelism: int = 4) -> Publisher:
-    """Write every market table under ``root``; returns the publisher with what it wrote."""
+def run_market_refresh(spark: SparkSession, base_dir: str, root: str | None = None, parallelism: int = 4) -> Publisher:
+    """Write every market table under ``root`` (default: the warehouse); returns the publisher with what it wrote."""
     pub = Publisher(spark, "market", root, parallelism)
     raw = market_raw_tables(spark, base_dir)
-    bronze = pub.wave({("bronze", name): src.table for name, src in raw.items()},
-                      {name: src.entry.load_mode for name, src in raw.items()})
-    bars = reduce(
-        lambda a, b: a.unionByName(b, allowMissingColumns=True),
-        [bronze[name].withColumn("source_file", F.lit(src.entry.source_name))
-         for name, src in raw.items() if src.entry.source_name != VIX_SOURCE],
-    )
-    vix_raw = next(bronze[name] for name, src in raw.items() if src.entry.source_name == VIX_SOURCE)
+    bronze = pub.wave({("bronze", name): rows for name, rows in raw.items()})
     registry = spark.read.parquet(f"{base_dir.rstrip('/')}/index_registry.parquet")
 
     t = pub.wave({
-        ("silver", "vix_daily_clean"): series.clean_vix(vix_raw),
-        ("silver", "index_daily_unified"): series.unify_bars(bars, registry),
+        ("silver", "vix_daily_clean"): series.clean_vix(bronze["raw_vol_index"]),
+        ("silver", "index_daily_unified"): series.unify_bars(bronze["raw_index_bars"], registry),
     })
     vix, unified = t["vix_daily_clean"], t["index_daily_unified"]
     daily = pub.wave({("silver", "index_trends_daily"): series.trend_daily(unified)})["index_trends_daily"]
@@ -100,6 +127,7 @@ def run_market_refresh(spark: SparkSession, base_dir: str, root: str, parallelis
     })
     vol, sector = t["index_volatility_daily"], t["sector_monthly_returns"]
     t2 = pub.wave({
+        ("gold", "index_volatility_daily"): vol,
         ("gold", "index_yearly_trends"): trends.yearly_trends(t["index_monthly_trends"]),
         ("gold", "trends_exec_summary"): trends.trends_summary(daily, t["ytd_returns"]),
         ("gold", "volatility_monthly_summary"): volatility.volatility_monthly(vol),
@@ -121,8 +149,8 @@ def run_market_refresh(spark: SparkSession, base_dir: str, root: str, parallelis
     return pub
 
 
-def run_commerce_refresh(spark: SparkSession, base_dir: str, root: str, parallelism: int = 4) -> Publisher:
-    """Write every commerce table under ``root``; returns the publisher with what it wrote."""
+def run_commerce_refresh(spark: SparkSession, base_dir: str, root: str | None = None, parallelism: int = 4) -> Publisher:
+    """Write every commerce table under ``root`` (default: the warehouse); returns the publisher with what it wrote."""
     pub = Publisher(spark, "commerce", root, parallelism)
     raw = commerce_raw_tables(spark, base_dir)
     b = pub.wave({("bronze", name): src.table for name, src in raw.items()},
@@ -175,9 +203,9 @@ def run_commerce_refresh(spark: SparkSession, base_dir: str, root: str, parallel
 
 def market_refresh(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Refresh every market table; returns (layer, table_name, row_count) per table."""
-    return run_market_refresh(spark, base_dir, root or fresh_dir(spark, "market-refresh")).summary()
+    return run_market_refresh(spark, base_dir, root).summary()
 
 
 def commerce_refresh(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Refresh every commerce table; returns (layer, table_name, row_count) per table."""
-    return run_commerce_refresh(spark, base_dir, root or fresh_dir(spark, "commerce-refresh")).summary()
+    return run_commerce_refresh(spark, base_dir, root).summary()

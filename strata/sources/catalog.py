@@ -3,7 +3,9 @@ properties, then read back by name."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _quote(text: str) -> str:
@@ -23,18 +25,21 @@ def write_table(
     """Replace (or, with ``mode="append"``, extend) table ``name`` (``db.table``)
     with ``df`` and return it read back.
 
-    The database is created when missing. With ``location`` the table's files
-    live there; otherwise in the catalog's warehouse.
+    A replacement is first written in full to a new folder under ``location``
+    (by default the warehouse), then the name is pointed there: a write that
+    fails leaves the table as it was, and readers of the old files can finish.
+    Earlier folders stay until the owner of the storage removes them.
     """
     spark = df.sparkSession
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
-    writer = df.write.mode(mode).format(file_format)
-    if location:
-        writer = writer.option("path", location)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    if mode == "append" and spark.catalog.tableExists(name):
+        df.write.mode("append").format(file_format).partitionBy(*partition_by or []).saveAsTable(name)
+    else:
+        parent = (location or f"{spark.conf.get('spark.sql.warehouse.dir')}/tables").rstrip("/")
+        folder = f"{parent}/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.format(file_format).partitionBy(*partition_by or []).save(folder)
+        _point(spark, name, folder, file_format, partition_by)
     # One catalog change sets the comment and the properties together.
     props = {"comment": comment, **dict(properties or {})}
     assignments = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in props.items())
@@ -42,6 +47,20 @@ def write_table(
     return spark.table(name)
 
 
+def _point(spark: SparkSession, name: str, folder: str, file_format: str, partition_by: list[str] | None) -> None:
+    """Let ``name`` stand for the complete files in ``folder``; only the catalog changes."""
+    written = spark.read.format(file_format).load(folder)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table: replacing it would delete its files")
+        spark.sql(f"DROP TABLE {name}")  # an external table's files stay
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in written.schema)
+    parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING {file_format} {parts} LOCATION {_quote(folder)}")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+
+
 def table_properties(df_or_spark, name: str) -> dict[str, str]:
     spark = getattr(df_or_spark, "sparkSession", df_or_spark)
     return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}

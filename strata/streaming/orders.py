@@ -13,8 +13,7 @@ into a new folder when the log has grown.
 
 from __future__ import annotations
 
-import time
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +33,7 @@ def _versioned(rows: DataFrame, version: int) -> DataFrame:
     # Rows of one order id within a batch are copies; a total order keeps one.
     one_per_id = keep_best(rows, ["order_id"], [F.col(c).asc_nulls_first() for c in ORDER_COLUMNS[1:]])
     return one_per_id.withColumn(PART, F.year(utc_date("order_purchase_timestamp"))).withColumn(
-        VERSION, F.lit(version)
+        VERSION, F.lit(version).cast("long")
     )
 
 
@@ -45,14 +44,26 @@ def _write(rows: DataFrame, path: str, mode: str) -> None:
     rows.write.mode(mode).partitionBy(PART).parquet(path)
 
 
+def next_version(spark: SparkSession, target_dir: str) -> int:
+    """One more than the newest stored version, whatever the clock says."""
+    try:
+        stored = spark.read.parquet(target_dir)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return 1
+    return (stored.agg(F.max(VERSION)).first()[0] or 0) + 1
+
+
 def merge_orders(spark: SparkSession, batch: DataFrame, target_dir: str) -> int:
     """Insert or update the batch's orders; rows with a NULL order id are rejected.
 
-    Returns the number of rejected rows.
+    Returns the number of rejected rows. Merges into one table run one after
+    another, as a stream's batches do.
     """
     rejected = batch.filter(F.col("order_id").isNull()).count()
     rows = expect_drop(batch.select(*ORDER_COLUMNS), ORDER_KEY_RULES)
-    _write(_versioned(rows, time.time_ns()), target_dir, "append")
+    _write(_versioned(rows, next_version(spark, target_dir)), target_dir, "append")
     return rejected
 
 
@@ -64,4 +75,4 @@ def read_orders(spark: SparkSession, target_dir: str) -> DataFrame:
 
 def compact_orders(spark: SparkSession, target_dir: str, output_dir: str) -> None:
     """Write the current table as a fresh log with a single version into ``output_dir``."""
-    _write(_versioned(read_orders(spark, target_dir), time.time_ns()), output_dir, "errorifexists")
+    _write(_versioned(read_orders(spark, target_dir), next_version(spark, target_dir)), output_dir, "errorifexists")

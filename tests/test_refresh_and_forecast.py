@@ -2,10 +2,13 @@
 
 import math
 
+import pytest
+
+from strata.operators.quality import warnings
 from strata.plans.commerce.revenue import orders_revenue_from
-from strata.plans.market.forecast import next_day_return_forecast
-from strata.plans.market.series import unified_from
-from strata.plans.pipelines import commerce_refresh, market_refresh
+from strata.plans.market.forecast import model_rows, next_day_return_forecast
+from strata.plans.market.series import trends_from, unified_from, vix_from
+from strata.plans.pipelines import Publisher, commerce_refresh, market_refresh
 
 
 def test_market_refresh_writes_every_layer(spark, sf0001, tmp_path):
@@ -30,3 +33,22 @@ def test_forecast_scores_held_out_dates(spark, sf001):
         assert math.isfinite(r.rmse) and r.test_start_date <= r.test_end_date
         # A regularised linear model should not be far worse than predicting the mean.
         assert r.rmse <= 1.5 * r.baseline_rmse
+
+
+def test_refresh_counts_warnings_and_replaces_tables(spark, sf0001, tmp_path):
+    first, second = ({r.table_name: r.row_count for r in market_refresh(spark, sf0001, str(tmp_path)).collect()} for _ in "ab")
+    assert first == second
+    assert warnings("index_volatility_daily")["rows_checked"] == first["market_gold.index_volatility_daily"]
+
+
+def test_a_row_that_breaks_a_rule_stops_the_refresh(spark, tmp_path):
+    publisher = Publisher(spark, "commerce", str(tmp_path))
+    wrong = spark.sql("select cast(null as string) order_id, 1.0 total_payment_value")
+    with pytest.raises(Exception, match="payments_per_order"):
+        publisher.wave({("silver", "payments_per_order"): wrong})
+
+
+def test_missing_volatility_index_is_not_read_as_zero(spark, sf001):
+    daily = trends_from(spark, sf001)
+    rows = model_rows(daily, vix_from(spark, sf001).limit(0))
+    assert rows.where("vix_level IS NOT NULL OR vix_known <> 0").isEmpty()

@@ -134,7 +134,7 @@ def test_market_ingest_names_an_empty_registered_source(spark, tmp_path):
     spark.createDataFrame([("2024-01-02", 1.0, 2.0, 0.5, 15.0, 14.0, 1.0, 7.1)],
                           "Date string, Open double, High double, Low double, Close double, Previous double, "
                           "Change double, PctChange double").write.parquet(f"{base}/vol_index_bars.parquet")
-    with pytest.raises(ValueError, match="raw_b"):
+    with pytest.raises(ValueError, match="B.csv has no rows"):
         market_bronze_ingest(spark, base)
 
 
@@ -148,3 +148,22 @@ def test_commerce_ingest_names_an_empty_source(spark, tmp_path, sf0001):
         (df.limit(0) if name == "order_reviews" else df).write.parquet(f"{base}/{name}.parquet")
     with pytest.raises(ValueError, match="order_reviews"):
         commerce_bronze_ingest(spark, base)
+
+
+def test_failed_replacement_keeps_the_table_and_appends_add_up(spark, tmp_path):
+    rows = spark.range(3)
+    for _ in range(2):
+        write_table(rows, "clean_test.steady", "numbers", location=str(tmp_path))
+    with pytest.raises(Exception, match="made-up failure"):
+        write_table(rows.selectExpr("if(id = 2, raise_error('made-up failure'), id) id"), "clean_test.steady", "numbers", location=str(tmp_path))
+    assert spark.table("clean_test.steady").count() == 3
+    for _ in range(2):
+        write_table(rows, "clean_test.steady", "numbers", location=str(tmp_path), mode="append")
+    assert spark.table("clean_test.steady").count() == 9
+
+
+def test_unregistered_bar_file_stops_ingestion(spark):
+    from strata.plans.market.ingest import registered_bars
+    bars = spark.createDataFrame([("A.csv",), ("C.csv",)], "source_file string")
+    with pytest.raises(ValueError, match="C.csv is not registered"):
+        registered_bars(bars, bars.where("source_file = 'A.csv'"))
