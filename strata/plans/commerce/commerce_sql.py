@@ -575,7 +575,8 @@ SELECT order_purchase_month, delivery_status_bucket, count(DISTINCT order_id) AS
                 THEN 1.0 ELSE 0.0 END) AS comment_rate
 FROM review_rows GROUP BY 1, 2"""
 
-SELLER_DELIVERY_SCORECARD_SQL = f"""WITH {DELIVERY_CTE},
+SELLER_DELIVERY_SCORECARD_SQL = f"""WITH shop_orders AS (SELECT DISTINCT ON (order_id) * FROM shop_orders),
+order_lines AS (SELECT DISTINCT ON (order_id, order_item_id) * FROM order_lines), {DELIVERY_CTE},
 s AS (
     SELECT order_purchase_month, seller_id, max(seller_state) AS seller_state,
            count(DISTINCT order_id) AS total_orders,

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from strata.functions import money_sum
 from strata.operators import join_groups
-from strata.plans.commerce.delivery import base_from, facts_from
+from strata.plans.commerce.delivery import facts_from, order_seller_base, seller_rollup
+from strata.plans.commerce.geo import sellers_from
+from strata.plans.commerce.raw import raw
 from strata.tables import read_table
 
 REVIEW_COLUMNS = [
@@ -60,17 +62,18 @@ def seller_scorecard(base: DataFrame) -> DataFrame:
     seller's state and month by late hand-over rate (worst first).
 
     A hand-over is checked when both the carrier pickup and the shipping limit
-    are known; it is late when the pickup is after the limit.
+    are known; it is late when the pickup is after the limit. ``base`` has one
+    row per order and seller.
     """
     rows = base.filter(F.col("order_purchase_month").isNotNull())
     carrier, limit = F.col("order_delivered_carrier_ts"), F.col("max_shipping_limit_ts")
     checked = carrier.isNotNull() & limit.isNotNull()
     delta = F.col("delivery_delta_days")
     keys = ["order_purchase_month", "seller_id"]
-    counts = rows.groupBy(*keys).agg(F.count_distinct("order_id").alias("total_orders"))
     item_value = F.coalesce(F.col("order_seller_item_value"), F.lit(0.0))
     freight = F.coalesce(F.col("order_seller_freight_value"), F.lit(0.0))
     stats = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("total_orders"),
         F.max("seller_state").alias("seller_state"),
         F.count_if(checked).alias("handovers_checked"),
         F.avg(F.when(checked, F.when(carrier > limit, 1.0).otherwise(0.0))).alias("late_handover_rate"),
@@ -80,7 +83,7 @@ def seller_scorecard(base: DataFrame) -> DataFrame:
         money_sum(freight).alias("_freight"),
         money_sum(item_value + freight).alias("_gross"),
     )
-    out = join_groups(counts, stats, keys).withColumn(
+    out = stats.withColumn(
         "freight_share", F.when(F.col("_gross") > 0, F.col("_freight") / F.col("_gross"))
     )
     w = Window.partitionBy("order_purchase_month", "seller_state").orderBy(F.col("late_handover_rate").desc_nulls_last())
@@ -136,5 +139,10 @@ def review_complaint_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def seller_delivery_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per seller and month: hand-over against the shipping limit, lateness and freight share."""
-    return seller_scorecard(base_from(spark, base_dir))
+    """Per seller and month: hand-over against the shipping limit, lateness and freight share.
+
+    Copies of an order or of one of its lines count once.
+    """
+    lines = raw(spark, base_dir, "order_lines").dropDuplicates(["order_id", "order_item_id"])
+    facts = facts_from(spark, base_dir).dropDuplicates(["order_id"])
+    return seller_scorecard(order_seller_base(seller_rollup(lines, sellers_from(spark, base_dir)), facts))

@@ -65,7 +65,8 @@ def test_order_fact_drops_ghosts_and_reconciles(spark):
     pays = spark.createDataFrame([("o1", 105.0, 1, 1, "boleto", "boleto"), ("ghost", 9.0, 1, 1, "boleto", "boleto")],
                                  "order_id string, total_payment_value double, n_payments long, "
                                  "installments_max int, payment_type_mix string, primary_payment_type string")
-    got = {r.order_id: r for r in revenue.order_revenue(orders, items, pays, None).collect()}
+    buyers = spark.createDataFrame([("c1", "p1", "SP", "x")], "customer_id string, customer_unique_id string, customer_state string, customer_city_std string")
+    got = {r.order_id: r for r in revenue.order_revenue(orders, items, pays, buyers).collect()}
     assert set(got) == {"o1", "o2", "o3"}
     assert got["o1"].payment_reconciliation_delta == pytest.approx(5.0)
     assert got["o2"].is_revenue_recognised == 0 and got["o2"].order_status == "canceled"

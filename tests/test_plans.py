@@ -79,3 +79,24 @@ def test_adding_a_series_changes_no_other_series(spark, sf001):
     more_vol = volatility.rolling_volatility(daily.unionByName(extra)).filter(F.col("index_name") != "QX EXTRA")
     cols = ["index_name", "trade_date", "rolling_vol_21d", "rolling_vol_63d"]
     assert _rows(base_vol.select(*cols)) == _rows(more_vol.select(*cols))
+
+
+def test_monthly_revenue_reads_orders_and_lines_only(spark, sf0001):
+    files = revenue.revenue_monthly(spark, sf0001).inputFiles()
+    plan = revenue.revenue_monthly(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert files and plan.count("Relation [") == 2
+
+
+def test_scorecard_counts_each_order_once(spark, sf001):
+    rows = service.seller_delivery_scorecard(spark, sf001)
+    assert rows.where("delivered_orders > total_orders OR handovers_checked > total_orders").isEmpty()
+
+
+def test_order_line_without_order_stops(spark, tmp_path, sf0001):
+    for name in ("order_lines", "products", "category_names"):
+        rows = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        # made-up damage: valid lines lose their order id
+        rows = rows.withColumn("order_id", F.lit(None).cast("string")) if name == "order_lines" else rows
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(Exception, match="order_id_present"):
+        revenue.order_items_revenue(spark, str(tmp_path)).collect()
