@@ -17,6 +17,7 @@ EDITS = 2
 SHORTEST = 24  # shorter lines must be equal: two edits could make another sentence of them
 SPREAD = 5
 INDEX_LINES = 50_000
+INDEX_CHARS = 20_000_000
 
 
 def within_edits(a: str, b: str, most: int) -> bool:
@@ -103,10 +104,12 @@ def remove_repeated_lines(documents: DataFrame, spread: int = SPREAD, edits: int
     A line goes if it is a repeated line or within ``edits`` of one; the first
     document that has a repeated line keeps it once. Other columns stay; a null
     text stays null, and blank lines stay. The repeated lines go to the tasks in
-    parts of at most ``INDEX_LINES``, one pass over the documents for each.
+    parts of about ``INDEX_LINES`` lines or
+    ``INDEX_CHARS`` characters, one pass over the documents for each.
     """
     found = stored(repeated_lines(documents, spread), "repeated")
-    parts = max(1, ceil(found.count() / INDEX_LINES))
+    lines, chars = found.agg(F.count("*"), F.coalesce(F.sum(F.length("line")), F.lit(0))).first()
+    parts = max(1, ceil(lines / INDEX_LINES), ceil(chars / INDEX_CHARS))
     rows = documents.withColumn("lines_removed", F.lit(0).cast("long"))
     for part in range(parts):
         table = {r.line: r.first for r in found.where(F.pmod("h", F.lit(parts)) == part).collect()}
