@@ -147,11 +147,13 @@ def repeating_keys(rows: DataFrame, earlier: bool) -> DataFrame:
     to all who hold them. Counts are combined before the shuffle, and the join
     back can split hot keys.
     """
-    facts = [F.min("id").alias("first"), F.max("id").alias("last")] if earlier else [F.sum("n").alias("total")]
+    fact = F.min("id").alias("first") if earlier else F.sum("n").alias("total")
     differs = F.min("whole") != F.max("whole") if "whole" in rows.columns else F.lit(False)
-    met = rows.groupBy("key").agg(*facts, differs.alias("differs")).where("first < last" if earlier else "total > 1")
-    hits = rows.select("key", "id").join(met.drop("last", "total"), "key")
-    if earlier:
+    met = rows.groupBy("key").agg(fact, differs.alias("differs"))
+    if not earlier:
+        met = met.where("total > 1").drop("total")
+    hits = rows.select("key", "id").join(met, "key")
+    if earlier:  # the first document that has a key keeps it
         hits = hits.where("differs or id > first")
     found = hits.groupBy("id").agg(F.collect_set(F.expr("if(differs, null, key)")).alias("same"), F.collect_set(F.expr("if(differs, key, null)")).alias("open"))
     return stored(found, "repeats")
