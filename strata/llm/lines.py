@@ -2,152 +2,126 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.llm.components import stars
 from strata.llm.storage import stored
-from strata.llm.words import text_slices
 
 EDITS = 2
 SHORTEST = 24  # shorter lines must be equal: two edits could make another sentence of them
-SPREAD = 5
-INDEX_LINES = 50_000
-INDEX_CHARS = 20_000_000
+STEP = 8  # lengths are rounded down to a multiple, a divisor of SHORTEST
 
 
 def within_edits(a: str, b: str, most: int) -> bool:
-    """Whether at most ``most`` insertions, deletions and replacements turn ``a`` into ``b``.
-
-    Bit-parallel: one word holds the differences of a column of the distance
-    table inside a band of ``most`` rows to either side of the diagonal.
-    """
+    """Whether at most ``most`` insertions, deletions and replacements turn ``a`` into ``b``."""
     if abs(len(a) - len(b)) > most:
         return False
-    band = (1 << (2 * most + 1)) - 1
-    places: dict[str, int] = defaultdict(int)
-    for k, char in enumerate(a):
-        places[char] |= 1 << (k + most)
-    # reach[e]: the diagonals of the band on which e edits get to this column
-    reach = [((1 << (e + 1)) - 1) << most & band for e in range(most + 1)]
-    for column, char in enumerate(b):
-        equal = places.get(char, 0) >> column & band
-        before = reach
-        reach = [before[0] & equal]
-        for e in range(1, most + 1):
-            step = before[e] & equal | before[e - 1] | before[e - 1] >> 1
-            reach.append((step | reach[e - 1] << 1) & band)
-    return bool(reach[most] >> (len(a) - len(b) + most) & 1)
-
-
-class LineIndex:
-    """Finds the indexed lines within ``edits`` of a line.
-
-    An indexed line is cut into one segment more than there may be edits, so one
-    segment is whole in every line that near. Lines look their parts up by
-    length, segment and text, only at the places a segment can have moved to.
+    same, end = 0, min(len(a), len(b))
+    while same < end:  # the length of the common start, by halves
+        half = (same + end + 1) // 2
+        if a[same:half] == b[same:half]:
+            same = half
+        else:
+            end = half - 1
+    a, b = a[same:], b[same:]
+    if not a or not b or not most:
+        return len(a) + len(b) <= most
+    return any(within_edits(x, y, most - 1) for x, y in ((a[1:], b[1:]), (a[1:], b), (a, b[1:])))
+
+
+def segment_keys(line: Column) -> Column:
+    """Hashes of parts of a line; lines within ``EDITS`` of each other have one in common.
+
+    Two edits leave one of three separate parts whole: the start, the end or the
+    middle. The middle can have moved by one place then, as one edit is on either
+    side of it, so it is taken at two places. The parts' size follows from the
+    rounded length, which a line shares with those up to two characters shorter
+    once it also takes their rounded length.
     """
 
-    def __init__(self, lines: list[str], edits: int = EDITS):
-        self.edits, self.lines = edits, set(lines)
-        self.parts: dict[tuple[int, int, str], list[str]] = defaultdict(list)
-        self.lengths = set()
-        for line in self.lines:
-            if len(line) >= SHORTEST:
-                self.lengths.add(len(line))
-                for number, (start, end) in enumerate(self.segments(len(line))):
-                    self.parts[len(line), number, line[start:end]].append(line)
-
-    def segments(self, length: int) -> list[tuple[int, int]]:
-        cuts = [length * k // (self.edits + 1) for k in range(self.edits + 2)]
-        return list(zip(cuts, cuts[1:], strict=False))
-
-    def near(self, line: str) -> bool:
-        if line in self.lines:
-            return True
-        if len(line) < SHORTEST:
-            return False
-        for length in range(len(line) - self.edits, len(line) + self.edits + 1):
-            if length not in self.lengths:
-                continue
-            more = len(line) - length
-            for number, (start, end) in enumerate(self.segments(length)):
-                left, right = number, self.edits - number
-                for at in range(max(0, start - left, start + more - right), min(start + left, start + more + right) + 1):
-                    for other in self.parts.get((length, number, line[at : at + end - start]), ()):
-                        if within_edits(other, line, self.edits):
-                            return True
-        return False
+    def keys(length: Column) -> Column:
+        size = F.floor((length - 1) / 3).cast("int")
+        parts = [(0, F.lit(1)), (1, size + 1), (1, size + 2), (2, F.length(line) - size + 1)]
+        return F.array(*(F.xxhash64(length, F.lit(number), F.substring(line, start, size)) for number, start in parts))
 
+    rounded = lambda length: (F.floor(length / STEP) * STEP).cast("int")
+    own, shorter = rounded(F.length(line)), rounded(F.length(line) - EDITS)
+    return F.array_distinct(F.when((shorter < own) & (shorter >= SHORTEST), F.concat(keys(own), keys(shorter))).otherwise(keys(own)))
 
-def repeated_lines(documents: DataFrame, spread: int = SPREAD) -> DataFrame:
-    """Lines that stand in documents of at least ``spread`` different line counts, and the first of these.
 
-    Copies of a document have as many lines as it has, so their lines do not
-    count as repeated: whole copies are a matter for document deduplication.
+def link_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges that connect the near lines of each key; rows come in order of ``key``.
+
+    A line is compared with a group only until one of its lines is near, so
+    many versions of one line cost one comparison each.
+    """
+    now, groups = None, []
+    for batch in batches:
+        edges = []
+        for key, h, line in zip(*(batch.column(c).to_pylist() for c in ("key", "h", "line")), strict=True):
+            if key != now:
+                now, groups = key, []
+            joined, others = [(h, line)], []
+            for group in groups:
+                other = next((o for o, text in group if within_edits(text, line, EDITS)), None)
+                if other is None:
+                    others.append(group)
+                else:
+                    edges.append((h, other))
+                    group.extend(joined)
+                    joined = group
+            groups = [*others, joined]
+        yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in edges], pa.int64()), "b": pa.array([b for _, b in edges], pa.int64())})
+
+
+def near_lines(lines: DataFrame) -> DataFrame:
+    """Groups of lines (``h``, ``line``) that steps of up to ``EDITS`` edits connect: ``h`` and ``kin``, the same in a group.
+
+    Lines without a near one are left out.
     """
-    lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    each = documents.select("doc_id", F.size(lines).alias("lines"), F.explode(lines).alias("line")).where("trim(line) <> ''")
-    counted = each.groupBy(F.xxhash64("line").alias("h"), "lines").agg(F.min("doc_id").alias("first"))
-    common = counted.groupBy("h").agg(F.count("*").alias("n"), F.min("first").alias("first")).where(F.col("n") >= spread).select("h", "first")
-    texts = each.select("line", F.xxhash64("line").alias("h")).join(stored(common, "lines"), "h")
-    return texts.groupBy("h").agg(F.min("line").alias("line"), F.min("first").alias("first"))
+    keyed = lines.select("h", F.explode(segment_keys(F.col("line"))).alias("key"))
+    shared = stored(keyed.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1").select("key", "h"), "keys")
+    sorted_rows = shared.join(lines, "h").repartition("key").sortWithinPartitions("key")
+    edges = stored(sorted_rows.mapInArrow(link_near, "a long, b long"), "edges")
+    return stars(edges).select(F.col("node").alias("h"), F.col("root").alias("kin"))
 
 
-def remove_repeated_lines(documents: DataFrame, spread: int = SPREAD, edits: int = EDITS) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with the repeated lines taken out of ``text``, and ``lines_removed``.
 
-    A line goes if it is a repeated line or within ``edits`` of one; the first
-    document that has a repeated line keeps it once. Other columns stay; a null
-    text stays null, and blank lines stay. The repeated lines go to the tasks in
-    parts of about ``INDEX_LINES`` lines or
-    ``INDEX_CHARS`` characters, one pass over the documents for each.
+    Lines within ``EDITS`` of each other are versions of one line. It is repeated
+    if two different documents have it, and then stays only once: in its most
+    frequent version, where that stands first by document id. Documents that
+    agree in all lines are copies and count as one: whole copies are a matter for
+    document deduplication. Other columns stay; a null text stays null, and blank
+    lines stay.
     """
-    found = stored(repeated_lines(documents, spread), "repeated")
-    lines, chars = found.agg(F.count("*"), F.coalesce(F.sum(F.length("line")), F.lit(0))).first()
-    parts = max(1, ceil(lines / INDEX_LINES), ceil(chars / INDEX_CHARS))
-    rows = documents.withColumn("lines_removed", F.lit(0).cast("long"))
-    for part in range(parts):
-        table = {r.line: r.first for r in found.where(F.pmod("h", F.lit(parts)) == part).collect()}
-        rows = without_lines(stored(rows, "documents") if part else rows, table, edits)
-    return rows
-
-
-def without_lines(documents: DataFrame, firsts: dict[str, int | None], edits: int) -> DataFrame:
-    """Take out lines near those of ``firsts``, but for their first stand in the document named there."""
-    shared = documents.sparkSession.sparkContext.broadcast(firsts)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_of = shared.value
-        index, known = LineIndex(list(first_of), edits), {}
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                texts, removed = [], []
-                for doc_id, text, before in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "lines_removed")), strict=True):
-                    kept, own = [], set()
-                    lines = (text or "").split("\n")
-                    for line in lines:
-                        if len(known) > 20_000:
-                            known = {}
-                        near = known.get(line)
-                        if near is None:
-                            near = known[line] = bool(line.strip()) and index.near(line)
-                        if near and line in first_of and first_of[line] == doc_id and line not in own:
-                            own.add(line)
-                            near = False
-                        if not near:
-                            kept.append(line)
-                    texts.append(None if text is None else "\n".join(kept))
-                    removed.append(before + len(lines) - len(kept))
-                columns = {name: part.column(name) for name in part.schema.names}
-                columns |= {"text": pa.array(texts, pa.string()), "lines_removed": pa.array(removed, pa.int64())}
-                yield pa.RecordBatch.from_pydict(columns)
-
-    return documents.mapInArrow(cut, documents.schema)
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "documents")
+    split = F.split("text", "\n")
+    each = rows.select("_row", "doc_id", F.posexplode(split).alias("pos", "line"))
+    h = F.when(F.trim("line") != "", F.xxhash64("line")).alias("h")
+    long = each.select(h, "line").where((F.length("line") >= SHORTEST) & F.col("h").isNotNull())
+    kin = near_lines(stored(long.groupBy("h").agg(F.min("line").alias("line")), "lines"))
+
+    stands = each.select("_row", "doc_id", "pos", h).join(kin, "h", "left").withColumn("kin", F.coalesce("kin", "h"))
+    alike = F.bit_xor(F.xxhash64("pos", "kin")).over(Window.partitionBy("_row"))
+    stands = stored(stands.withColumn("alike", alike), "stands")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row", "pos")
+    versions = stands.where("h is not null").groupBy("kin", "h").agg(F.count("*").alias("n"), F.min(place).alias("first"), F.min("alike").alias("low"), F.max("alike").alias("high"))
+    best = F.min(F.struct((-F.col("n")).alias("n"), "first"))["first"]
+    repeated = versions.groupBy("kin").agg(best.alias("kept"), F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high")
+    repeated = repeated.select("kin", F.col("kept._row").alias("kept_row"), F.col("kept.pos").alias("kept_pos"))
+
+    gone = F.col("kept_row").isNotNull() & ~((F.col("_row") == F.col("kept_row")) & (F.col("pos") == F.col("kept_pos")))
+    marked = stands.join(repeated, "kin", "left").select("_row", "pos", F.coalesce(gone, F.lit(False)).alias("gone"))
+    marks = marked.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("pos", "gone")))["gone"].alias("_gone"), F.count_if("gone").alias("lines_removed")).where("lines_removed > 0")
+    kept = F.array_join(F.filter(split, lambda line, k: ~F.col("_gone")[k]), "\n")
+    joined = rows.join(stored(marks, "marks"), "_row", "left")
+    return joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)).select(*documents.columns, F.coalesce("lines_removed", F.lit(0)).alias("lines_removed"))
 
 
 def document_lines(spark: SparkSession, base_dir: str) -> DataFrame:

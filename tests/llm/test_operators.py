@@ -156,6 +156,16 @@ def test_repeated_lines(spark):
     assert got[20].text is None and got[21].text == ""
 
 
+def lines_after(spark, texts: list[str]) -> list[str]:
+    rows = [(k, text, "x") for k, text in enumerate(texts)]
+    return [r.text for r in sorted(lines.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect(), key=lambda r: r.doc_id)]
+
+
+def test_lines_of_two_documents(spark):
+    copy = "one line\nof a copy"
+    assert lines_after(spark, ["a\nshared", "b\nshared", copy, copy]) == ["a\nshared", "b", copy, copy]
+
+
 def test_contaminated(spark, documents, texts):
     items = spark.createDataFrame([(1, " ".join(texts[2][1].split()[30:90])), (2, "never seen in any of these texts"), (3, None), (4, "one")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.start for r in decontamination.contaminated(documents, items).collect()}
