@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import chat, decontamination, lines, packing, passages, search, simhash, suffixes, token_counts, toxicity
 
@@ -166,6 +167,27 @@ def test_lines_of_two_documents(spark):
     assert lines_after(spark, ["a\nshared", "b\nshared", copy, copy]) == ["a\nshared", "b", copy, copy]
 
 
+def test_versions_of_a_line_stay_once(spark):
+    footers = [f"Made-up footer of the pages, number {k}" for k in range(10, 40)]
+    got = lines_after(spark, [f"text {k}\n{footer}" for k, footer in enumerate(footers)])
+    assert got == [f"text 0\n{footers[0]}", *(f"text {k}" for k in range(1, 30))]
+
+
+def test_near_lines_share_a_key(spark):
+    rng = random.Random(8)
+    pairs = []
+    for _ in range(3000):
+        a = "".join(rng.choice("abcdefgh") for _ in range(rng.randint(24, 60)))
+        b = a
+        for _ in range(2):
+            k = rng.randrange(len(b) + 1)
+            b = b[:k] + rng.choice(["", "x"]) + b[k + rng.randint(0, 1) :]
+        if len(b) >= lines.SHORTEST:
+            pairs.append((a, b))
+    keys = spark.createDataFrame(pairs, "a string, b string").select(lines.segment_keys(F.col("a")).alias("a"), lines.segment_keys(F.col("b")).alias("b"))
+    assert keys.where(~F.arrays_overlap("a", "b")).count() == 0
+
+
 def test_contaminated(spark, documents, texts):
     items = spark.createDataFrame([(1, " ".join(texts[2][1].split()[30:90])), (2, "never seen in any of these texts"), (3, None), (4, "one")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.start for r in decontamination.contaminated(documents, items).collect()}
