@@ -94,11 +94,11 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with the repeated lines taken out of ``text``, and ``lines_removed``.
 
     Lines within ``EDITS`` of each other are versions of one line. It is repeated
-    if two different documents have it, and then stays only once: in its most
-    frequent version, where that stands first by document id. Documents that
-    agree in all lines are copies and count as one: whole copies are a matter for
-    document deduplication. Other columns stay; a null text stays null, and blank
-    lines stay.
+    if two different documents have it. Then each version that two different
+    documents have stays once, where it stands first by document id; without such
+    a version the most frequent one does. Documents that agree in all lines are
+    copies and count as one: whole copies are a matter for document deduplication.
+    Other columns stay; a null text stays null, and blank lines stay.
     """
     rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "documents")
     split = F.split("text", "\n")
@@ -112,12 +112,15 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     stands = stored(stands.withColumn("alike", alike), "stands")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row", "pos")
     versions = stands.where("h is not null").groupBy("kin", "h").agg(F.count("*").alias("n"), F.min(place).alias("first"), F.min("alike").alias("low"), F.max("alike").alias("high"))
-    best = F.min(F.struct((-F.col("n")).alias("n"), "first"))["first"]
-    repeated = versions.groupBy("kin").agg(best.alias("kept"), F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high")
-    repeated = repeated.select("kin", F.col("kept._row").alias("kept_row"), F.col("kept.pos").alias("kept_pos"))
-
-    gone = F.col("kept_row").isNotNull() & ~((F.col("_row") == F.col("kept_row")) & (F.col("pos") == F.col("kept_pos")))
-    marked = stands.join(repeated, "kin", "left").select("_row", "pos", F.coalesce(gone, F.lit(False)).alias("gone"))
+    group = Window.partitionBy("kin")
+    best = F.min(F.struct((F.col("low") == F.col("high")).alias("alone"), (-F.col("n")).alias("n"), "first")).over(group)["first"]
+    grouped = versions.select("h", "first", (F.col("low") != F.col("high")).alias("stays"), best.alias("best"), (F.min("low").over(group) != F.max("high").over(group)).alias("repeated"))
+    stays = F.col("stays") | (F.col("first") == F.col("best"))
+    repeated = grouped.where("repeated").select("h", "repeated", F.when(stays, F.col("first")).alias("kept"))
+
+    kept_here = (F.col("_row") == F.col("kept._row")) & (F.col("pos") == F.col("kept.pos"))
+    gone = F.col("repeated").isNotNull() & ~F.coalesce(kept_here, F.lit(False))
+    marked = stands.join(repeated, "h", "left").select("_row", "pos", gone.alias("gone"))
     marks = marked.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("pos", "gone")))["gone"].alias("_gone"), F.count_if("gone").alias("lines_removed")).where("lines_removed > 0")
     kept = F.array_join(F.filter(split, lambda line, k: ~F.col("_gone")[k]), "\n")
     joined = rows.join(stored(marks, "marks"), "_row", "left")

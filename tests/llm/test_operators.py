@@ -173,6 +173,12 @@ def test_versions_of_a_line_stay_once(spark):
     assert got == [f"text 0\n{footers[0]}", *(f"text {k}" for k in range(1, 30))]
 
 
+def test_each_repeated_version_stays_once(spark):
+    old, new = (f"Made-up licence of this text, version {k}" for k in "12")
+    got = lines_after(spark, [f"text {k}\n{version}" for k, version in enumerate([old, new, old, new])])
+    assert got == [f"text 0\n{old}", f"text 1\n{new}", "text 2", "text 3"]
+
+
 def test_near_lines_share_a_key(spark):
     rng = random.Random(8)
     pairs = []
