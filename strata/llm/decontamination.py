@@ -38,8 +38,9 @@ def common_weight(a: Column, b: Column) -> Column:
 def contaminated(documents: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Documents that hold a near-copy of a benchmark item: ``doc_id, item_id, start, similarity``.
 
-    For each shingle that a document shares with an item (``item_id``, ``text``),
-    the window as long as the item that lines the two up is a candidate. Its
+    The windows as long as an item (``item_id``, ``text``) that begin with one of
+    its shingles are candidates: a window that begins otherwise loses nothing by
+    moving on to the next one. Enough of the item's shingles must follow, and the
     SimHash must be near the item's; then the exact similarity counts: common
     shingles over all shingles, with their multiplicity. The best window of each
     document and item is returned, ``start`` being its first word from 0.
@@ -49,13 +50,17 @@ def contaminated(documents: DataFrame, items: DataFrame, similarity: float = SIM
     """
     held = items.select("item_id", shingles(F.col("text")).alias("asked")).where("item_id is not null and size(asked) > 0").distinct()
     held = stored(held.withColumn("print", fingerprint(F.col("asked"))), "items")
-    wanted = held.select("item_id", F.posexplode("asked").alias("at", "h"))
+    wanted = held.select("item_id", F.size("asked").alias("length"), F.explode("asked").alias("h")).distinct()
     small = wanted.count() <= BROADCAST_ROWS
     hinted = F.broadcast(wanted) if small else wanted
 
     texts = documents.select("doc_id", "text").where("doc_id is not null")
     stands = texts.select("doc_id", F.posexplode(shingles(F.col("text"))).alias("pos", "h")).join(hinted, "h")
-    starts = stored(stands.select("doc_id", "item_id", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start")).distinct(), "starts")
+    places = stands.groupBy("doc_id", "item_id", "length").agg(F.sort_array(F.collect_set("pos")).alias("places"))
+    # a similar window has this many shingles of the item, also if the document ends before the window does
+    least = F.greatest(F.ceil(F.col("length") * similarity - 1e-9).cast("int"), F.lit(1))
+    dense = F.filter("places", lambda pos, k: F.get("places", k + least - 1) < pos + F.col("length"))
+    starts = stored(places.select("doc_id", "item_id", F.explode(dense).alias("start")).distinct(), "starts")
     found = starts.select("doc_id").distinct()
     hashed = stored(texts.join(found, "doc_id").select("doc_id", shingles(F.col("text")).alias("all")), "shingles")
     windows = starts.join(held, "item_id").join(hashed, "doc_id").withColumn("window", F.slice("all", F.col("start") + 1, F.size("asked"))).drop("all")

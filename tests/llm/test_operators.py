@@ -200,6 +200,15 @@ def test_contaminated(spark, documents, texts):
     assert got[2, 1] == 30 and (7, 1) in got and {i for _, i in got} == {1}
 
 
+def test_contaminated_between_alignments(spark):
+    words = [f"w{k}" for k in range(84)]
+    other = [f"x{k}" for k in range(24)]
+    text = " ".join([*other[:10], *words[2:42], *other[10:14], *words[42:82], *other[14:]])
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    (found,) = decontamination.contaminated(spark.createDataFrame([(5, text, "x")], SCHEMA), items).collect()
+    assert found.start == 10 and found.similarity == 72 / 88
+
+
 def test_packing(spark, documents, texts):
     from tokenizers import Tokenizer
 
