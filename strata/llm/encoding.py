@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import lru_cache, partial
 from os import environ
 
@@ -15,6 +16,7 @@ from strata.llm.words import WordMemo, distinct_words, ragged_take
 # Letters that lower-casing and composition map to single letters: such a word is one unit of the split pattern.
 PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 ENDING = ".,!?;:"
+SPECIAL = "<|"  # begins each special token
 ALPHANUMERIC = np.array([chr(c).isascii() and chr(c).isalnum() for c in range(256)])
 JOINED = 200
 
@@ -30,7 +32,6 @@ def word_tokenizer(path: str, end_mark: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     vocabulary = tokenizer.get_vocab(with_added_tokens=False)
     ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
     ends_word[[i for token, i in vocabulary.items() if token.endswith(end_mark)]] = True
@@ -60,11 +61,12 @@ class WordEncoder:
     """Encodes each distinct word once.
 
     The tokenizer drops white space and marks the last token of each word, so
-    ids of a text are the ids of its words in order.
+    ids of a text are the ids of its words in order. ``encode`` returns the ids
+    (32-bit) of new words; by default the tokenizer of the file ``path`` does.
     """
 
-    def __init__(self, path: str, end_mark: str = "</w>"):
-        self.memo = WordMemo(partial(word_ids, path, end_mark), 300_000)
+    def __init__(self, path: str, end_mark: str = "</w>", encode: Callable[[list[str]], list[bytes]] | None = None):
+        self.memo = WordMemo(encode or partial(word_ids, path, end_mark), 300_000)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` (null: none) in one array, and where each text's ids start and end."""
@@ -88,7 +90,8 @@ def split_endings(words: pa.Array) -> tuple[pa.Array, list[str], np.ndarray]:
 
     Returns the lower-case cores, the distinct endings and the index of each
     word's ending. Only after a letter or digit is an ending a unit of its own;
-    other words stay whole, with an empty ending.
+    other words stay whole, with an empty ending. Case stays where it tells a
+    special token from text.
     """
     offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]
     data = np.frombuffer(words.buffers()[2], np.uint8)
@@ -105,4 +108,5 @@ def split_endings(words: pa.Array) -> tuple[pa.Array, list[str], np.ndarray]:
         key[more] = key[more] * 256 + data[offsets[:-1][more] + kept[more] + k - 1]
     endings, tail_of = np.unique(key, return_inverse=True)
     tails = [int(e).to_bytes(8, "big").lstrip(b"\0").decode() for e in endings]
-    return pc.ascii_lower(pc.if_else(pa.array(split), bare, words)), tails, tail_of
+    cores = pc.if_else(pa.array(split), bare, words)
+    return pc.if_else(pc.match_substring(cores, SPECIAL), cores, pc.ascii_lower(cores)), tails, tail_of

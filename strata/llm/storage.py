@@ -43,3 +43,14 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     with lean_jobs(spark):
         rows.write.option("compression", "zstd").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def shared_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Write a file to the shared folder and let each executor fetch it once; returns its name for ``SparkFiles``."""
+    where = fresh_dir(spark, name)
+    target = spark._jvm.org.apache.hadoop.fs.Path(where)
+    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target)
+    out.write(bytearray(content))
+    out.close()
+    spark.sparkContext.addFile(where)
+    return where.rsplit("/", 1)[-1]
