@@ -9,6 +9,7 @@ from strata.operators.frames import (
     value_periods_back,
 )
 from strata.operators.quality import (
+    broken_rules,
     count_side_output,
     expect_drop,
     expect_fail,
@@ -27,6 +28,7 @@ from strata.operators.ranking import (
 )
 
 __all__ = [
+    "broken_rules",
     "count_side_output",
     "expect_drop",
     "expect_fail",

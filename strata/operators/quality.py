@@ -36,11 +36,16 @@ def all_pass(rules: Rules) -> Column:
     return cond
 
 
+def broken_rules(rules: Rules) -> Column:
+    """The names of the rules that a row breaks, as an array."""
+    return F.array_compact(F.array(*(F.when(~passes(p), F.lit(name)) for name, p in rules.items())))
+
+
 def expect_drop(df: DataFrame, rules: Rules) -> DataFrame:
     """Keep only rows that pass every rule."""
-    if not rules:
-        return df
-    return df.filter(all_pass(rules))
+    for predicate in rules.values():
+        df = df.filter(predicate)  # a filter drops NULL results too, and a plain predicate reaches the scan
+    return df
 
 
 def expect_fail(df: DataFrame, rules: Rules, table: str) -> DataFrame:
@@ -57,13 +62,17 @@ def expect_fail(df: DataFrame, rules: Rules, table: str) -> DataFrame:
     return df.filter(check.otherwise(F.lit(True)))
 
 
-def expect_warn(df: DataFrame, rules: Rules, table: str) -> DataFrame:
-    """Keep all rows; count violations of each rule as observed metrics."""
+def expect_warn(df: DataFrame, rules: Rules, table: str, among: str | Column = "true") -> DataFrame:
+    """Keep all rows; count violations of each rule as observed metrics.
+
+    Only rows ``among`` which are checked are counted.
+    """
     if not rules:
         return df
     observation = Observation(f"{table}_warn_{uuid.uuid4().hex[:8]}")
-    metrics = [F.count(F.lit(1)).alias("rows_checked")]
-    metrics += [F.count_if(~passes(p)).alias(name) for name, p in rules.items()]
+    checked = passes(among)
+    metrics = [F.count_if(checked).alias("rows_checked")]
+    metrics += [F.count_if(checked & ~passes(p)).alias(name) for name, p in rules.items()]
     _WARNINGS[table] = observation
     return df.observe(observation, *metrics)
 

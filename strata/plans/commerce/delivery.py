@@ -35,10 +35,16 @@ ROLLUP_COLUMNS = [
     "seller_city_std", "seller_state", "seller_lat", "seller_lng",
 ]
 DELIVERY_WARN = {
-    "customer_present": "customer_id IS NOT NULL",
-    "known_status": "order_status IN ({})".format(", ".join(f"'{s}'" for s in KNOWN_STATUSES)),
+    "customer_id_not_null": "customer_id IS NOT NULL",
+    "valid_order_status": "order_status IN ({})".format(", ".join(f"'{s}'" for s in KNOWN_STATUSES)),
 }
-SELLER_WARN = {"seller_present": "seller_id IS NOT NULL"}
+SELLER_WARN = {"seller_id_not_null": "seller_id IS NOT NULL"}
+
+
+def delay_days(status, delivered_at, estimated_at) -> Column:
+    """Days from the estimated to the actual delivery date; NULL for orders that are not delivered."""
+    delivered = F.lower(F.trim(status)) == "delivered"
+    return F.when(delivered, F.datediff(utc_date(delivered_at), utc_date(estimated_at)))
 
 
 def delivery_facts(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -81,7 +87,7 @@ def delivery_facts(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .withColumn("is_delivered", F.when(delivered, 1).otherwise(0))
         .withColumn("has_actual_delivery_ts", F.when(has_actual, 1).otherwise(0))
         .withColumn("has_estimated_delivery_ts", F.when(has_estimate, 1).otherwise(0))
-        .withColumn("delivery_delta_days", F.when(delivered, F.datediff(actual, estimate)))
+        .withColumn("delivery_delta_days", delay_days(status, "order_delivered_customer_ts", "order_estimated_delivery_ts"))
         .withColumn("purchase_to_delivery_days", F.datediff(actual, purchase))
         .withColumn("carrier_to_customer_days", F.datediff(actual, carrier))
         .withColumn("estimated_lead_time_days", F.datediff(estimate, purchase))

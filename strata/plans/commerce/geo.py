@@ -23,7 +23,7 @@ CUSTOMER_COLUMNS = [
 SELLER_COLUMNS = [
     "seller_id", "seller_zip_code_prefix", "seller_city_std", "seller_state", "seller_lat", "seller_lng",
 ]
-STATE_RULES = {"state_two_letters": "length(geo_state) = 2"}
+STATE_RULES = {"valid_state": "length(geo_state) = 2"}
 
 
 def zip_centroids(zip_geo: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.commerce.raw import RAW_RULES
-from strata.sources import Manifest, SourceEntry, ingest, labelled_samples, load_counts, write_table
+from strata.sources import Manifest, SourceEntry, ingest, labelled_samples, load, load_counts
 from strata.tables import COMMERCE_TABLES, read_table
 
 COMMERCE_MANIFEST = Manifest(
@@ -29,9 +29,7 @@ def commerce_bronze_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Kept rows are counted in the stored tables.
     """
-    loaded = commerce_raw_tables(spark, base_dir)
-    for name, source in loaded.items():
-        write_table(source.table, f"commerce_bronze.{name}", f"raw rows of {name}", {"quality": "bronze"}, mode=source.entry.load_mode)
+    loaded = load(spark, COMMERCE_MANIFEST.with_base_path(base_dir), "commerce_bronze")
     read = load_counts(loaded).select("table_name", "rows_read")
     kept = [spark.table(f"commerce_bronze.{name}").agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_kept")) for name in loaded]
     return read.join(reduce(DataFrame.unionByName, kept), "table_name")

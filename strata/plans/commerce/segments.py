@@ -20,6 +20,7 @@ from strata.operators import (
     with_anchor,
 )
 from strata.plans.commerce.raw import raw
+from strata.session import materialize
 from strata.tables import read_table
 
 ORDER_COLUMNS = [
@@ -39,8 +40,11 @@ PURCHASE_PRESENT = {"purchase_time_present": "order_purchase_timestamp IS NOT NU
 
 
 def order_totals_of(lines: DataFrame) -> DataFrame:
-    """Price plus freight per order from all lines (negative prices count)."""
-    return lines.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+    """Price plus freight per order from all lines (negative prices count).
+
+    A line without order id stops the job: its value belongs to an order that would lack it.
+    """
+    return expect_fail(lines, ORDER_PRESENT, "order_totals").groupBy("order_id").agg(
         money_sum(F.col("price") + F.col("freight_value")).alias("total_price")
     )
 
@@ -194,7 +198,7 @@ def drilldown(person: DataFrame, buyers: DataFrame, orders: DataFrame, lines: Da
 # Inputs shared by the segmentation jobs.
 
 def totals_from(spark: SparkSession, base_dir: str) -> DataFrame:
-    return order_totals_of(raw(spark, base_dir, "order_lines"))
+    return order_totals_of(read_table(spark, base_dir, "order_lines"))
 
 
 def trailing_from(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -215,7 +219,7 @@ def volume_from(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price plus freight per order from all lines; stops on a NULL order id."""
-    return expect_fail(totals_from(spark, base_dir), ORDER_PRESENT, "order_totals")
+    return totals_from(spark, base_dir)
 
 
 def trailing_12m_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -234,8 +238,11 @@ def customer_order_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Personas from value and volume tiers; stops on an unknown persona."""
-    trailing = trailing_from(spark, base_dir)
+    """Personas from value and volume tiers; stops on an unknown persona.
+
+    Both tiers start from the trailing orders, which are stored once for them.
+    """
+    trailing = materialize(trailing_from(spark, base_dir).select("customer_unique_id", "total_price"))
     out = personas(value_segments(trailing), volume_segments(trailing))
     return expect_fail(out, PERSONA_RULES, "customer_segmentation")
 

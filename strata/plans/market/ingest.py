@@ -4,17 +4,21 @@ table sink."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import expect_drop
 from strata.plans.market.series import unified_from
 from strata.sources import require_non_empty, write_table
+from strata.sources.catalog import describe_table, new_folder, point_table
 from strata.tables import read_table
 
 # Raw-load rules of every market source.
 MARKET_RAW_RULES = {"valid_date": "Date IS NOT NULL", "positive_close": "Close > 0"}
-VIX_SOURCE = "VOL_INDEX.csv"
+VIX_SOURCE, VIX_TABLE = "VOL_INDEX.csv", "raw_vol_index"
 NAMED_FILES = 20  # so many wrong files an error names at most
 MARKET_RAW_COLUMNS = [
     "source_file", "Date", "Open", "High", "Low", "Close", "Volume", "Turnover", "PE", "PB",
@@ -38,25 +42,54 @@ def registered_bars(bars: DataFrame, registry: DataFrame) -> DataFrame:
     return bars
 
 
-def market_raw_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """The checked raw rows of the bar files and of the volatility index, with their load time.
-
-    All bar files make one table, to be stored partitioned by ``source_file``.
-    """
+def market_raw_rows(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The checked raw rows of all bar files and of the volatility index, with their load time."""
     bars = registered_bars(read_table(spark, base_dir, "index_bars"), read_table(spark, base_dir, "index_registry"))
     vix = read_table(spark, base_dir, "vol_index_bars")
     require_non_empty({VIX_SOURCE: vix})
-    return {
-        name: expect_drop(rows, MARKET_RAW_RULES).withColumn("ingestion_ts", F.current_timestamp())
-        for name, rows in {"raw_index_bars": bars, "raw_vol_index": vix}.items()
-    }
+    bars, vix = (expect_drop(rows, MARKET_RAW_RULES).withColumn("ingestion_ts", F.current_timestamp()) for rows in (bars, vix))
+    return bars, vix.withColumn("source_file", F.lit(VIX_SOURCE))
+
+
+def raw_table_name(source_file: Column) -> Column:
+    """``raw_`` and the file's name without its ending, in lower case, with ``_`` for all but letters and digits."""
+    stem = F.regexp_replace(F.lower(source_file), r"\.[a-z]+$", "")
+    return F.concat(F.lit("raw_"), F.regexp_replace(stem, "[^a-z0-9]+", "_"))
+
+
+@dataclass
+class MarketRaw:
+    bars: DataFrame  # the stored rows of all bar files
+    vix: DataFrame
+    tables: list[str]  # names, one for each source file
+
+
+def store_market_raw(spark: SparkSession, base_dir: str, location: str | None = None, database: str = "market_bronze") -> MarketRaw:
+    """Store one raw table for each source file.
+
+    All bar files are read and written in one job, with a folder for each file;
+    then every folder gets its table name.
+    """
+    bars, vix = market_raw_rows(spark, base_dir)
+    names = read_table(spark, base_dir, "index_registry").select("source_file", raw_table_name(F.col("source_file")).alias("name")).distinct().collect()
+    twice = [name for name, n in Counter([VIX_TABLE, *(r.name for r in names)]).items() if n > 1]
+    if twice:
+        raise ValueError(f"several source files would be stored as {', '.join(sorted(twice))}")
+    folder = new_folder(spark, f"{database}.bars", location)
+    bars.withColumn("raw_table", raw_table_name(F.col("source_file"))).hint("rebalance", "raw_table").write.partitionBy("raw_table").parquet(folder)
+    for row in names:
+        table = f"{database}.{row.name}"
+        point_table(spark, table, f"{folder}/raw_table={row.name}", bars.schema)
+        describe_table(spark, table, f"raw rows of {row.source_file}", {"quality": "bronze"})
+    vix_table = f"{database}.{VIX_TABLE}"
+    stored_vix = write_table(vix, vix_table, f"raw rows of {VIX_SOURCE}", {"quality": "bronze"}, location)
+    return MarketRaw(spark.read.schema(bars.schema).parquet(folder), stored_vix, [*(f"{database}.{r.name}" for r in names), vix_table])
 
 
 def market_bronze_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw rows of every market source, stacked with their source file's name."""
-    raw = market_raw_tables(spark, base_dir)
-    vix = raw["raw_vol_index"].withColumn("source_file", F.lit(VIX_SOURCE))
-    return raw["raw_index_bars"].unionByName(vix, allowMissingColumns=True).select(*MARKET_RAW_COLUMNS)
+    """Store the raw tables of every market source; returns their rows, stacked."""
+    raw = store_market_raw(spark, base_dir)
+    return raw.bars.unionByName(raw.vix, allowMissingColumns=True).select(*MARKET_RAW_COLUMNS)
 
 
 def table_write_readback(spark: SparkSession, base_dir: str, name: str = "market_silver.index_daily_unified",

@@ -29,7 +29,8 @@ LEADER_COLUMNS = [
     "relative_strength", "sector_rank_in_month",
 ]
 MONTHLY_RULES = {"monthly_return_range": "monthly_return_pct IS NULL OR monthly_return_pct BETWEEN -60 AND 60"}
-LABEL_RULES = {"position_label_present": "position_label IS NOT NULL"}
+LABEL_RULES = {"position_label_not_null": "position_label IS NOT NULL"}
+PERIOD_RULES = {"trade_month_date_not_null": "trade_month_date IS NOT NULL"}
 
 
 def period_bars(daily: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ VOL_COLUMNS = [
     "vix_close", "vix_regime",
 ]
 TRUE_RANGE_RULES = {"true_range_non_negative": "true_range IS NULL OR true_range >= 0"}
-DRAWDOWN_RULES = {"drawdown_not_positive": "drawdown_pct IS NULL OR drawdown_pct <= 0"}
+DRAWDOWN_RULES = {"drawdown_non_positive": "drawdown_pct IS NULL OR drawdown_pct <= 0"}
 
 
 def high_low_spread(df: DataFrame) -> DataFrame:

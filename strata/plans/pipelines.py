@@ -5,9 +5,10 @@ layer) and later tables read the written table back, so every plan starts
 from stored files rather than re-deriving its inputs, and lineage stays short.
 Tables that do not depend on each other are written concurrently, in waves.
 A refresh writes each table in full before its name is pointed to the new files.
-Every table is checked as it is written: a row that breaks a rule of ``MUST``
-stops the refresh, those that break one of ``SHOULD`` are counted
-(``strata.operators.quality.warnings`` returns the counts by table name).
+Every table is checked as it is written, by the rules in ``strata.plans.rules``:
+some stop the refresh, some keep rows out of the table, which are stored with the
+names of the rules they broke in the ``<product>_rejected`` database, and some
+only count (``strata.operators.quality.warnings`` returns these counts by table name).
 """
 
 from __future__ import annotations
@@ -19,43 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import expect_fail, expect_warn, violation_counts
+from strata.operators.quality import all_pass
 from strata.plans.commerce import delivery, geo, revenue, segments
 from strata.plans.commerce.ingest import commerce_raw_tables
 from strata.plans.market import features, rotation, series, trends, volatility
-from strata.plans.market.ingest import market_raw_tables
-from strata.sources import write_table
-
-
-PARTITIONS = {"raw_index_bars": ["source_file"]}
-MUST = {
-    "payments_clean": revenue.ORDER_PRESENT,
-    "payments_per_order": revenue.ROLLUP_FAIL,
-    "order_items_revenue": revenue.ORDER_PRESENT,
-    "orders_revenue": revenue.ORDER_PRESENT,
-    "order_totals": segments.ORDER_PRESENT,
-    "trailing_12m_orders": segments.ORDER_PRESENT,
-    "customer_segmentation": segments.PERSONA_RULES,
-}
-SHOULD = {
-    "vix_daily_clean": series.VIX_RULES,
-    "index_daily_unified": series.OHLC_RULES,
-    "index_trends_daily": series.RETURN_RULES,
-    "index_volatility_daily": volatility.TRUE_RANGE_RULES | volatility.DRAWDOWN_RULES,
-    "sector_monthly_returns": rotation.MONTHLY_RULES,
-    "sector_leaders_laggards": rotation.LABEL_RULES,
-    "index_monthly_trends": trends.MONTHLY_RULES,
-    "geo_zip_centroids": geo.STATE_RULES,
-    "payments_clean": revenue.PAYMENT_WARN,
-    "product_catalog": revenue.CATEGORY_WARN,
-    "order_items_revenue": revenue.ITEM_WARN,
-    "orders_revenue": revenue.ORDER_WARN,
-    "revenue_monthly": revenue.REVENUE_WARN,
-    "revenue_by_category_month": revenue.CATEGORY_MONTH_WARN,
-    "revenue_by_state_month": revenue.REVENUE_WARN,
-    "revenue_by_payment_type_month": revenue.REVENUE_WARN,
-    "delivery_orders": delivery.DELIVERY_WARN,
-    "delivery_order_seller": delivery.SELLER_WARN,
-}
+from strata.plans.market.ingest import store_market_raw
+from strata.plans.rules import DROP, FATAL, WARN, rule_report
+from strata.sources import write_checked_table, write_table
 
 
 class Publisher:
@@ -76,11 +47,12 @@ class Publisher:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {product}_{layer}")
 
     def _write(self, layer: str, name: str, df: DataFrame, mode: str) -> DataFrame:
-        checked = expect_warn(expect_fail(df, MUST.get(name, {}), name), SHOULD.get(name, {}), name)
-        return write_table(
-            checked, f"{self.product}_{layer}.{name}", f"{self.product} {layer} table {name}",
-            properties={"quality": layer}, location=self.root, mode=mode, partition_by=PARTITIONS.get(name),
-        )
+        drop = DROP.get(name, {})
+        checked = expect_warn(expect_fail(df, FATAL.get(name, {}), name), WARN.get(name, {}), name, among=all_pass(drop))
+        table, comment, properties = f"{self.product}_{layer}.{name}", f"{self.product} {layer} table {name}", {"quality": layer}
+        if drop:
+            return write_checked_table(checked, table, f"{self.product}_rejected.{name}", drop, comment, properties, self.root)
+        return write_table(checked, table, comment, properties, self.root, mode=mode)
 
     def wave(self, tables: dict[tuple[str, str], DataFrame], modes: dict[str, str] | None = None) -> dict[str, DataFrame]:
         """Write ``{(layer, name): df}`` concurrently; returns the tables read back by name."""
@@ -94,6 +66,12 @@ class Publisher:
         self.written += [(layer, f"{self.product}_{layer}.{name}") for layer, name in tables]
         return out
 
+    def rule_report(self) -> DataFrame:
+        """How the rules of the written tables were kept, counted in what is stored."""
+        tables = {name.split(".")[1]: self.spark.table(name) for _, name in self.written}
+        rejected = {name: self.spark.table(f"{self.product}_rejected.{name}") for name in DROP if name in tables}
+        return rule_report(tables, rejected)
+
     def summary(self) -> DataFrame:
         parts = [
             self.spark.table(t).agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -107,13 +85,13 @@ class Publisher:
 def run_market_refresh(spark: SparkSession, base_dir: str, root: str | None = None, parallelism: int = 4) -> Publisher:
     """Write every market table under ``root`` (default: the warehouse); returns the publisher with what it wrote."""
     pub = Publisher(spark, "market", root, parallelism)
-    raw = market_raw_tables(spark, base_dir)
-    bronze = pub.wave({("bronze", name): rows for name, rows in raw.items()})
+    bronze = store_market_raw(spark, base_dir, root)
+    pub.written += [("bronze", name) for name in bronze.tables]
     registry = spark.read.parquet(f"{base_dir.rstrip('/')}/index_registry.parquet")
 
     t = pub.wave({
-        ("silver", "vix_daily_clean"): series.clean_vix(bronze["raw_vol_index"]),
-        ("silver", "index_daily_unified"): series.unify_bars(bronze["raw_index_bars"], registry),
+        ("silver", "vix_daily_clean"): series.clean_vix(bronze.vix),
+        ("silver", "index_daily_unified"): series.unify_bars(bronze.bars, registry),
     })
     vix, unified = t["vix_daily_clean"], t["index_daily_unified"]
     daily = pub.wave({("silver", "index_trends_daily"): series.trend_daily(unified)})["index_trends_daily"]
@@ -158,15 +136,15 @@ def run_commerce_refresh(spark: SparkSession, base_dir: str, root: str | None =
 
     t = pub.wave({
         ("silver", "geo_zip_centroids"): geo.zip_centroids(b["zip_geo"]),
-        ("silver", "payments_clean"): revenue.clean_payments(b["order_payments"]),
+        ("silver", "payments_clean"): revenue.payments_of_orders(b["order_payments"]),
         ("silver", "product_catalog"): revenue.catalog(b["products"], b["category_names"]),
-        ("silver", "order_totals"): segments.order_totals_of(b["order_lines"]),
+        ("silver", "order_totals"): segments.order_totals_of(raw["order_lines"].source),
     })
     t.update(pub.wave({
         ("silver", "customer_geo"): geo.customer_dimension(b["buyers"], t["geo_zip_centroids"]),
         ("silver", "seller_geo"): geo.seller_dimension(b["merchants"], t["geo_zip_centroids"]),
         ("silver", "payments_per_order"): revenue.payments_rollup(t["payments_clean"]),
-        ("silver", "order_items_revenue"): revenue.item_revenue(b["order_lines"], t["product_catalog"]),
+        ("silver", "order_items_revenue"): revenue.lines_with_category(b["order_lines"], t["product_catalog"]),
     }))
     t.update(pub.wave({
         ("silver", "items_per_order"): revenue.items_rollup(t["order_items_revenue"]),
@@ -176,7 +154,7 @@ def run_commerce_refresh(spark: SparkSession, base_dir: str, root: str | None =
     }))
     facts = t["delivery_orders"]
     t.update(pub.wave({
-        ("silver", "orders_revenue"): revenue.order_revenue(
+        ("silver", "orders_revenue"): revenue.all_order_revenue(
             b["shop_orders"], t["items_per_order"], t["payments_per_order"], t["customer_geo"]),
         ("silver", "delivery_order_seller"): delivery.order_seller_base(t["order_seller_rollup"], facts),
         ("silver", "customer_value_percentile"): segments.value_segments(t["trailing_12m_orders"]),
@@ -209,3 +187,9 @@ def market_refresh(spark: SparkSession, base_dir: str, root: str | None = None)
 def commerce_refresh(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Refresh every commerce table; returns (layer, table_name, row_count) per table."""
     return run_commerce_refresh(spark, base_dir, root).summary()
+
+
+def refresh_rule_report(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Refresh both products; returns how many rows of each table each of its rules checked and found wrong."""
+    market, commerce = (run(spark, base_dir, root) for run in (run_market_refresh, run_commerce_refresh))
+    return market.rule_report().unionByName(commerce.rule_report())

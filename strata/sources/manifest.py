@@ -6,12 +6,16 @@ A manifest is ``{"base_path": ..., "files": {file name: entry}}``; an entry has
 ``timestamp_format`` and ``where`` (a filter for datasets that hold several
 sources). Ingestion reads every entry, stops with an error naming any source
 that has no rows (checked for all sources in one job, before rules apply),
-drops rows breaking the entry's rules and stamps the load time.
+drops rows breaking the entry's rules and stamps the load time, one for the whole
+delivery. ``load`` then stores each entry's table, which an entry with load mode
+``append`` extends and any other replaces.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import expect_drop
 from strata.operators.quality import all_pass
+from strata.sources.catalog import write_table
 from strata.sources.files import read_typed_csv
 
 
@@ -101,13 +106,31 @@ def ingest(spark: SparkSession, manifest: Manifest) -> dict[str, IngestedSource]
     """Read, check, filter and stamp every manifest entry; keyed by table name."""
     sources = {e.table_name: (e, read_source(spark, manifest.base_path, e)) for e in manifest.entries}
     require_non_empty({name: df for name, (_, df) in sources.items()})
+    loaded = F.lit(dt.datetime.now(dt.timezone.utc))
     out = {}
     for name, (entry, df) in sources.items():
-        table = expect_drop(df, entry.dq_rules).withColumn("ingestion_ts", F.current_timestamp())
+        table = expect_drop(df, entry.dq_rules).withColumn("ingestion_ts", loaded)
         out[name] = IngestedSource(entry, df, table)
     return out
 
 
+def load(spark: SparkSession, manifest: Manifest, database: str, location: str | None = None, parallelism: int = 4) -> dict[str, IngestedSource]:
+    """Load one delivery: every entry into its own raw table of ``database``, ``parallelism`` of them at a time.
+
+    An empty source stops the load before anything is written. Each table shows
+    the whole delivery or, if its load fails, what it held before.
+    """
+    ingested = ingest(spark, manifest)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+
+    def store(name: str, source: IngestedSource) -> None:
+        write_table(source.table, f"{database}.{name}", f"raw rows of {source.entry.file_name}", {"quality": "bronze"}, location, mode=source.entry.load_mode)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(store, ingested.keys(), ingested.values()))
+    return ingested
+
+
 def load_counts(ingested: dict[str, IngestedSource], label=lambda src: src.entry.table_name) -> DataFrame:
     """Rows read and rows kept per source, one pass over each source."""
     parts = []

@@ -21,6 +21,7 @@ COMMERCE_TABLES = (
     "zip_geo",
 )
 RAW_TABLES = MARKET_TABLES + COMMERCE_TABLES
+HANDOVERS = "seller_handovers"  # an operational log beside the raw sources of the refreshes
 
 
 def table_path(base_dir: str, name: str) -> str:

@@ -9,13 +9,13 @@ import os
 import duckdb
 
 from strata.oracle import APPROXIMATE_COLUMNS, CLOCK_COLUMNS
-from strata.tables import RAW_TABLES
+from strata.tables import HANDOVERS, RAW_TABLES
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_TABLES:
+    for name in (*RAW_TABLES, HANDOVERS):
         path = os.path.join(base_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

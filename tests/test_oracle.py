@@ -4,8 +4,8 @@ import pytest
 
 from strata.oracle import oracle_queries
 from strata.plans import audits
-from strata.plans.commerce import delivery, geo, ingest as commerce_ingest, reports, revenue, segments, service
-from strata.plans.market import checks, features, ingest as market_ingest, risk, rotation, series, trends, volatility
+from strata.plans.commerce import customers, delivery, geo, ingest as commerce_ingest, reports, revenue, segments, sellers, service
+from strata.plans.market import benchmark, checks, features, ingest as market_ingest, risk, rotation, series, trends, volatility
 from tests.compare import compare, duck
 
 QUERIES = {
@@ -80,6 +80,13 @@ QUERIES = {
     "review_complaint_words": service.review_complaint_words,
     "index_drawdown_episodes": risk.index_drawdown_episodes,
     "sector_breadth_daily": risk.sector_breadth_daily,
+    "orders_without_state": revenue.orders_without_state,
+    "category_affinity": customers.category_affinity,
+    "customer_cohort_value": customers.customer_cohort_value,
+    "customer_profile": customers.customer_profile,
+    "seller_churn": sellers.seller_churn,
+    "index_benchmark_beta": benchmark.index_benchmark_beta,
+    "sector_rotation_backtest": benchmark.sector_rotation_backtest,
 }
 
 ORACLES = oracle_queries()
