@@ -227,7 +227,12 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, lexicon_words: i
     tokens inside a text count. Other columns are ignored, repeated rows stay.
     ``lexicon_words`` bounds the lexicon and has no influence on the ids.
     """
-    lexicon = compile_lexicon(documents, tokenizer_file, lexicon_words)
+    encode = encode_with(tokenizer_file, compile_lexicon(documents, tokenizer_file, lexicon_words))
+    return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
+
+
+def encode_with(tokenizer_file: str, lexicon: str):
+    """The work of one task of :func:`encode_documents`."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer_file, lexicon)
@@ -237,7 +242,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, lexicon_words: i
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), lists], names=["doc_id", "ids"])
 
-    return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
+    return encode
 
 
 class Decoder:
@@ -279,6 +284,11 @@ def digest_ids(tokenizer_file: str):
 
 
 def document_encoding(spark: SparkSession, base_dir: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Checksums of the ids of all documents and of what they decode to."""
+    """Checksums of the ids of all documents and of what they decode to.
+
+    One Python worker for each task encodes and decodes; only checksums leave it.
+    """
     file = tokenizer_file or path.join(environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return encode_documents(spark.read.parquet(f"{base_dir}/documents.parquet"), file).mapInArrow(digest_ids(file), DIGESTS)
+    documents = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
+    encode, digest = encode_with(file, compile_lexicon(documents, file, LEXICON_WORDS)), digest_ids(file)
+    return stored(documents.mapInArrow(lambda batches: digest(encode(batches)), DIGESTS), "digests")

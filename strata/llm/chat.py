@@ -18,8 +18,9 @@ OPEN, BODY, CLOSE = "<s>", "<|text|>", "</s>"
 CONTROLS = (OPEN, BODY, CLOSE, "[INST]", "[/INST]")
 TURN = re.compile(f"{re.escape(OPEN)}(.*?){re.escape(BODY)}(.*?){re.escape(CLOSE)}", re.DOTALL)
 LEARNED_ROLE = "assistant"
+LONGEST_BYTES = 64 << 20  # of one row
 
-FORMATTED = "conv_id long, turns int, formatted string, loss_starts array<long>, loss_ends array<long>"
+FORMATTED = "conv_id long, part int, turns int, formatted string, loss_starts array<long>, loss_ends array<long>"
 DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
@@ -60,6 +61,68 @@ def assemble(columns: list[pa.Array | str], rows: int) -> pa.Array:
     return pa.LargeStringArray.from_buffers(rows, pa.py_buffer(bounds), pa.py_buffer(out))
 
 
+def format_turns(turns: pa.RecordBatch, first_part: int) -> pa.RecordBatch:
+    """One row for each conversation of ``turns``; the first one is part ``first_part`` of its conversation."""
+    rows = turns.num_rows
+    roles, texts = escape(turns.column("role")), escape(turns.column("text"))
+    formatted = assemble([OPEN, roles, BODY, texts, CLOSE], rows)
+    first = conversation_starts(turns)
+    turns_of = np.diff(np.append(first, rows))
+    # characters before each turn, from the start of its conversation
+    chars = pc.utf8_length(formatted).to_numpy(zero_copy_only=False)
+    begins = np.cumsum(chars) - chars
+    begins -= np.repeat(begins[first], turns_of)
+    starts = begins + len(OPEN) + pc.utf8_length(roles).to_numpy(zero_copy_only=False) + len(BODY)
+    ends = begins + chars - len(CLOSE)
+    learned = pc.equal(roles, LEARNED_ROLE).to_numpy(zero_copy_only=False)
+    spans = pa.array(np.append(0, np.cumsum(np.add.reduceat(learned.astype(np.int32), first))), pa.int32())
+    places = np.frombuffer(formatted.buffers()[1], np.int64)[: rows + 1]
+    joined = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(places[np.append(first, rows)]), formatted.buffers()[2])
+    return pa.RecordBatch.from_arrays(
+        [
+            turns.column("conv_id").take(pa.array(first)).cast(pa.int64()),
+            pa.array(np.append(first_part, np.zeros(len(first) - 1)), pa.int32()),
+            pa.array(turns_of, pa.int32()),
+            joined.cast(pa.string()),
+            pa.ListArray.from_arrays(spans, pa.array(starts[learned], pa.int64())),
+            pa.ListArray.from_arrays(spans, pa.array(ends[learned], pa.int64())),
+        ],
+        names=[field.split()[0] for field in FORMATTED.split(", ")],
+    )
+
+
+def conversation_starts(turns: pa.RecordBatch) -> np.ndarray:
+    ids = turns.column("conv_id").fill_null(-(2**63)).to_numpy(zero_copy_only=False)
+    return np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+
+
+def whole_conversations(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """Cut sorted turns only between conversations, or where one exceeds ``LONGEST_BYTES``.
+
+    The turns of the last conversation of a slice wait for the next slice. With each
+    batch comes the part number of its first conversation.
+    """
+    waiting: list[pa.RecordBatch] = []
+    part, now = 0, None
+    for turns in slices:
+        starts = conversation_starts(turns)
+        if now is not None and turns.column("conv_id")[0] != now:
+            if waiting:
+                yield pa.concat_batches(waiting), part
+            waiting, part = [], 0
+        if len(starts) > 1:
+            last = int(starts[-1])
+            yield pa.concat_batches([*waiting, turns.slice(0, last)]), part
+            waiting, part, turns = [], 0, turns.slice(last)
+        waiting.append(turns)
+        now = turns.column("conv_id")[0]
+        if sum(t.nbytes for t in waiting) > LONGEST_BYTES:
+            yield pa.concat_batches(waiting), part
+            waiting, part = [], part + 1
+    if waiting:
+        yield pa.concat_batches(waiting), part
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
     """One text for each conversation, with the character spans that carry loss.
 
@@ -67,39 +130,15 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     ignored. Rows go by turn, those of one turn by role and text; repeated rows
     stay. A null role or text is empty. The spans are the assistant's escaped texts.
 
-    A conversation longer than an Arrow batch comes as several rows, one after
-    the other in one partition, so a task holds a batch and no conversation whole.
+    A conversation is one row, ``part`` 0. Only one of more than ``LONGEST_BYTES``
+    goes on in further rows, numbered by ``part`` and one after the other in one
+    partition, so that a task holds a bounded piece of it.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                rows = part.num_rows
-                roles, texts = escape(part.column("role")), escape(part.column("text"))
-                formatted = assemble([OPEN, roles, BODY, texts, CLOSE], rows)
-                ids = part.column("conv_id").fill_null(-(2**63)).to_numpy(zero_copy_only=False)
-                first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
-                turns_of = np.diff(np.append(first, rows))
-                # characters before each turn, from the start of its conversation
-                chars = pc.utf8_length(formatted).to_numpy(zero_copy_only=False)
-                begins = np.cumsum(chars) - chars
-                begins -= np.repeat(begins[first], turns_of)
-                starts = begins + len(OPEN) + pc.utf8_length(roles).to_numpy(zero_copy_only=False) + len(BODY)
-                ends = begins + chars - len(CLOSE)
-                learned = pc.equal(roles, LEARNED_ROLE).to_numpy(zero_copy_only=False)
-                spans = pa.array(np.append(0, np.cumsum(np.add.reduceat(learned.astype(np.int32), first))), pa.int32())
-                bytes_at = np.append(np.frombuffer(formatted.buffers()[1], np.int64)[: rows + 1][first], np.frombuffer(formatted.buffers()[1], np.int64)[rows])
-                joined = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(bytes_at), formatted.buffers()[2])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("conv_id").take(pa.array(first)).cast(pa.int64()),
-                        pa.array(turns_of, pa.int32()),
-                        joined.cast(pa.string()),
-                        pa.ListArray.from_arrays(spans, pa.array(starts[learned], pa.int64())),
-                        pa.ListArray.from_arrays(spans, pa.array(ends[learned], pa.int64())),
-                    ],
-                    names=["conv_id", "turns", "formatted", "loss_starts", "loss_ends"],
-                )
+        slices = (part for batch in batches for part in text_slices(batch, "text"))
+        for held, part in whole_conversations(slices):
+            yield format_turns(held, part)
 
     rows = turns.select("conv_id", "turn", "role", "text").repartition("conv_id")
     return rows.sortWithinPartitions("conv_id", "turn", "role", "text").mapInArrow(write, FORMATTED)
@@ -118,12 +157,16 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [field.split()[0] for field in DIGESTS.split(", ")]
+        names, kinds = zip(*(field.split() for field in DIGESTS.split(", ")), strict=True)
         now, done = None, []
 
         def closed() -> tuple:
             return (now, n_turns, all_turns.hexdigest(), loss_chars, loss.hexdigest(), chars)
 
+        def packed(rows: list[tuple]) -> pa.RecordBatch:
+            columns = zip(*rows, strict=True)
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.string() if k == "string" else pa.int64()) for c, k in zip(columns, kinds, strict=True)], names=names)
+
         n_turns = loss_chars = chars = 0
         all_turns, loss, started = sha256(), sha256(), False
         for batch in batches:
@@ -143,10 +186,10 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                     loss_chars += len(text)
                 chars += len(row["formatted"])
             if done:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done, strict=True)], names=names)
+                yield packed(done)
                 done = []
         if started:
-            yield pa.RecordBatch.from_arrays([pa.array([v], pa.string() if isinstance(v, str) else pa.int64()) for v in closed()], names=names)
+            yield packed([closed()])
 
     return formatted.mapInArrow(digest, DIGESTS)
 

@@ -14,7 +14,7 @@ from strata.llm.words import distinct_words, text_slices
 
 SCALE = 10**9  # shares are counted in parts per billion
 SMOOTHING = 2  # added to each count, so that no term has a share of zero
-CELLS = 1 << 20  # counts that one task holds: terms of a block times sources
+CELLS = 1 << 18  # counts that one task holds: terms of a block times sources
 ABSENT = -1  # the leaves behind a block's last term
 # Letters in lower case and everything beyond ASCII stay, all else parts the terms.
 TERM_BYTES = np.array([b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in bytes(range(256)).lower()], np.uint8)

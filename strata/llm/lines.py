@@ -11,46 +11,85 @@ from pyspark.sql import functions as F
 from strata.llm.components import stars
 from strata.llm.storage import stored
 
-EDITS = 2
-SHORTEST = 24  # shorter lines must be equal: two edits could make another sentence of them
-STEP = 8  # lengths are rounded down to a multiple, a divisor of SHORTEST
+# How many edits apart lines may be, from the length on that each number stands at. In
+# shorter lines one edit makes another sentence, so they must be equal.
+EDITS = {24: 2, 16: 1}
+STEP = 8  # lengths are rounded down to a multiple; the bounds in EDITS are multiples
+CROWDED = 100  # lines with a part in common are compared directly up to this number
 
 
-def within_edits(a: str, b: str, most: int) -> bool:
-    """Whether at most ``most`` insertions, deletions and replacements turn ``a`` into ``b``."""
-    if abs(len(a) - len(b)) > most:
-        return False
+def edits_of(length: int) -> int:
+    """Edits allowed between lines of which the shorter one has ``length`` characters."""
+    return next((edits for least, edits in EDITS.items() if length >= least), 0)
+
+
+def common_start(a: str, b: str) -> int:
     same, end = 0, min(len(a), len(b))
-    while same < end:  # the length of the common start, by halves
+    while same < end:  # by halves, each compared at once
         half = (same + end + 1) // 2
         if a[same:half] == b[same:half]:
             same = half
         else:
             end = half - 1
-    a, b = a[same:], b[same:]
-    if not a or not b or not most:
-        return len(a) + len(b) <= most
-    return any(within_edits(x, y, most - 1) for x, y in ((a[1:], b[1:]), (a[1:], b), (a, b[1:])))
+    return same
 
 
-def segment_keys(line: Column) -> Column:
-    """Hashes of parts of a line; lines within ``EDITS`` of each other have one in common.
+def within_edits(a: str, b: str, most: int) -> bool:
+    """Whether at most ``most`` insertions, deletions and replacements turn ``a`` into ``b``.
 
-    Two edits leave one of three separate parts whole: the start, the end or the
-    middle. The middle can have moved by one place then, as one edit is on either
-    side of it, so it is taken at two places. The parts' size follows from the
-    rounded length, which a line shares with those up to two characters shorter
-    once it also takes their rounded length.
+    Only the band of ``2 * most + 1`` diagonals around the main one counts. For each
+    number of edits one integer has a bit for every diagonal that it can reach, so a
+    character of ``a`` takes a few bit operations. The search ends when no bit is left.
     """
+    if abs(len(a) - len(b)) > most:
+        return False
+    start = common_start(a, b)
+    a, b = a[start:], b[start:]
+    band = range(-most, most + 1)
+    inside = (1 << len(band)) - 1
+    reached = [1 << most]
+    for _ in range(most):
+        reached.append((reached[-1] | reached[-1] << 1) & inside)
+    for i, letter in enumerate(a):
+        equal = sum(1 << k for k, shift in enumerate(band) if 0 <= i + shift < len(b) and b[i + shift] == letter)
+        before, reached = reached, [reached[0] & equal]
+        for edits in range(1, most + 1):
+            reached.append((before[edits] & equal | before[edits - 1] | before[edits - 1] >> 1 | reached[-1] << 1) & inside)
+        if not reached[-1]:
+            return False
+    return bool(reached[-1] >> most + len(b) - len(a) & 1)
+
+
+def parts(text: Column, length: Column, edits: int) -> Column:
+    """Parts of a text of which texts within ``edits`` (1 or 2) have one in common.
+
+    So many edits leave one of ``edits + 1`` separate parts whole: the start, the end or
+    the middle. The middle can have moved by one place then, as one edit is on either
+    side of it, so it is taken at two places. The parts' size follows from
+    ``length``, which no compared text falls short of.
+    """
+    size = F.floor((length - edits + 1) / (edits + 1)).cast("int")
+    starts = [F.lit(1), *([size + 1, size + 2] if edits == 2 else []), F.length(text) - size + 1]
+    numbers = [0, *([1, 1] if edits == 2 else []), 2]
+    return F.array(*(F.struct(F.xxhash64(length, F.lit(n), F.substring(text, at, size)).alias("key"), at.alias("start"), size.alias("size"), length.alias("length"), F.lit(edits).alias("edits")) for n, at in zip(numbers, starts, strict=True)))
+
 
-    def keys(length: Column) -> Column:
-        size = F.floor((length - 1) / 3).cast("int")
-        parts = [(0, F.lit(1)), (1, size + 1), (1, size + 2), (2, F.length(line) - size + 1)]
-        return F.array(*(F.xxhash64(length, F.lit(number), F.substring(line, start, size)) for number, start in parts))
+def segments(line: Column) -> Column:
+    """Parts of a line, of which near lines have one in common; none of a short line.
 
+    They depend on the rounded length of the shorter line of a pair, so a line that is
+    just over a bound also takes the parts of those just below.
+    """
     rounded = lambda length: (F.floor(length / STEP) * STEP).cast("int")
-    own, shorter = rounded(F.length(line)), rounded(F.length(line) - EDITS)
-    return F.array_distinct(F.when((shorter < own) & (shorter >= SHORTEST), F.concat(keys(own), keys(shorter))).otherwise(keys(own)))
+    own, shorter = rounded(F.length(line)), rounded(F.length(line) - max(EDITS.values()))
+
+    def of_length(length: Column) -> Column:
+        found = F.lit(None)
+        for least, edits in sorted(EDITS.items()):
+            found = F.when(length >= least, parts(line, length, edits)).otherwise(found)
+        return found
+
+    return F.flatten(F.array_compact(F.array(of_length(own), F.when(shorter < own, of_length(shorter)))))
 
 
 def link_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +106,7 @@ def link_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 now, groups = key, []
             joined, others = [(h, line)], []
             for group in groups:
-                other = next((o for o, text in group if within_edits(text, line, EDITS)), None)
+                other = next((o for o, text in group if within_edits(text, line, edits_of(min(len(text), len(line))))), None)
                 if other is None:
                     others.append(group)
                 else:
@@ -79,52 +118,74 @@ def link_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def near_lines(lines: DataFrame) -> DataFrame:
-    """Groups of lines (``h``, ``line``) that steps of up to ``EDITS`` edits connect: ``h`` and ``kin``, the same in a group.
+    """Groups of lines (``h``, ``line``) that steps of a few edits connect: ``h`` and ``kin``, the same in a group.
 
-    Lines without a near one are left out.
+    Lines without a near one are left out; repeated ones count once. Lines meet by the
+    hashes of their parts. Text is fetched only for those that share one. Where a part
+    has more than ``CROWDED`` lines, a line must share a second one, taken from
+    the rest of its text: if two lines are near and agree in a part, their rests are near too.
     """
-    keyed = lines.select("h", F.explode(segment_keys(F.col("line"))).alias("key"))
-    shared = stored(keyed.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1").select("key", "h"), "keys")
-    sorted_rows = shared.join(lines, "h").repartition("key").sortWithinPartitions("key")
-    edges = stored(sorted_rows.mapInArrow(link_near, "a long, b long"), "edges")
-    return stars(edges).select(F.col("node").alias("h"), F.col("root").alias("kin"))
+    keyed = stored(lines.select("h", F.explode(segments(F.col("line"))["key"]).alias("key")).distinct(), "keys")
+    crowds = stored(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "crowds")
+    shared = stored(keyed.join(crowds, "key"), "shared")
+    texts = lines.join(shared.select("h").distinct(), "h", "left_semi").groupBy("h").agg(F.min("line").alias("line"))
+    met = stored(shared.join(texts, "h"), "texts")
+
+    part = F.filter(segments(F.col("line")), lambda p: p["key"] == F.col("key"))[0].alias("part")
+    crowded = met.where(F.col("n") > CROWDED).select("h", "line", "key", part)
+    rest = F.concat(F.expr("substring(line, 1, part.start - 1)"), F.expr("substring(line, part.start + part.size)"))
+    crowded = crowded.withColumn("rest", rest).withColumn("length", F.col("part.length") - F.col("part.size"))
+    second = F.when(F.col("part.edits") == 2, parts(F.col("rest"), F.col("length"), 2)).otherwise(parts(F.col("rest"), F.col("length"), 1))
+    split = crowded.select("h", "line", F.explode(F.array_distinct(F.transform(second, lambda p: F.xxhash64("key", p["key"])))).alias("key"))
+    compared = met.where(F.col("n") <= CROWDED).select("h", "line", "key").unionByName(split).repartition("key").sortWithinPartitions("key")
+    return stars(stored(compared.mapInArrow(link_near, "a long, b long"), "edges")).select(F.col("node").alias("h"), F.col("root").alias("kin"))
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with the repeated lines taken out of ``text``, and ``lines_removed``.
 
-    Lines within ``EDITS`` of each other are versions of one line. It is repeated
-    if two different documents have it. Then each version that two different
+    Lines within a few edits (``EDITS``) of each other are versions of one line. It is
+    repeated if two different documents have it. Then each version that two different
     documents have stays once, where it stands first by document id; without such
     a version the most frequent one does. Documents that agree in all lines are
     copies and count as one: whole copies are a matter for document deduplication.
-    Other columns stay; a null text stays null, and blank lines stay.
+    Rows with the same id and text are one document and keep the same lines.
+    Other columns stay, but for one named ``lines_removed``, which is replaced; a null
+    text stays null, and blank lines stay.
     """
-    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "documents")
+    document = F.struct("doc_id", F.xxhash64("text").alias("content"))
     split = F.split("text", "\n")
-    each = rows.select("_row", "doc_id", F.posexplode(split).alias("pos", "line"))
     h = F.when(F.trim("line") != "", F.xxhash64("line")).alias("h")
-    long = each.select(h, "line").where((F.length("line") >= SHORTEST) & F.col("h").isNotNull())
-    kin = near_lines(stored(long.groupBy("h").agg(F.min("line").alias("line")), "lines"))
+    each = documents.select(document.alias("row"), F.posexplode(split).alias("pos", "line")).select("row", "pos", h, "line")
+    kin = near_lines(each.where((F.length("line") >= min(EDITS)) & F.col("h").isNotNull()).select("h", "line"))
 
-    stands = each.select("_row", "doc_id", "pos", h).join(kin, "h", "left").withColumn("kin", F.coalesce("kin", "h"))
-    alike = F.bit_xor(F.xxhash64("pos", "kin")).over(Window.partitionBy("_row"))
-    stands = stored(stands.withColumn("alike", alike), "stands")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row", "pos")
+    stands = each.select("row", "pos", "h").join(kin, "h", "left").withColumn("kin", F.coalesce("kin", "h"))
+    alike = F.bit_xor(F.xxhash64("pos", "kin")).over(Window.partitionBy("row"))
+    stands = stored(stands.distinct().withColumn("alike", alike), "stands")
+    place = F.struct(F.col("row.doc_id").isNull().alias("no_id"), "row", "pos")
     versions = stands.where("h is not null").groupBy("kin", "h").agg(F.count("*").alias("n"), F.min(place).alias("first"), F.min("alike").alias("low"), F.max("alike").alias("high"))
     group = Window.partitionBy("kin")
     best = F.min(F.struct((F.col("low") == F.col("high")).alias("alone"), (-F.col("n")).alias("n"), "first")).over(group)["first"]
     grouped = versions.select("h", "first", (F.col("low") != F.col("high")).alias("stays"), best.alias("best"), (F.min("low").over(group) != F.max("high").over(group)).alias("repeated"))
     stays = F.col("stays") | (F.col("first") == F.col("best"))
-    repeated = grouped.where("repeated").select("h", "repeated", F.when(stays, F.col("first")).alias("kept"))
-
-    kept_here = (F.col("_row") == F.col("kept._row")) & (F.col("pos") == F.col("kept.pos"))
-    gone = F.col("repeated").isNotNull() & ~F.coalesce(kept_here, F.lit(False))
-    marked = stands.join(repeated, "h", "left").select("_row", "pos", gone.alias("gone"))
-    marks = marked.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("pos", "gone")))["gone"].alias("_gone"), F.count_if("gone").alias("lines_removed")).where("lines_removed > 0")
-    kept = F.array_join(F.filter(split, lambda line, k: ~F.col("_gone")[k]), "\n")
-    joined = rows.join(stored(marks, "marks"), "_row", "left")
-    return joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)).select(*documents.columns, F.coalesce("lines_removed", F.lit(0)).alias("lines_removed"))
+    repeated = stored(grouped.where("repeated").select("h", F.when(stays, F.col("first")).alias("kept")), "repeated")
+
+    kept_here = (F.col("row") == F.col("kept.row")) & (F.col("pos") == F.col("kept.pos"))
+    gone = stands.join(repeated, "h").where(~F.coalesce(kept_here, F.lit(False)))
+    marks = stored(gone.groupBy("row").agg(F.sort_array(F.collect_list("pos")).alias("gone")), "marks")
+    whole = documents.select(F.struct("*").alias("document"), document.alias("row"))
+    text = F.when(F.col("gone").isNull(), F.col("document.text")).otherwise(without_lines(F.col("document.text"), F.col("gone"))).alias("text")
+    others = [text if c == "text" else F.col(f"document.`{c}`").alias(c) for c in documents.columns if c != "lines_removed"]
+    return whole.join(marks, "row", "left").select(*others, F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed"))
+
+
+def without_lines(text: Column, gone: Column) -> Column:
+    """``text`` without the lines at the ascending places ``gone``: what lies between them is joined."""
+    lines = F.split(text, "\n")
+    before = F.concat(F.array(F.lit(-1)), gone)
+    after = F.concat(gone, F.array(F.size(lines)))
+    kept = F.zip_with(before, after, lambda a, b: F.slice(lines, a + 2, b - a - 1))
+    return F.array_join(F.flatten(kept), "\n")
 
 
 def document_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -105,6 +105,31 @@ def test_chat_round_trip(spark):
         assert learned == [t for c, _, r, t in turns if c == row.conv_id and r == "assistant"]
 
 
+def test_conversations_stay_whole_over_batches(spark, monkeypatch):
+    # made-up turns; one conversation has no id
+    turns = [(c, t, ("user", "assistant")[t % 2], f"turn {t} of {c}") for c in (1, None, 2, 3, 4) for t in range((c or 5) * 3)]
+    frame = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string").coalesce(1)
+    key, before = "spark.sql.execution.arrow.maxRecordsPerBatch", spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set(key, "2")
+    try:
+        whole = {r.conv_id: r for r in chat.format_conversations(frame).collect()}
+        digests = sorted(map(tuple, chat.formatted_digests(frame).collect()), key=str)
+        assert len(whole) == 5 and all(r.part == 0 and r.turns == (c or 5) * 3 for c, r in whole.items())
+    finally:
+        spark.conf.set(key, before)
+    assert chat.read_turns(whole[2].formatted) == [(r, t) for c, _, r, t in turns if c == 2]
+    assert digests == sorted(map(tuple, chat.formatted_digests(frame).collect()), key=str)
+
+    import pyarrow as pa
+
+    rows = pa.RecordBatch.from_pylist([{"conv_id": c, "role": r, "text": t} for c, _, r, t in turns if c])
+    monkeypatch.setattr(chat, "LONGEST_BYTES", 100)
+    pieces = [(held.column("conv_id")[0].as_py(), part) for held, part in chat.whole_conversations(rows.slice(k, 3) for k in range(0, rows.num_rows, 3))]
+    for c in (1, 2, 3, 4):
+        parts = [part for i, part in pieces if i == c]
+        assert parts == list(range(len(parts)))
+
+
 def test_toxicity(spark):
     rng = random.Random(2)
     clean = [(sentence(rng, 30), 0) for _ in range(60)]
@@ -179,6 +204,54 @@ def test_each_repeated_version_stays_once(spark):
     assert got == [f"text 0\n{old}", f"text 1\n{new}", "text 2", "text 3"]
 
 
+def test_short_lines_with_one_edit(spark):
+    assert lines_after(spark, [f"text {k}\nPage {k} of 99 pages" for k in range(1, 5)]) == ["text 1\nPage 1 of 99 pages", "text 2", "text 3", "text 4"]
+
+
+def plain_removal(texts: list[str | None]) -> list[str | None]:
+    """The rules of line removal, every line compared with every other."""
+    distinct = sorted({line for t in texts if t for line in t.split("\n") if line.strip(" ")})
+    kin = {line: line for line in distinct}
+    for _ in distinct:
+        for a in distinct:
+            for b in distinct:
+                if lines.within_edits(a, b, lines.edits_of(min(len(a), len(b)))):
+                    kin[a] = kin[b] = min(kin[a], kin[b])
+    alike = [tuple(kin.get(line) for line in (t or "").split("\n")) for t in texts]
+    stands = [(line, k, pos) for k, t in enumerate(texts) if t for pos, line in enumerate(t.split("\n")) if line in kin]
+    gone = set()
+    for group in set(kin.values()):
+        own = [s for s in stands if kin[s[0]] == group]
+        if len({alike[k] for _, k, _ in own}) < 2:
+            continue
+        versions = {line: [(k, pos) for x, k, pos in own if x == line] for line, _, _ in own}
+        shared = {line for line, at in versions.items() if len({alike[k] for k, _ in at}) > 1}
+        shared = shared or {min(versions, key=lambda v: (-len(versions[v]), min(versions[v])))}
+        kept = {min(versions[line]) for line in shared}
+        gone |= {(k, pos) for _, k, pos in own} - kept
+    return [t and "\n".join(line for pos, line in enumerate(t.split("\n")) if (k, pos) not in gone) for k, t in enumerate(texts)]
+
+
+def test_lines_against_plain_rules(spark, monkeypatch):
+    rng = random.Random(11)
+    pool = [sentence(rng, rng.randint(1, 9)) for _ in range(25)] + ["", " ", "x"]
+    pool += [line[:k] + "#" + line[k + rng.randint(0, 1) :] for line in pool[:18] for k in [rng.randrange(len(line))]]
+    texts = ["\n".join(rng.choices(pool, k=rng.randint(1, 6))) for _ in range(60)] + [None, "", "\n"]
+    texts += texts[:5]
+    for crowded in (lines.CROWDED, 2):
+        monkeypatch.setattr(lines, "CROWDED", crowded)
+        assert lines_after(spark, texts) == plain_removal(texts)
+
+
+def test_line_removal_of_odd_rows(spark):
+    shared = "A made-up line that all of these documents share"
+    rows = [(None, f"a\n{shared}", 1, "r"), (None, f"b\n{shared}", 2, "r"), (7, f"c\n{shared}", 3, "r"), (7, f"c\n{shared}", 4, "r"), (8, shared + "\n" + "long " * 200_000, 5, "r")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lines_removed int, row string")
+    got = lines.remove_repeated_lines(frame).collect()
+    assert sorted(got[0].asDict()) == ["doc_id", "lines_removed", "row", "text"]
+    assert sorted((r.text[:1], r.lines_removed) for r in got) == [("a", 1), ("b", 1), ("c", 0), ("c", 0), ("l", 1)]
+
+
 def test_near_lines_share_a_key(spark):
     rng = random.Random(8)
     pairs = []
@@ -188,9 +261,14 @@ def test_near_lines_share_a_key(spark):
         for _ in range(2):
             k = rng.randrange(len(b) + 1)
             b = b[:k] + rng.choice(["", "x"]) + b[k + rng.randint(0, 1) :]
-        if len(b) >= lines.SHORTEST:
+        if len(b) >= 24:
+            pairs.append((a, b))
+        a = a[: rng.randint(16, 23)]
+        k = rng.randrange(len(a) + 1)
+        b = a[:k] + rng.choice(["", "x"]) + a[k + rng.randint(0, 1) :]
+        if len(b) >= 16:
             pairs.append((a, b))
-    keys = spark.createDataFrame(pairs, "a string, b string").select(lines.segment_keys(F.col("a")).alias("a"), lines.segment_keys(F.col("b")).alias("b"))
+    keys = spark.createDataFrame(pairs, "a string, b string").select(lines.segments(F.col("a"))["key"].alias("a"), lines.segments(F.col("b"))["key"].alias("b"))
     assert keys.where(~F.arrays_overlap("a", "b")).count() == 0
 
 
