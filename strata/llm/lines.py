@@ -15,6 +15,7 @@ from strata.llm.storage import stored
 # shorter lines one edit makes another sentence, so they must be equal.
 EDITS = {24: 2, 16: 1}
 STEP = 8  # lengths are rounded down to a multiple; the bounds in EDITS are multiples
+MAP_BITS = 1 << 24  # 2 MB
 CROWDED = 100  # lines with a part in common are compared directly up to this number
 
 
@@ -60,8 +61,8 @@ def within_edits(a: str, b: str, most: int) -> bool:
     return bool(reached[-1] >> most + len(b) - len(a) & 1)
 
 
-def parts(text: Column, length: Column, edits: int) -> Column:
-    """Parts of a text of which texts within ``edits`` (1 or 2) have one in common.
+def parts(text: Column, length: Column, edits: int, places: bool = True) -> Column:
+    """Parts of a text of which texts within ``edits`` (1 or 2) have one in common: their hashes, with ``places`` also where they are.
 
     So many edits leave one of ``edits + 1`` separate parts whole: the start, the end or
     the middle. The middle can have moved by one place then, as one edit is on either
@@ -71,10 +72,13 @@ def parts(text: Column, length: Column, edits: int) -> Column:
     size = F.floor((length - edits + 1) / (edits + 1)).cast("int")
     starts = [F.lit(1), *([size + 1, size + 2] if edits == 2 else []), F.length(text) - size + 1]
     numbers = [0, *([1, 1] if edits == 2 else []), 2]
-    return F.array(*(F.struct(F.xxhash64(length, F.lit(n), F.substring(text, at, size)).alias("key"), at.alias("start"), size.alias("size"), length.alias("length"), F.lit(edits).alias("edits")) for n, at in zip(numbers, starts, strict=True)))
+    keys = [F.xxhash64(length, F.lit(n), F.substring(text, at, size)) for n, at in zip(numbers, starts, strict=True)]
+    if not places:
+        return F.array(*keys)
+    return F.array(*(F.struct(key.alias("key"), at.alias("start"), size.alias("size"), length.alias("length"), F.lit(edits).alias("edits")) for key, at in zip(keys, starts, strict=True)))
 
 
-def segments(line: Column) -> Column:
+def segments(line: Column, places: bool = False) -> Column:
     """Parts of a line, of which near lines have one in common; none of a short line.
 
     They depend on the rounded length of the shorter line of a pair, so a line that is
@@ -86,10 +90,24 @@ def segments(line: Column) -> Column:
     def of_length(length: Column) -> Column:
         found = F.lit(None)
         for least, edits in sorted(EDITS.items()):
-            found = F.when(length >= least, parts(line, length, edits)).otherwise(found)
+            found = F.when(length >= least, parts(line, length, edits, places)).otherwise(found)
         return found
 
-    return F.flatten(F.array_compact(F.array(of_length(own), F.when(shorter < own, of_length(shorter)))))
+    both = F.concat(of_length(own), of_length(shorter))
+    return F.when((shorter < own) & (shorter >= min(EDITS)), both).otherwise(of_length(own))
+
+
+def perhaps_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` whose ``h`` may be in ``wanted``: all that are, and a few others.
+
+    A bit map of fixed size goes to every task, so most rows are dropped before a join
+    would shuffle them. With very many wanted rows it fills up and drops less.
+    """
+    word, bit = f"cast(shiftright(h & {MAP_BITS - 1}, 6) as int)", "cast(h & 63 as int)"
+    words = wanted.groupBy(F.expr(word).alias("id")).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("bits"))
+    every = rows.sparkSession.range(MAP_BITS // 64).join(words, "id", "left").select(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")).alias("word"))
+    one_row = every.agg(F.sort_array(F.collect_list("word")).alias("words")).select(F.expr("transform(words, w -> w.bits)").alias("map"))
+    return rows.crossJoin(F.broadcast(one_row)).where(F.expr(f"getbit(map[{word}], {bit}) = 1")).drop("map")
 
 
 def link_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,13 +143,15 @@ def near_lines(lines: DataFrame) -> DataFrame:
     has more than ``CROWDED`` lines, a line must share a second one, taken from
     the rest of its text: if two lines are near and agree in a part, their rests are near too.
     """
-    keyed = stored(lines.select("h", F.explode(segments(F.col("line"))["key"]).alias("key")).distinct(), "keys")
+    keyed = stored(lines.select("h", F.explode(segments(F.col("line"))).alias("key")).distinct(), "keys")
     crowds = stored(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "crowds")
     shared = stored(keyed.join(crowds, "key"), "shared")
-    texts = lines.join(shared.select("h").distinct(), "h", "left_semi").groupBy("h").agg(F.min("line").alias("line"))
-    met = stored(shared.join(texts, "h"), "texts")
+    sharing = stored(shared.select("h").distinct(), "sharing")
+    # stored by itself: else Spark moves the join in front of the bit map, and shuffles all text
+    texts = stored(perhaps_among(lines, sharing).groupBy("h").agg(F.min("line").alias("line")), "texts")
+    met = stored(shared.join(texts, "h"), "met")
 
-    part = F.filter(segments(F.col("line")), lambda p: p["key"] == F.col("key"))[0].alias("part")
+    part = F.filter(segments(F.col("line"), places=True), lambda p: p["key"] == F.col("key"))[0].alias("part")
     crowded = met.where(F.col("n") > CROWDED).select("h", "line", "key", part)
     rest = F.concat(F.expr("substring(line, 1, part.start - 1)"), F.expr("substring(line, part.start + part.size)"))
     crowded = crowded.withColumn("rest", rest).withColumn("length", F.col("part.length") - F.col("part.size"))

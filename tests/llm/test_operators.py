@@ -268,7 +268,7 @@ def test_near_lines_share_a_key(spark):
         b = a[:k] + rng.choice(["", "x"]) + a[k + rng.randint(0, 1) :]
         if len(b) >= 16:
             pairs.append((a, b))
-    keys = spark.createDataFrame(pairs, "a string, b string").select(lines.segments(F.col("a"))["key"].alias("a"), lines.segments(F.col("b"))["key"].alias("b"))
+    keys = spark.createDataFrame(pairs, "a string, b string").select(lines.segments(F.col("a")).alias("a"), lines.segments(F.col("b")).alias("b"))
     assert keys.where(~F.arrays_overlap("a", "b")).count() == 0
 
 
