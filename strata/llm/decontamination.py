@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +12,6 @@ from strata.llm.storage import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# Fingerprints of texts with a similarity of 0.8 differ in about 10 of 64 bits, with a deviation of 3.
-MAX_DISTANCE = 24
 BROADCAST_ROWS = 500_000
 
 
@@ -23,10 +22,29 @@ def shingles(text: Column, length: int = SHINGLE_WORDS) -> Column:
     return F.transform(F.array(words), lambda w: F.when(F.size(w) >= length, F.transform(F.sequence(F.lit(1), F.size(w) - (length - 1)), lambda k: F.xxhash64(F.slice(w, k, length)))).otherwise(F.array().cast("array<long>")))[0]
 
 
+def each_bit(value: Callable[[int], Column]) -> Column:
+    """A long that has every bit for which ``value`` is true."""
+    return reduce(Column.bitwiseOR, [F.when(value(b), F.shiftleft(F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long")) for b in range(64)])
+
+
+def ones(hashes: Column, bit: int) -> Column:
+    return F.aggregate(hashes, F.lit(0), lambda n, h: n + F.shiftrightunsigned(h, bit).bitwiseAND(F.lit(1)).cast("int"))
+
+
 def fingerprint(hashes: Column) -> Column:
     """SimHash: the bits that over half of ``hashes`` have."""
-    ones = lambda bit: F.aggregate(hashes, F.lit(0), lambda n, h: n + F.shiftrightunsigned(h, bit).bitwiseAND(F.lit(1)).cast("int"))
-    return reduce(Column.bitwiseOR, [F.when(ones(b) * 2 > F.size(hashes), F.shiftleft(F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long")) for b in range(64)])
+    return each_bit(lambda b: ones(hashes, b) * 2 > F.size(hashes))
+
+
+def firm_bits(hashes: Column, similarity: float) -> Column:
+    """Bits of the fingerprint that every window of at least this similarity has alike.
+
+    Of ``n`` shingles such a window replaces at most ``n * (1 - similarity) / (1 + similarity)``,
+    each of which moves the count of a bit by one. Bits with a larger majority keep it. Short
+    items have many of them, very long ones few.
+    """
+    moved = 2 * (1 - similarity) / (1 + similarity)
+    return each_bit(lambda b: F.abs(ones(hashes, b) * 2 - F.size(hashes)) > F.size(hashes) * moved + 1e-9)
 
 
 def common_weight(a: Column, b: Column) -> Column:
@@ -41,20 +59,34 @@ def contaminated(documents: DataFrame, items: DataFrame, similarity: float = SIM
     The windows as long as an item (``item_id``, ``text``) that begin with one of
     its shingles are candidates: a window that begins otherwise loses nothing by
     moving on to the next one. Enough of the item's shingles must follow, and the
-    SimHash must be near the item's; then the exact similarity counts: common
-    shingles over all shingles, with their multiplicity. The best window of each
-    document and item is returned, ``start`` being its first word from 0.
-
-    Texts under five words have no shingles and match nothing. Rows that share an
-    id count as one document. Null ids are left out.
+    SimHash must agree in the item's firm bits, which loses no window; then the exact
+    similarity counts: common shingles over all shingles, with their multiplicity.
+    The best window of each document and item is returned, ``start`` being its first
+    word from 0.
+
+    An item under five words is found where its words follow each other in a document.
+    Texts without words match nothing. Rows that share an id count as one document.
+    Null ids are left out.
     """
-    held = items.select("item_id", shingles(F.col("text")).alias("asked")).where("item_id is not null and size(asked) > 0").distinct()
-    held = stored(held.withColumn("print", fingerprint(F.col("asked"))), "items")
+    texts = documents.select("doc_id", "text").where("doc_id is not null")
+    named = items.select("item_id", "text").where("item_id is not null")
+    short = stored(reduce(DataFrame.unionByName, [named.select("item_id", F.lit(n).alias("words"), shingles(F.col("text"), n).alias("h")).where("size(h) = 1") for n in range(1, SHINGLE_WORDS)]), "short")
+    found = [near_windows(texts, named, similarity)]
+    for words in sorted(row.words for row in short.select("words").distinct().collect()):  # four lengths at most
+        wanted = short.where(F.col("words") == words).select("item_id", F.col("h")[0].alias("h")).distinct()
+        stands = texts.select("doc_id", F.posexplode(shingles(F.col("text"), words)).alias("start", "h")).join(wanted, "h")
+        found.append(stands.groupBy("doc_id", "item_id").agg(F.min("start").alias("start")).withColumn("similarity", F.lit(1.0)))
+    return reduce(DataFrame.unionByName, found)
+
+
+def near_windows(texts: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
+    """The best window of each document for each item of five words or more."""
+    held = items.select("item_id", shingles(F.col("text")).alias("asked")).where("size(asked) > 0").distinct()
+    held = stored(held.withColumn("print", fingerprint(F.col("asked"))).withColumn("firm", firm_bits(F.col("asked"), similarity)), "items")
     wanted = held.select("item_id", F.size("asked").alias("length"), F.explode("asked").alias("h")).distinct()
     small = wanted.count() <= BROADCAST_ROWS
     hinted = F.broadcast(wanted) if small else wanted
 
-    texts = documents.select("doc_id", "text").where("doc_id is not null")
     stands = texts.select("doc_id", F.posexplode(shingles(F.col("text"))).alias("pos", "h")).join(hinted, "h")
     places = stands.groupBy("doc_id", "item_id", "length").agg(F.sort_array(F.collect_set("pos")).alias("places"))
     # a similar window has this many shingles of the item, also if the document ends before the window does
@@ -64,7 +96,7 @@ def contaminated(documents: DataFrame, items: DataFrame, similarity: float = SIM
     found = starts.select("doc_id").distinct()
     hashed = stored(texts.join(found, "doc_id").select("doc_id", shingles(F.col("text")).alias("all")), "shingles")
     windows = starts.join(held, "item_id").join(hashed, "doc_id").withColumn("window", F.slice("all", F.col("start") + 1, F.size("asked"))).drop("all")
-    near = windows.where(F.bit_count(fingerprint(F.col("window")).bitwiseXOR(F.col("print"))) <= MAX_DISTANCE)
+    near = windows.where(fingerprint(F.col("window")).bitwiseXOR(F.col("print")).bitwiseAND(F.col("firm")) == 0)
     both = common_weight(F.col("window"), F.col("asked"))
     scored = near.withColumn("both", both).withColumn("similarity", F.col("both") / (F.size("window") + F.size("asked") - F.col("both")))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best")

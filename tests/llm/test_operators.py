@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -275,7 +276,7 @@ def test_near_lines_share_a_key(spark):
 def test_contaminated(spark, documents, texts):
     items = spark.createDataFrame([(1, " ".join(texts[2][1].split()[30:90])), (2, "never seen in any of these texts"), (3, None), (4, "one")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.start for r in decontamination.contaminated(documents, items).collect()}
-    assert got[2, 1] == 30 and (7, 1) in got and {i for _, i in got} == {1}
+    assert got == {(2, 1): 30, (7, 1): 30, (16, 4): 0}  # document 16 is the one word that item 4 asks for
 
 
 def test_contaminated_between_alignments(spark):
@@ -287,6 +288,36 @@ def test_contaminated_between_alignments(spark):
     assert found.start == 10 and found.similarity == 72 / 88
 
 
+def best_window(text: list[str], item: list[str]) -> tuple[float, int] | None:
+    """The most similar window, by trying all; of equal ones the first that begins with a shingle of the item."""
+    size = min(5, len(item))
+    grams = lambda words: [tuple(words[k : k + size]) for k in range(len(words) - size + 1)]
+    asked, every = grams(item), grams(text)
+    found = []
+    for start in range(len(every)):
+        window = every[start : start + len(asked)]
+        both = sum((Counter(window) & Counter(asked)).values())
+        found.append((both / (len(window) + len(asked) - both), every[start] in asked, -start))
+    best = max(found, default=(0, False, 0))
+    return (best[0], -best[2]) if best[0] >= 0.8 else None
+
+
+def test_contaminated_against_all_windows(spark):
+    rng = random.Random(21)
+    pool = ["a", "b", "c107", "d", "e"]  # few words, so that texts repeat themselves
+    items = [rng.choices(pool[: rng.randint(1, 5)], k=rng.choice([1, 2, 3, 4, 5, 6, 8, 12, 20, 40])) for _ in range(60)]
+    texts = [rng.choices(pool, k=rng.randint(0, 12)) for _ in range(10)]
+    for item in items + items:
+        near = item[: rng.randint(len(item) - 1, len(item))]
+        if rng.random() < 0.5 and near:
+            near[rng.randrange(len(near))] = rng.choice(pool)
+        texts.append([*rng.choices(pool, k=rng.randint(0, 9)), *near, *rng.choices(pool, k=rng.randint(0, 9))])
+    expected = {(d, i): best for d, text in enumerate(texts) for i, item in enumerate(items) if (best := best_window(text, item))}
+    documents = spark.createDataFrame([(d, " ".join(text), "x") for d, text in enumerate(texts)], SCHEMA)
+    found = decontamination.contaminated(documents, spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): (r.similarity, r.start) for r in found.collect()} == expected
+
+
 def test_packing(spark, documents, texts):
     from tokenizers import Tokenizer
 
