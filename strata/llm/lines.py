@@ -97,17 +97,17 @@ def segments(line: Column, places: bool = False) -> Column:
     return F.when((shorter < own) & (shorter >= min(EDITS)), both).otherwise(of_length(own))
 
 
-def perhaps_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``rows`` whose ``h`` may be in ``wanted``: all that are, and a few others.
+def marked(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` with ``maybe``: true where ``h`` is among the ``h`` of ``wanted``, and for a few others.
 
-    A bit map of fixed size goes to every task, so most rows are dropped before a join
-    would shuffle them. With very many wanted rows it fills up and drops less.
+    A bit map of fixed size goes to every task, so a join needs to shuffle only the
+    marked rows. With very many wanted rows the map fills up and marks more.
     """
     word, bit = f"cast(shiftright(h & {MAP_BITS - 1}, 6) as int)", "cast(h & 63 as int)"
     words = wanted.groupBy(F.expr(word).alias("id")).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("bits"))
     every = rows.sparkSession.range(MAP_BITS // 64).join(words, "id", "left").select(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")).alias("word"))
     one_row = every.agg(F.sort_array(F.collect_list("word")).alias("words")).select(F.expr("transform(words, w -> w.bits)").alias("map"))
-    return rows.crossJoin(F.broadcast(one_row)).where(F.expr(f"getbit(map[{word}], {bit}) = 1")).drop("map")
+    return rows.crossJoin(F.broadcast(one_row)).withColumn("maybe", F.expr(f"getbit(map[{word}], {bit}) = 1")).drop("map")
 
 
 def link_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +148,7 @@ def near_lines(lines: DataFrame) -> DataFrame:
     shared = stored(keyed.join(crowds, "key"), "shared")
     sharing = stored(shared.select("h").distinct(), "sharing")
     # stored by itself: else Spark moves the join in front of the bit map, and shuffles all text
-    texts = stored(perhaps_among(lines, sharing).groupBy("h").agg(F.min("line").alias("line")), "texts")
+    texts = stored(marked(lines, sharing).where("maybe").groupBy("h").agg(F.min("line").alias("line")), "texts")
     met = stored(shared.join(texts, "h"), "met")
 
     part = F.filter(segments(F.col("line"), places=True), lambda p: p["key"] == F.col("key"))[0].alias("part")
@@ -193,10 +193,14 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     kept_here = (F.col("row") == F.col("kept.row")) & (F.col("pos") == F.col("kept.pos"))
     gone = stands.join(repeated, "h").where(~F.coalesce(kept_here, F.lit(False)))
     marks = stored(gone.groupBy("row").agg(F.sort_array(F.collect_list("pos")).alias("gone")), "marks")
-    whole = documents.select(F.struct("*").alias("document"), document.alias("row"))
+    whole = documents.select(F.struct("*").alias("document"), document.alias("row")).withColumn("h", F.xxhash64("row"))
+    whole = marked(whole, marks.select(F.xxhash64("row").alias("h")))
+    # only documents that may lose lines are joined, the text of the others stays where it is
+    losing = whole.where("maybe").join(marks, "row", "left").select("document", "gone")
+    every = losing.unionByName(whole.where("not maybe").select("document", F.lit(None).cast("array<int>").alias("gone")))
     text = F.when(F.col("gone").isNull(), F.col("document.text")).otherwise(without_lines(F.col("document.text"), F.col("gone"))).alias("text")
     others = [text if c == "text" else F.col(f"document.`{c}`").alias(c) for c in documents.columns if c != "lines_removed"]
-    return whole.join(marks, "row", "left").select(*others, F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed"))
+    return every.select(*others, F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed"))
 
 
 def without_lines(text: Column, gone: Column) -> Column:
