@@ -97,13 +97,13 @@ def segments(line: Column, places: bool = False) -> Column:
     return F.when((shorter < own) & (shorter >= min(EDITS)), both).otherwise(of_length(own))
 
 
-def marked(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``rows`` with ``maybe``: true where ``h`` is among the ``h`` of ``wanted``, and for a few others.
+def marked(rows: DataFrame, wanted: DataFrame, name: str = "h") -> DataFrame:
+    """``rows`` with ``maybe``: true where the hash ``name`` is among those of ``wanted``, and for a few others.
 
     A bit map of fixed size goes to every task, so a join needs to shuffle only the
     marked rows. With very many wanted rows the map fills up and marks more.
     """
-    word, bit = f"cast(shiftright(h & {MAP_BITS - 1}, 6) as int)", "cast(h & 63 as int)"
+    word, bit = f"cast(shiftright({name} & {MAP_BITS - 1}, 6) as int)", f"cast({name} & 63 as int)"
     words = wanted.groupBy(F.expr(word).alias("id")).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("bits"))
     every = rows.sparkSession.range(MAP_BITS // 64).join(words, "id", "left").select(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")).alias("word"))
     one_row = every.agg(F.sort_array(F.collect_list("word")).alias("words")).select(F.expr("transform(words, w -> w.bits)").alias("map"))
@@ -143,11 +143,13 @@ def near_lines(lines: DataFrame) -> DataFrame:
     has more than ``CROWDED`` lines, a line must share a second one, taken from
     the rest of its text: if two lines are near and agree in a part, their rests are near too.
     """
-    keyed = stored(lines.select("h", F.explode(segments(F.col("line"))).alias("key")).distinct(), "keys")
+    keyed = stored(lines.select("h", F.array_distinct(segments(F.col("line"))).alias("keys")).distinct(), "keys")
+    keyed = keyed.select("h", F.explode("keys").alias("key"))
     crowds = stored(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "crowds")
-    shared = stored(keyed.join(crowds, "key"), "shared")
+    # what a bit map leaves is stored by itself: else Spark moves the next join in front of it, and shuffles all rows
+    perhaps = stored(marked(keyed, crowds, "key").where("maybe").drop("maybe"), "perhaps")
+    shared = stored(perhaps.join(crowds, "key"), "shared")
     sharing = stored(shared.select("h").distinct(), "sharing")
-    # stored by itself: else Spark moves the join in front of the bit map, and shuffles all text
     texts = stored(marked(lines, sharing).where("maybe").groupBy("h").agg(F.min("line").alias("line")), "texts")
     met = stored(shared.join(texts, "h"), "met")
 
@@ -181,7 +183,8 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
 
     stands = each.select("row", "pos", "h").join(kin, "h", "left").withColumn("kin", F.coalesce("kin", "h"))
     alike = F.bit_xor(F.xxhash64("pos", "kin")).over(Window.partitionBy("row"))
-    stands = stored(stands.distinct().withColumn("alike", alike), "stands")
+    # one shuffle by document serves both steps
+    stands = stored(stands.repartition("row").distinct().withColumn("alike", alike), "stands")
     place = F.struct(F.col("row.doc_id").isNull().alias("no_id"), "row", "pos")
     versions = stands.where("h is not null").groupBy("kin", "h").agg(F.count("*").alias("n"), F.min(place).alias("first"), F.min("alike").alias("low"), F.max("alike").alias("high"))
     group = Window.partitionBy("kin")
