@@ -4,7 +4,7 @@ that hold the queries. The SQL reads the raw tables as views named after them.""
 from __future__ import annotations
 
 from strata.plans import audits_sql
-from strata.plans.commerce import commerce_sql, customers_sql
+from strata.plans.commerce import commerce_sql, customers_sql, sourcing_sql
 from strata.plans.market import benchmark_sql, market_sql
 
 # Columns whose values come from a run clock or a scratch path; they are left
@@ -22,6 +22,6 @@ APPROXIMATE_COLUMNS = {
 
 def oracle_queries() -> dict[str, str]:
     out: dict[str, str] = {}
-    for module in (market_sql, benchmark_sql, commerce_sql, customers_sql, audits_sql):
+    for module in (market_sql, benchmark_sql, commerce_sql, customers_sql, sourcing_sql, audits_sql):
         out.update(module.ORACLES)
     return out

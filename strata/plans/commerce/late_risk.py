@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from strata.functions import utc_date, utc_midnight, utc_month_start
 from strata.plans.commerce.delivery import facts_from
-from strata.plans.commerce.geo import sellers_from
+from strata.plans.commerce.geo import distance_km, sellers_from
 from strata.plans.commerce.raw import raw
 from strata.session import fresh_dir, materialize
 
 HELD_OUT_MONTHS = 3
-EARTH_KM = 6371.0
 MISSING = -1.0
 FEATURES = [
     "days_to_promise", "days_since_purchase", "days_since_approval", "promised_days", "pickup_weekday", "pickup_month",
@@ -34,13 +33,6 @@ def days_between(later: str | Column, earlier: str | Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 86_400e6
 
 
-def distance_km(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column) -> Column:
-    """Great-circle distance of two places in degrees."""
-    half = lambda a, b: F.pow(F.sin(F.radians(a - b) / 2), 2)
-    chord = half(lat_a, lat_b) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half(lng_a, lng_b)
-    return 2 * EARTH_KM * F.asin(F.sqrt(F.least(F.lit(1.0), chord)))
-
-
 def parcels(lines: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """What an order's lines say about its parcels; its sellers' mean place stands for where they start."""
     volume = F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")

@@ -4,7 +4,7 @@ import pytest
 
 from strata.oracle import oracle_queries
 from strata.plans import audits
-from strata.plans.commerce import customers, delivery, geo, ingest as commerce_ingest, reports, revenue, segments, sellers, service
+from strata.plans.commerce import customers, delivery, geo, ingest as commerce_ingest, reports, revenue, segments, sellers, service, sourcing
 from strata.plans.market import benchmark, checks, features, ingest as market_ingest, risk, rotation, series, trends, volatility
 from tests.compare import compare, duck
 
@@ -84,6 +84,7 @@ QUERIES = {
     "category_affinity": customers.category_affinity,
     "customer_cohort_value": customers.customer_cohort_value,
     "customer_profile": customers.customer_profile,
+    "sourcing_distance": sourcing.sourcing_distance,
     "seller_churn": sellers.seller_churn,
     "index_benchmark_beta": benchmark.index_benchmark_beta,
     "sector_rotation_backtest": benchmark.sector_rotation_backtest,
