@@ -1,29 +1,23 @@
 """Streaming ingestion of bar files into the unified daily series.
 
-Bar files arrive in a folder. A Structured Streaming query reads them with a
-fixed schema, attaches index names from the registry (a stream-static join),
-and keeps, per (index, trade date), the best row seen so far as streaming
-aggregation state: highest close, then the smallest open, high, low, volume,
-turnover, pe, pb, div_yield with NULL lowest. The order is total, so the kept
-row does not depend on how the input is split or in which order it arrives.
-
-Each micro-batch attempt writes the rows whose key was updated to a new
-``batch_id=N/attempt=...`` folder of the target; a replay after a restart
-adds an identical copy and nothing is overwritten, so a restart from the
-checkpoint neither loses nor repeats input. The current table is the best row
-per key over the target folders.
+Bar files arrive in a folder. A Structured Streaming query reads them with a fixed
+schema, attaches index names from the registry (a stream-static join) and stores the
+best row per (index, trade date) of each micro-batch: highest close, then the smallest
+open, high, low, volume, turnover, pe, pb, div_yield with NULL lowest. The order is
+total, so the best of these rows doesn't depend on how the input is split or in which
+order it arrives. The query keeps no state but its position in the input, however long
+it runs; ``compact_bars`` shortens what readers have to merge.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators import keep_best
 from strata.plans.market.series import UNIFIED_COLUMNS, normalize_bars
+from strata.streaming.log import compact, read_batches, write_batch
 
 BAR_FILE_SCHEMA = (
     "source_file STRING, Date STRING, Open DOUBLE, High DOUBLE, Low DOUBLE, Close DOUBLE, "
@@ -70,30 +64,21 @@ def start_bar_stream(
         .options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
         .parquet(source_dir)
     )
-    best = (
-        parse_bars(bars, registry)
-        .groupBy("index_name", "trade_date")
-        .agg(F.max(_preference()).alias("best"))
-        .select("index_name", "trade_date", "best.row.*")
-    )
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # A new folder per attempt: a replayed batch adds an identical copy and
-        # never overwrites what an earlier attempt committed.
-        attempt = "a" + uuid.uuid4().hex
-        batch.write.mode("errorifexists").parquet(f"{target_dir.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
+    def write_best(batch: DataFrame, batch_id: int) -> None:
+        best = batch.groupBy("index_name", "trade_date").agg(F.max(_preference()).alias("best"))
+        write_batch(best.select("index_name", "trade_date", "best.row.*"), batch_id, target_dir)
 
-    writer = (
-        best.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write_batch)
-    )
+    writer = parse_bars(bars, registry).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write_best)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def current_bars(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The unified series as of the last committed batch."""
-    log = spark.read.parquet(target_dir)
+    """The unified series as of the last complete batch."""
     order = [F.col("close").desc()] + [F.col(c).asc_nulls_first() for c in _TIES] + [F.col("batch_id").desc()]
-    return keep_best(log, ["index_name", "trade_date"], order).select(*UNIFIED_COLUMNS)
+    return keep_best(read_batches(spark, target_dir), ["index_name", "trade_date"], order).select(*UNIFIED_COLUMNS)
+
+
+def compact_bars(spark: SparkSession, target_dir: str, output_dir: str) -> None:
+    """Write the current series to ``output_dir``, where a stopped stream can go on."""
+    compact(current_bars(spark, target_dir), target_dir, output_dir)

@@ -1,24 +1,21 @@
 """Upsert of order batches into a table keyed by ``order_id``.
 
-The table is an append-only log of versioned rows, partitioned by purchase
-year (UTC): a merge appends the batch's rows (one per order id) stamped with
-a new version, and the current table is the newest row of every order id.
-So a merge costs the size of the batch, never rewrites stored files, and a
-crash mid-merge leaves no partial rows behind (uncommitted files are never
-published). Replaying a batch appends identical rows under a newer version,
-which leaves the current table unchanged; batches that carry the same row for
-an id can be merged in any order. ``compact_orders`` writes the current table
+The table is a log of batches, each with one row per order id and parted by purchase
+year (UTC). The current table is the newest row of every order id. So a merge costs the
+size of the batch and reads nothing of the table. Replaying a batch adds identical rows
+as a newer batch, which leaves the current table unchanged; batches that carry the same
+row for an id can be merged in any order. ``compact_orders`` writes the current table
 into a new folder when the log has grown.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import utc_date
 from strata.operators import expect_drop, keep_best
+from strata.streaming.log import compact, latest_batch, read_batches, write_batch
 
 ORDER_COLUMNS = [
     "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
@@ -26,33 +23,12 @@ ORDER_COLUMNS = [
 ]
 ORDER_KEY_RULES = {"order_id_present": "order_id IS NOT NULL"}
 PART = "purchase_year"
-VERSION = "merge_version"
 
 
-def _versioned(rows: DataFrame, version: int) -> DataFrame:
-    # Rows of one order id within a batch are copies; a total order keeps one.
-    one_per_id = keep_best(rows, ["order_id"], [F.col(c).asc_nulls_first() for c in ORDER_COLUMNS[1:]])
-    return one_per_id.withColumn(PART, F.year(utc_date("order_purchase_timestamp"))).withColumn(
-        VERSION, F.lit(version).cast("long")
-    )
-
-
-def _write(rows: DataFrame, path: str, mode: str) -> None:
-    # Rows arrive hash-partitioned by order id from the one-row-per-id step, so
-    # every task writes about one file per purchase year and a busy year is
-    # spread over all tasks; no further shuffle is needed.
-    rows.write.mode(mode).partitionBy(PART).parquet(path)
-
-
-def next_version(spark: SparkSession, target_dir: str) -> int:
-    """One more than the newest stored version, whatever the clock says."""
-    try:
-        stored = spark.read.parquet(target_dir)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return 1
-    return (stored.agg(F.max(VERSION)).first()[0] or 0) + 1
+def _parted(rows: DataFrame) -> DataFrame:
+    # Rows arrive hash-partitioned by order id, so every task writes about one file per
+    # purchase year and a busy year is spread over all tasks; no further shuffle is needed.
+    return rows.withColumn(PART, F.year(utc_date("order_purchase_timestamp")))
 
 
 def merge_orders(spark: SparkSession, batch: DataFrame, target_dir: str) -> int:
@@ -63,16 +39,17 @@ def merge_orders(spark: SparkSession, batch: DataFrame, target_dir: str) -> int:
     """
     rejected = batch.filter(F.col("order_id").isNull()).count()
     rows = expect_drop(batch.select(*ORDER_COLUMNS), ORDER_KEY_RULES)
-    _write(_versioned(rows, next_version(spark, target_dir)), target_dir, "append")
+    # Rows of one order id within a batch are copies; a total order keeps one.
+    one_per_id = keep_best(rows, ["order_id"], [F.col(c).asc_nulls_first() for c in ORDER_COLUMNS[1:]])
+    write_batch(_parted(one_per_id), latest_batch(spark, target_dir) + 1, target_dir, (PART,))
     return rejected
 
 
 def read_orders(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The current row of every order id (the newest version)."""
-    stored = spark.read.parquet(target_dir)
-    return keep_best(stored, ["order_id"], [F.col(VERSION).desc()]).select(*ORDER_COLUMNS)
+    """The current row of every order id (that of the newest batch)."""
+    return keep_best(read_batches(spark, target_dir), ["order_id"], [F.col("batch_id").desc()]).select(*ORDER_COLUMNS)
 
 
 def compact_orders(spark: SparkSession, target_dir: str, output_dir: str) -> None:
-    """Write the current table as a fresh log with a single version into ``output_dir``."""
-    _write(_versioned(read_orders(spark, target_dir), next_version(spark, target_dir)), output_dir, "errorifexists")
+    """Write the current table as a fresh log with a single batch into ``output_dir``."""
+    compact(_parted(read_orders(spark, target_dir)), target_dir, output_dir, (PART,))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from strata.plans.commerce.revenue import clean_payments, payments_rollup
 from strata.plans.market.series import UNIFIED_COLUMNS, unify_bars
-from strata.streaming.bars import BAR_FILE_SCHEMA, current_bars, start_bar_stream
-from strata.streaming.payments import PAYMENT_FILE_SCHEMA, current_rollups, start_payment_stream
+from strata.streaming.bars import BAR_FILE_SCHEMA, compact_bars, current_bars, start_bar_stream
+from strata.streaming.log import latest_batch, write_batch
+from strata.streaming.orders import ORDER_COLUMNS, compact_orders, merge_orders, read_orders
+from strata.streaming.payments import PAYMENT_FILE_SCHEMA, compact_rollups, current_rollups, partial_rollups, start_payment_stream
 
 REGISTRY = "source_file string, index_name string, index_category string, bar_layout string"
 
@@ -38,6 +40,8 @@ def test_bar_stream_restart_and_late_rows(spark, tmp_path):
     all_rows = spark.createDataFrame(first + second, BAR_FILE_SCHEMA)
     cols = [c for c in UNIFIED_COLUMNS if c != "ingestion_ts"]
     assert _rows(current_bars(spark, target), cols) == _rows(unify_bars(all_rows, registry), cols)
+    compact_bars(spark, target, str(tmp_path / "compact"))
+    assert _rows(current_bars(spark, str(tmp_path / "compact")), cols) == _rows(unify_bars(all_rows, registry), cols)
     got = {r.trade_date: r.close for r in current_bars(spark, target).collect()}
     assert got == {dt.date(2024, 1, 2): 12.0, dt.date(2024, 1, 3): 11.0}
 
@@ -50,6 +54,11 @@ def test_payment_stream_equals_batch_rollup(spark, tmp_path):
     inbox, ckpt, target = str(tmp_path / "in"), str(tmp_path / "ckpt"), str(tmp_path / "out")
     spark.createDataFrame(rows[:3], PAYMENT_FILE_SCHEMA).coalesce(1).write.parquet(inbox + "/f1")
     _run(start_payment_stream(spark, inbox + "/*", ckpt, target))
+    repeated = partial_rollups(clean_payments(spark.createDataFrame(rows[:3], PAYMENT_FILE_SCHEMA)))
+    write_batch(repeated, 0, target)  # the first batch once more, as after a lost driver
+    compact_rollups(spark, target, str(tmp_path / "compact"))
+    target = str(tmp_path / "compact")  # the stream goes on in the compacted log
+    write_batch(repeated, 0, target)
     spark.createDataFrame(rows[3:], PAYMENT_FILE_SCHEMA).coalesce(1).write.parquet(inbox + "/f2")
     _run(start_payment_stream(spark, inbox + "/*", ckpt, target))
     batch = payments_rollup(clean_payments(spark.createDataFrame(rows, PAYMENT_FILE_SCHEMA)))
@@ -57,3 +66,19 @@ def test_payment_stream_equals_batch_rollup(spark, tmp_path):
     assert _rows(current_rollups(spark, target), cols) == _rows(batch, cols)
     got = {r.order_id: (r.total_payment_value, r.n_payments) for r in current_rollups(spark, target).collect()}
     assert got == {"o1": (180.0, 3), "o2": (10.0, 2)}
+
+
+def test_orders_merge_without_reading_the_table(spark, tmp_path):
+    at = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    frame = lambda *orders: spark.createDataFrame([(o, "c", status, at, None, None, None, None) for o, status in orders], ", ".join(f"{c} {'timestamp' if k > 2 else 'string'}" for k, c in enumerate(ORDER_COLUMNS)))
+    target, fresh = str(tmp_path / "orders"), str(tmp_path / "fresh")
+    assert latest_batch(spark, target) == -1
+    assert merge_orders(spark, frame(("o1", "created"), ("o1", "created"), (None, "x")), target) == 1
+    merge_orders(spark, frame(("o1", "shipped"), ("o2", "created")), target)
+    compact_orders(spark, target, fresh)
+    for place in (target, fresh):
+        merge_orders(spark, frame(("o2", "delivered")), place)
+        assert {(r.order_id, r.order_status) for r in read_orders(spark, place).collect()} == {("o1", "shipped"), ("o2", "delivered")}
+    for file in (tmp_path / "orders" / "data").rglob("*.parquet"):
+        file.write_bytes(b"unreadable")  # made-up damage: a merge must not notice
+    assert merge_orders(spark, frame(("o3", "created")), target) == 0 and latest_batch(spark, target) == 3
