@@ -3,6 +3,9 @@
 from strata.functions.exprs import (
     best_by,
     digits_to_int,
+    distinct_ids,
+    id_digest,
+    in_bitmap,
     lower_trim,
     money,
     money_sum,
@@ -20,6 +23,9 @@ from strata.functions.exprs import (
 __all__ = [
     "best_by",
     "digits_to_int",
+    "distinct_ids",
+    "id_digest",
+    "in_bitmap",
     "lower_trim",
     "money",
     "money_sum",

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions import money_sum, utc_date
+from strata.functions import distinct_ids, money_sum, utc_date
 from strata.operators import expect_warn, join_groups, quantile_by_counts
 from strata.plans.commerce.geo import customers_from, sellers_from
 from strata.plans.commerce.raw import KNOWN_STATUSES, raw
@@ -100,13 +100,17 @@ def delivery_facts(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def seller_rollup(lines: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Per order and seller: counts, value, freight, latest shipping limit, region."""
+    """Per order and seller: counts, value, freight, latest shipping limit, region.
+
+    The products of one order and seller are few, so they are collected: a distinct
+    count would shuffle all lines by product first.
+    """
     return (
         lines.filter(F.col("order_id").isNotNull() & F.col("seller_id").isNotNull())
         .groupBy("order_id", "seller_id")
         .agg(
             F.count(F.lit(1)).alias("item_count"),
-            F.count_distinct("product_id").alias("distinct_product_count"),
+            F.size(F.collect_set("product_id")).cast("long").alias("distinct_product_count"),
             money_sum("price").alias("order_seller_item_value"),
             money_sum("freight_value").alias("order_seller_freight_value"),
             F.max("shipping_limit_date").alias("max_shipping_limit_ts"),
@@ -183,7 +187,7 @@ def by_customer_state_month(facts: DataFrame) -> DataFrame:
     keys = ["order_purchase_month", "customer_state"]
     out = grouped(
         _measured(facts, "customer_state"), keys,
-        [F.count_distinct("order_id").alias("total_delivered_orders")],
+        [distinct_ids("order_id").alias("total_delivered_orders")],
         core_measures() + lead_time_measures(),
         ["total_delivered_orders", "avg_delivery_delta_days", MEDIAN, "late_delivery_rate", "severe_delay_rate",
          "avg_purchase_to_delivery_days", "avg_carrier_to_customer_days", "avg_estimated_lead_time_days",
@@ -196,7 +200,7 @@ def by_seller_state_month(base: DataFrame) -> DataFrame:
     keys = ["order_purchase_month", "seller_state"]
     out = grouped(
         _measured(base, "seller_state"), keys,
-        [F.count_distinct("order_id").alias("total_orders"), F.count_distinct("seller_id").alias("active_sellers")],
+        [distinct_ids("order_id").alias("total_orders"), distinct_ids("seller_id").alias("active_sellers")],
         core_measures() + [
             F.avg("order_seller_item_value").alias("avg_order_seller_item_value"),
             F.avg("order_seller_freight_value").alias("avg_order_seller_freight_value"),
@@ -211,7 +215,7 @@ def by_corridor_month(base: DataFrame) -> DataFrame:
     keys = ["order_purchase_month", "seller_state", "customer_state"]
     out = grouped(
         _measured(base, "seller_state", "customer_state"), keys,
-        [F.count_distinct("order_id").alias("total_orders"), F.count_distinct("seller_id").alias("active_sellers")],
+        [distinct_ids("order_id").alias("total_orders"), distinct_ids("seller_id").alias("active_sellers")],
         core_measures() + [
             F.avg("purchase_to_delivery_days").alias("avg_purchase_to_delivery_days"),
             F.avg("order_seller_freight_value").alias("avg_freight_value"),
@@ -226,7 +230,7 @@ def hotspots(facts: DataFrame) -> DataFrame:
     """All-time delay per customer state, ranked over all states (a small table)."""
     out = grouped(
         _measured(facts, "customer_state"), ["customer_state"],
-        [F.count_distinct("order_id").alias("total_delivered_orders")], core_measures(),
+        [distinct_ids("order_id").alias("total_delivered_orders")], core_measures(),
         ["total_delivered_orders", "avg_delivery_delta_days", MEDIAN, "late_delivery_rate", "severe_delay_rate"],
     )
     return _delay_rank(out, "hotspot_rank", [])
@@ -235,7 +239,7 @@ def hotspots(facts: DataFrame) -> DataFrame:
 def delivery_snapshot(facts: DataFrame) -> DataFrame:
     """Exactly one row over all delivered orders with a delta."""
     out = grouped(
-        _measured(facts), [], [F.count_distinct("order_id").alias("total_delivered_orders")],
+        _measured(facts), [], [distinct_ids("order_id").alias("total_delivered_orders")],
         core_measures() + lead_time_measures(),
         ["total_delivered_orders", "avg_delivery_delta_days", MEDIAN, "late_delivery_rate", "severe_delay_rate",
          "avg_purchase_to_delivery_days", "avg_carrier_to_customer_days", "avg_estimated_lead_time_days",

@@ -154,8 +154,7 @@ def run_commerce_refresh(spark: SparkSession, base_dir: str, root: str | None =
     }))
     facts = t["delivery_orders"]
     t.update(pub.wave({
-        ("silver", "orders_revenue"): revenue.all_order_revenue(
-            b["shop_orders"], t["items_per_order"], t["payments_per_order"], t["customer_geo"]),
+        ("silver", "orders_revenue"): revenue.order_revenue_of_facts(facts, t["items_per_order"], t["payments_per_order"]),
         ("silver", "delivery_order_seller"): delivery.order_seller_base(t["order_seller_rollup"], facts),
         ("silver", "customer_value_percentile"): segments.value_segments(t["trailing_12m_orders"]),
         ("silver", "customer_order_volume"): segments.volume_segments(t["trailing_12m_orders"]),

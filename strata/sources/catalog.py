@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from strata.operators.quality import broken_rules
 
 LOAD = "load_id"  # partition column of tables that grow by appended loads
+PACKED = {"compression": "zstd"}  # of Parquet files: ids, most of what is stored, take half the space of the default
 
 
 def _quote(text: str) -> str:
@@ -48,7 +49,7 @@ def write_table(
     """
     spark = df.sparkSession
     folder = new_folder(spark, name, location)
-    df.write.format(file_format).save(folder)
+    df.write.format(file_format).options(**PACKED if file_format == "parquet" else {}).save(folder)
     if mode == "append":
         add_load(spark, name, folder, df.schema, file_format)
     else:
@@ -74,7 +75,7 @@ def write_checked_table(
     spark = df.sparkSession
     folder = new_folder(spark, name, location)
     judged = df.withColumn("broken_rules", broken_rules(rules)).withColumn("kept", F.size("broken_rules") == 0)
-    judged.write.partitionBy("kept").parquet(folder)
+    judged.write.partitionBy("kept").options(**PACKED).parquet(folder)
     point_table(spark, rejected_name, f"{folder}/kept=false", judged.drop("kept").schema)
     describe_table(spark, rejected_name, f"rows kept out of {name}", {"quality": "rejected"})
     point_table(spark, name, f"{folder}/kept=true", df.schema)

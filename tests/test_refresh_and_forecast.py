@@ -8,6 +8,8 @@ from strata.operators.quality import warnings
 from strata.plans.commerce.revenue import orders_revenue_from
 from strata.plans.market.forecast import model_rows, next_day_return_forecast
 from strata.plans.market.series import trends_from, unified_from, vix_from
+from strata.plans.commerce import delivery, geo, revenue
+from strata.plans.commerce.raw import raw
 from strata.plans.pipelines import Publisher, commerce_refresh, market_refresh
 
 
@@ -52,3 +54,12 @@ def test_missing_volatility_index_is_not_read_as_zero(spark, sf001):
     daily = trends_from(spark, sf001)
     rows = model_rows(daily, vix_from(spark, sf001).limit(0))
     assert rows.where("vix_level IS NOT NULL OR vix_known <> 0").isEmpty()
+
+
+def test_order_revenue_is_joined_by_order_only(spark, sf0001):
+    facts, items, payments = delivery.facts_from(spark, sf0001), revenue.items_rollup_from(spark, sf0001), revenue.payments_rollup_from(spark, sf0001)
+    stored = revenue.materialize(facts)
+    got = revenue.order_revenue_of_facts(stored, items, payments)
+    assert "hashpartitioning(customer_id" not in got._jdf.queryExecution().toString()
+    want = revenue.all_order_revenue(raw(spark, sf0001, "shop_orders"), items, payments, geo.customers_from(spark, sf0001))
+    assert got.columns == want.columns and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
