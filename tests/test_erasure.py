@@ -63,3 +63,14 @@ def test_a_broken_run_is_completed(spark, tmp_path, monkeypatch):
     assert spark.table("erase_broken.buyers").count() == 4
     got = {tuple(r) for r in erasure.erase_inactive(spark, "erase_broken", [], location=str(tmp_path)).collect()}
     assert got == {("buyers", 4, 0, 0), ("shop_orders", 7, 0, 3), ("order_reviews", 5, 0, 2)}
+
+
+def test_rows_are_not_shuffled_to_be_rewritten(spark, tmp_path):
+    _store(spark, "erase_lean", tmp_path)
+    erased = spark.createDataFrame([("bob", "b1", "o3")], "customer_unique_id string, customer_id string, order_id string")
+    name = "erase_lean.shop_orders"
+    marks = erasure.materialize(erasure.marked_rows(spark, [name], erased))
+    left = erasure.without_marked(spark.table(name), marks.drop("table_name"))
+    assert "hashpartitioning" not in left._jdf.queryExecution().toString()
+    assert sorted((r.order_id, r.customer_id or "") for r in left.collect()) == [
+        ("o1", "a1"), ("o2", "a2"), ("o3", ""), ("o3", ""), ("o4", "d1"), ("o5", ""), ("o6", "e1")]
