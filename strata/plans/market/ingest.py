@@ -5,9 +5,10 @@ table sink."""
 from __future__ import annotations
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import expect_drop
@@ -19,6 +20,7 @@ from strata.tables import read_table
 # Raw-load rules of every market source.
 MARKET_RAW_RULES = {"valid_date": "Date IS NOT NULL", "positive_close": "Close > 0"}
 VIX_SOURCE, VIX_TABLE = "VOL_INDEX.csv", "raw_vol_index"
+CATALOG_CALLS = 16  # so many tables are named at a time, as each waits for the catalog
 NAMED_FILES = 20  # so many wrong files an error names at most
 MARKET_RAW_COLUMNS = [
     "source_file", "Date", "Open", "High", "Low", "Close", "Volume", "Turnover", "PE", "PB",
@@ -77,10 +79,14 @@ def store_market_raw(spark: SparkSession, base_dir: str, location: str | None =
         raise ValueError(f"several source files would be stored as {', '.join(sorted(twice))}")
     folder = new_folder(spark, f"{database}.bars", location)
     bars.withColumn("raw_table", raw_table_name(F.col("source_file"))).hint("rebalance", "raw_table").write.partitionBy("raw_table").parquet(folder)
-    for row in names:
+
+    def name_folder(row: Row) -> None:
         table = f"{database}.{row.name}"
         point_table(spark, table, f"{folder}/raw_table={row.name}", bars.schema)
         describe_table(spark, table, f"raw rows of {row.source_file}", {"quality": "bronze"})
+
+    with ThreadPoolExecutor(max_workers=CATALOG_CALLS) as pool:
+        list(pool.map(name_folder, names))
     vix_table = f"{database}.{VIX_TABLE}"
     stored_vix = write_table(vix, vix_table, f"raw rows of {VIX_SOURCE}", {"quality": "bronze"}, location)
     return MarketRaw(spark.read.schema(bars.schema).parquet(folder), stored_vix, [*(f"{database}.{r.name}" for r in names), vix_table])

@@ -68,7 +68,8 @@ class Publisher:
 
     def rule_report(self) -> DataFrame:
         """How the rules of the written tables were kept, counted in what is stored."""
-        tables = {name.split(".")[1]: self.spark.table(name) for _, name in self.written}
+        ruled = {name.split(".")[1]: name for _, name in self.written if name.split(".")[1] in {*WARN, *DROP}}
+        tables = {short: self.spark.table(name) for short, name in ruled.items()}
         rejected = {name: self.spark.table(f"{self.product}_rejected.{name}") for name in DROP if name in tables}
         return rule_report(tables, rejected)
 

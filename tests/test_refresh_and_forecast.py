@@ -63,3 +63,10 @@ def test_order_revenue_is_joined_by_order_only(spark, sf0001):
     assert "hashpartitioning(customer_id" not in got._jdf.queryExecution().toString()
     want = revenue.all_order_revenue(raw(spark, sf0001, "shop_orders"), items, payments, geo.customers_from(spark, sf0001))
     assert got.columns == want.columns and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_the_rule_report_opens_only_tables_with_rules(spark):
+    publisher = Publisher(spark, "lean", None)
+    spark.range(1).selectExpr("10.0 close").write.mode("overwrite").saveAsTable("lean_silver.vix_daily_clean")
+    publisher.written = [("bronze", "lean_bronze.raw_never_opened"), ("silver", "lean_silver.vix_daily_clean")]
+    assert [tuple(r) for r in publisher.rule_report().collect()] == [("vix_daily_clean", "vix_range", "warn", 1, 0)]
